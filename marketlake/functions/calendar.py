@@ -78,3 +78,8 @@ def seconds_between(start: Column, end: Column) -> Column:
 def minutes_after(col: Column, minutes: Column) -> Column:
     """The timestamp ``minutes`` (integer column) later."""
     return F.timestamp_add("MINUTE", minutes, col)
+
+
+def hour_start(col: Column) -> Column:
+    """The timestamp truncated to the hour, without any time-zone conversion."""
+    return F.make_timestamp_ntz(F.year(col), F.month(col), F.dayofmonth(col), F.hour(col), F.lit(0), F.lit(0))

@@ -30,17 +30,17 @@ def dense_ids(df: DataFrame, order, id_col: str = "id", start: int = 1,
     keys = _cols(order)
     ranged = (df.repartitionByRange(n, *keys)
               .sortWithinPartitions(*keys)
-              .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_pos", F.monotonically_increasing_id()))
-    ranged = ranged.withColumn("_pos", F.col("_pos") - F.shiftleft(F.col("_pid").cast("long"), 33))
-    counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+              .withColumn("_dense_pid", F.spark_partition_id())
+              .withColumn("_dense_pos", F.monotonically_increasing_id()))
+    ranged = ranged.withColumn("_dense_pos", F.col("_dense_pos") - F.shiftleft(F.col("_dense_pid").cast("long"), 33))
+    counts = ranged.groupBy("_dense_pid").agg(F.count(F.lit(1)).alias("_dense_n"))
     offsets = counts.select(
-        "_pid",
-        (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"))
+        "_dense_pid",
+        (F.sum("_dense_n").over(Window.orderBy("_dense_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_dense_off"))
     # One row per partition: the broadcast is bounded by the partition count.
-    numbered = ranged.join(F.broadcast(offsets), "_pid")
-    return (numbered.withColumn(id_col, (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_pos") + F.lit(start)).cast("long"))
-            .drop("_pid", "_pos", "_off"))
+    numbered = ranged.join(F.broadcast(offsets), "_dense_pid")
+    return (numbered.withColumn(id_col, (F.coalesce(F.col("_dense_off"), F.lit(0)) + F.col("_dense_pos") + F.lit(start)).cast("long"))
+            .drop("_dense_pid", "_dense_pos", "_dense_off"))
 
 
 def reorder_flag(orders: DataFrame) -> DataFrame:

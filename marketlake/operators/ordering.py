@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlake.session import checkpoint_dir
+
 
 def _cols(order) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
@@ -33,6 +35,11 @@ def dense_ids(df: DataFrame, order, id_col: str = "id", start: int = 1,
               .withColumn("_dense_pid", F.spark_partition_id())
               .withColumn("_dense_pos", F.monotonically_increasing_id()))
     ranged = ranged.withColumn("_dense_pos", F.col("_dense_pos") - F.shiftleft(F.col("_dense_pid").cast("long"), 33))
+    # Range bounds come from a sample and positions from the arrival order, so the
+    # tagged rows are materialized once (to the shared checkpoint folder) and both
+    # the counting and the numbering read that same copy.
+    checkpoint_dir(spark)
+    ranged = ranged.checkpoint(eager=True)
     counts = ranged.groupBy("_dense_pid").agg(F.count(F.lit(1)).alias("_dense_n"))
     offsets = counts.select(
         "_dense_pid",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.operators import ordering, pricing, quality
+from marketlake.operators import merchants, ordering, pricing, quality
 from marketlake.operators import promotions as promo
 from marketlake.plans.common import orders_now, table
 
@@ -106,3 +106,8 @@ def top_rated_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active rated restaurants flagged at or above the 90th percentile rating."""
     pop = table(spark, data_dir, "restaurants").filter(F.col("is_active") & F.col("rating").isNotNull())
     return quality.percentile_flag(pop, "rating", 0.9).select("restaurant_id", "rating", "threshold", "top")
+
+
+def rank_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten highest-weighted active restaurants of every zone."""
+    return merchants.rank_merchants(table(spark, data_dir, "restaurants"), k=10)

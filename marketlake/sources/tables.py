@@ -38,3 +38,12 @@ def table_exists(spark: SparkSession, data_dir: str, name: str) -> bool:
     path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(path)
+
+
+def landing(data_dir: str, name: str) -> tuple[str, str]:
+    """A table's data as a streaming source: the folder to watch and the file-name glob in it.
+
+    The data folder keeps one Parquet dataset per table side by side; the stream
+    watches the folder and takes the files named after the table.
+    """
+    return data_dir, f"{name}.parquet"

@@ -1,16 +1,18 @@
 """Detectors of patterns in order data: share drops (outages), holiday and weekend lift,
-intervention effects and declining entities.
+intervention effects, declining entities and refund-heavy signup bursts.
 
-Each works on small per-day or per-month aggregates of the order table, so the
+Most work on small per-day or per-month aggregates of the order table, so the
 only full pass over the facts is one aggregation.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.functions.calendar import month_start
+from marketlake.functions.calendar import micros, month_start
 from marketlake.operators.timeline import DEFAULT_HOLIDAYS
 
 
@@ -121,3 +123,49 @@ def declining_entities(orders: DataFrame, entity: str = "restaurant_id", min_mon
         F.when(F.col("_m") >= 2, F.col("slope")).alias("slope"),
         (F.col("_last_idx") - F.col("_pk._idx")).alias("_after"))
     return out.filter((F.col("_after") >= min_months_after) & (F.col("drop") >= min_drop)).drop("_after")
+
+
+def refund_clusters(diners: DataFrame, orders: DataFrame, hours: int = 48, min_signups: int = 5,
+                    lift: float = 3.0) -> DataFrame:
+    """Bursts of signups in one zone whose diners' refund rate far exceeds the overall rate.
+
+    For each diner's signup, the window is the zone's signups in the ``hours`` up to
+    it; a window is flagged when it holds at least ``min_signups`` signups and the
+    refund rate of those diners' orders is at least ``lift`` times the overall rate.
+    Flagged windows less than ``hours`` apart join one cluster, reported with its
+    first and last signup, the largest window and its peak refund rate.
+
+    Signups are bucketed by (zone, day), each diner also copied as context into
+    the buckets of the following days its windows can reach, so that no zone,
+    however busy, is sorted in a single task.
+    """
+    span = int(math.ceil(hours / 24))
+    stats = orders.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"),
+                                          F.count_if(F.col("status") == "refunded").alias("_r"))
+    d = (diners.select("user_id", "zone_id", F.col("created_at").alias("signup_at"))
+         .join(stats, "user_id", "left")
+         .select("user_id", "zone_id", "signup_at", F.coalesce("_n", F.lit(0)).alias("_n"),
+                 F.coalesce("_r", F.lit(0)).alias("_r")))
+    overall = d.agg(F.try_divide(F.sum("_r").cast("double"), F.sum("_n").cast("double"))).scalar()
+    copies = d.select("*", F.explode(F.sequence(F.lit(0), F.lit(span))).alias("_k"))
+    copies = copies.withColumn("_bucket", F.date_add(F.to_date("signup_at"), F.col("_k")))
+    w = (Window.partitionBy("zone_id", "_bucket").orderBy(micros(F.col("signup_at")))
+         .rangeBetween(-hours * 3_600_000_000, 0))
+    windows = (copies.select("*", F.count(F.lit(1)).over(w).alias("signups"), F.sum("_n").over(w).alias("orders"),
+                             F.sum("_r").over(w).alias("refunds"), F.min("signup_at").over(w).alias("window_start"))
+               .filter(F.col("_k") == 0))
+    rate = F.try_divide(F.col("refunds").cast("double"), F.col("orders").cast("double"))
+    flagged = (windows.withColumn("refund_rate", rate).withColumn("overall_rate", overall)
+               .filter((F.col("signups") >= min_signups) & (F.col("refunds") > 0)
+                       & (F.col("refund_rate") >= F.lit(lift) * F.col("overall_rate"))))
+    zw = Window.partitionBy("zone_id").orderBy("signup_at", "user_id")
+    gap = F.timestamp_diff("HOUR", F.lag("signup_at").over(zw), F.col("signup_at"))
+    flagged = flagged.withColumn("_new", gap.isNull() | (gap >= hours))
+    flagged = flagged.withColumn("_cluster", F.sum(F.col("_new").cast("int")).over(
+        zw.rowsBetween(Window.unboundedPreceding, 0)))
+    return (flagged.groupBy("zone_id", "_cluster")
+            .agg(F.min("window_start").alias("cluster_start"), F.max("signup_at").alias("cluster_end"),
+                 F.max("signups").alias("peak_signups"), F.max("refund_rate").alias("peak_refund_rate"),
+                 F.first("overall_rate").alias("overall_rate"))
+            .select("zone_id", "cluster_start", "cluster_end", "peak_signups", "peak_refund_rate", "overall_rate",
+                    (F.col("peak_refund_rate") / F.col("overall_rate")).alias("lift")))

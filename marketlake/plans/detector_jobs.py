@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.operators import detectors
-from marketlake.plans.common import orders_now
+from marketlake.plans.common import orders_now, table
 
 
 def share_drop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,3 +26,8 @@ def intervention_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 def declining_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restaurants whose monthly volume peaked and then fell by half or more."""
     return detectors.declining_entities(orders_now(spark, data_dir))
+
+
+def refund_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signup bursts within 48 hours in one zone with a refund rate at least 3x the overall."""
+    return detectors.refund_clusters(table(spark, data_dir, "diners"), orders_now(spark, data_dir))

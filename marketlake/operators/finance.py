@@ -241,3 +241,21 @@ def invoice_aging(invoices: DataFrame, as_of: str, band_days: int = 30, last_ban
             .groupBy(lo.alias("band_start"), label.alias("band"))
             .agg(F.count(F.lit(1)).alias("invoices"), F.sum("amount").cast(MONEY).alias("amount"),
                  F.count_distinct("account_id").alias("accounts")))
+
+
+def revenue_per_head(orders: DataFrame, headcount: DataFrame | None = None,
+                     commission_rate: str = COMMISSION_RATE, fee_share: str = DELIVERY_FEE_SHARE) -> DataFrame:
+    """Monthly consumer platform revenue over headcount.
+
+    ``headcount`` (month, headcount) is optional; without it the headcount is the
+    delivery workforce: the distinct drivers who delivered in the month.
+    """
+    m = monthly_consumer(orders, commission_rate, fee_share).select("month", "consumer_revenue")
+    if headcount is None:
+        headcount = (orders.filter((F.col("status") == "completed") & F.col("driver_id").isNotNull())
+                     .select(month_start(F.col("created_at")).alias("month"), "driver_id").distinct()
+                     .groupBy("month").agg(F.count(F.lit(1)).alias("headcount")))
+    return (m.join(headcount, "month", "left")
+            .select("month", "consumer_revenue", "headcount",
+                    F.try_divide(F.col("consumer_revenue").cast("double"), F.col("headcount").cast("double"))
+                    .alias("revenue_per_head")))

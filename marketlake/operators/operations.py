@@ -90,10 +90,17 @@ def approx_quantiles(df: DataFrame, by: str, value: str, probs=(0.5, 0.9, 0.99),
 
 
 def approx_daily_users(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per day: exact distinct events and approximate distinct users (HyperLogLog++)."""
-    return (events.groupBy(F.to_date("event_timestamp").alias("day"))
-            .agg(F.count_distinct("event_id").alias("events"),
-                 F.approx_count_distinct("user_id", rsd).alias("users")))
+    """Per day: exact distinct events and approximate distinct users (HyperLogLog++).
+
+    Re-sent copies of an event are identical, so one distinct pass over (day,
+    event, user) removes them; the day's event count and its HyperLogLog sketch of
+    users then come from one partial-then-final aggregation per day (no second
+    distinct expansion, and a sketch per day rather than per event). With ``rsd``
+    0.01 a day's user count stays within 5% of the exact count with a wide margin.
+    """
+    return (events.select(F.to_date("event_timestamp").alias("day"), "event_id", "user_id").distinct()
+            .groupBy("day")
+            .agg(F.count(F.lit(1)).alias("events"), F.approx_count_distinct("user_id", rsd).alias("users")))
 
 
 def peak_hour_forecast(orders: DataFrame, weeks: int = 8, z: float = 1.96) -> DataFrame:

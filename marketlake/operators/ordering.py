@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.session import checkpoint_dir
+from marketlake.session import job_folder
+
 
 
 def _cols(order) -> list[Column]:
@@ -35,11 +36,14 @@ def dense_ids(df: DataFrame, order, id_col: str = "id", start: int = 1,
               .withColumn("_dense_pid", F.spark_partition_id())
               .withColumn("_dense_pos", F.monotonically_increasing_id()))
     ranged = ranged.withColumn("_dense_pos", F.col("_dense_pos") - F.shiftleft(F.col("_dense_pid").cast("long"), 33))
-    # Range bounds come from a sample and positions from the arrival order, so the
-    # tagged rows are materialized once (to the shared checkpoint folder) and both
-    # the counting and the numbering read that same copy.
-    checkpoint_dir(spark)
-    ranged = ranged.checkpoint(eager=True)
+    # Range bounds come from a sample of the input and positions from the sorted
+    # arrival order, and neither is guaranteed to repeat when a branch recomputes
+    # the shuffle. The tagged rows are therefore written once to a table in the
+    # shared checkpoint folder (one pass over the input, which also cuts the
+    # lineage), and both the counting and the numbering read that copy.
+    stored = job_folder(spark, "dense_ids")
+    ranged.write.parquet(stored)
+    ranged = spark.read.parquet(stored)
     counts = ranged.groupBy("_dense_pid").agg(F.count(F.lit(1)).alias("_dense_n"))
     offsets = counts.select(
         "_dense_pid",

@@ -65,3 +65,8 @@ def invoice_aging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpaid catering invoices in 30-day bands of days since issue."""
     invoices = finance.invoice_status(table(spark, data_dir, "catering_orders"), AS_OF)
     return finance.invoice_aging(invoices, AS_OF)
+
+
+def revenue_per_employee(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly consumer platform revenue per active driver."""
+    return finance.revenue_per_head(orders_now(spark, data_dir))

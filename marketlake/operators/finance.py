@@ -259,3 +259,41 @@ def revenue_per_head(orders: DataFrame, headcount: DataFrame | None = None,
             .select("month", "consumer_revenue", "headcount",
                     F.try_divide(F.col("consumer_revenue").cast("double"), F.col("headcount").cast("double"))
                     .alias("revenue_per_head")))
+
+
+def budget_variance(budgets: DataFrame, expenses: DataFrame) -> DataFrame:
+    """Planned against actual spend by department and month, with actual / planned.
+
+    ``budgets`` (department, month, planned) and ``expenses`` (department, date,
+    amount) are each aggregated to department and month before a full outer join,
+    so a month with a budget and no spend (or the reverse) still appears.
+    """
+    plan = (budgets.groupBy("department", month_start(F.col("month")).alias("month"))
+            .agg(F.sum("planned").cast(MONEY).alias("planned")))
+    actual = (expenses.groupBy("department", month_start(F.col("date")).alias("month"))
+              .agg(F.sum("amount").cast(MONEY).alias("actual")))
+    j = plan.join(actual, ["department", "month"], "full")
+    z = zero_money()
+    return j.select("department", "month", F.coalesce("planned", z).alias("planned"),
+                    F.coalesce("actual", z).alias("actual"),
+                    cents(F.coalesce("actual", z) - F.coalesce("planned", z)).alias("variance"),
+                    F.try_divide(F.col("actual").cast("double"), F.col("planned").cast("double")).alias("ratio"))
+
+
+def department_costs(employees: DataFrame, first_month: str, last_month: str) -> DataFrame:
+    """Headcount and monthly payroll (annual salary / 12) by department at each month end.
+
+    ``employees`` (employee_id, department, salary, hire_date, termination_date). An
+    employee counts at a month end when hired on or before it and not terminated by
+    it. Each employee expands to the months of their employment within the range,
+    so the work grows with the employees, with no employee x month join.
+    """
+    lo, hi = F.trunc(F.lit(first_month).cast("date"), "month"), F.trunc(F.lit(last_month).cast("date"), "month")
+    first = F.greatest(F.trunc("hire_date", "month"), lo)
+    last = F.least(F.coalesce(F.trunc("termination_date", "month"), hi), hi)
+    months = F.when(first <= last, F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).otherwise(F.array())
+    e = (employees.select("employee_id", "department", "salary", "hire_date", "termination_date",
+                          F.explode(F.transform(months, F.last_day)).alias("month_end")))
+    e = e.filter(F.col("termination_date").isNull() | (F.col("termination_date") > F.col("month_end")))
+    return (e.groupBy("department", "month_end")
+            .agg(F.count(F.lit(1)).alias("headcount"), cents(F.sum(F.col("salary") / 12)).alias("payroll")))

@@ -47,3 +47,14 @@ def landing(data_dir: str, name: str) -> tuple[str, str]:
     watches the folder and takes the files named after the table.
     """
     return data_dir, f"{name}.parquet"
+
+
+def union_batches(batches: list[DataFrame]) -> DataFrame:
+    """Append batches of one table, matching columns by name; a column missing from a
+    batch is null there. Repeated rows are kept."""
+    if not batches:
+        raise ValueError("union_batches needs at least one batch")
+    out = batches[0]
+    for b in batches[1:]:
+        out = out.unionByName(b, allowMissingColumns=True)
+    return out

@@ -28,14 +28,13 @@ def build_orders(orders: DataFrame, order_lines: DataFrame, restaurants: DataFra
                  as_of: str = "2026-01-01 00:00:00") -> DataFrame:
     """Built orders: recomputed subtotal, fee and total, reorder flag, pass benefits and
     redeemed promotion (``promo_code_id`` and ``discount_applied`` null when none)."""
-    priced = pricing.price_orders(orders, order_lines, restaurants, diners)
-    base = (orders.drop("subtotal", "delivery_fee", "total")
-            .join(priced.select("order_id", "subtotal", "road_km", "delivery_fee"), "order_id"))
-    base = ordering.reorder_flag(base)
-    benefits = pricing.subscription_benefits(base, user_subscriptions, subscription_plans, as_of=as_of)
-    with_pass = (base.drop("delivery_fee", "discount_amount")
-                 .join(benefits.select("order_id", "subscribed", "delivery_fee", "discount_amount"), "order_id"))
-    usage = promotions.promo_redemption(with_pass, promo_codes)
+    priced = pricing.with_prices(orders, order_lines, restaurants, diners)
+    with_pass = pricing.with_pass_benefits(ordering.reorder_flag(priced), user_subscriptions, subscription_plans,
+                                           as_of=as_of)
+    # Redemption and discounts both read the orders as they stand after pass benefits;
+    # storing them once keeps the plan from recomputing the whole chain per branch.
+    with_pass = ordering.store(with_pass, "built_orders")
+    usage = promotions.redeeming_orders(with_pass, promo_codes)
     applied = promotions.apply_promotions(with_pass, usage, promo_codes)
     built = (with_pass.drop("promo_code_id")
              .join(applied.select("order_id", "promo_code_id", "discount_applied",

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.calendar import month_start, ts, week_start, whole_days_between
 from marketlake.functions.money import MONEY, zero_money
-from marketlake.operators.ordering import dense_ids
+from marketlake.operators.ordering import dense_ids, store
 from marketlake.operators.promotions import first_orders
 from marketlake.operators.revenue import UNKNOWN_PLAN_PRICE
 
@@ -107,6 +107,9 @@ def rfm_segments(orders: DataFrame, as_of: str = "2026-01-01 00:00:00") -> DataF
                 F.sum("total").cast(MONEY).alias("monetary"))
            .withColumn("recency_days", whole_days_between(F.col("_last"), ts(as_of)))
            .drop("_last"))
+    # Three rankings read the per-diner table: it is stored once, so the order
+    # history is scanned and windowed once, not once per ranking.
+    per = store(per, "rfm_per_diner")
     per = _ntile(per, [F.col("recency_days").desc(), F.col("user_id")], 5, "r")
     per = _ntile(per, [F.col("frequency"), F.col("user_id")], 5, "f")
     per = _ntile(per, [F.col("monetary"), F.col("user_id")], 5, "m")

@@ -32,3 +32,25 @@ def rank_merchants(restaurants: DataFrame, k: int = 10) -> DataFrame:
             .withColumn("rank", F.row_number().over(w))
             .filter(F.col("rank") <= k)
             .select("zone_id", F.col("rank").cast("int"), "restaurant_id", "weight"))
+
+
+def menu_performance(orders: DataFrame, order_lines: DataFrame, menu_products: DataFrame) -> DataFrame:
+    """Per restaurant and menu category: products sold, units and line revenue of completed
+    orders, and the category's share of the restaurant's line revenue.
+
+    Lines count once per ``order_item_id`` and belong to their order's restaurant;
+    the category is the product's (a product missing from the menus is
+    ``unknown``). Lines are aggregated per (restaurant, category, product) before
+    the share window, which then sees one row per category.
+    """
+    done = orders.filter(F.col("status") == "completed").select("order_id", "restaurant_id")
+    lines = order_lines.dropDuplicates(["order_item_id"]).select("order_id", "product_id", "quantity", "total_price")
+    cats = menu_products.select("product_id", "category")
+    j = (lines.join(done, "order_id").join(cats, "product_id", "left")
+         .withColumn("category", F.coalesce("category", F.lit("unknown"))))
+    per = j.groupBy("restaurant_id", "category").agg(
+        F.count_distinct("product_id").alias("products_sold"), F.sum("quantity").cast("long").alias("units"),
+        F.sum("total_price").cast("decimal(18,2)").alias("revenue"))
+    share = F.try_divide(F.col("revenue").cast("double"),
+                         F.sum("revenue").over(Window.partitionBy("restaurant_id")).cast("double"))
+    return per.select("restaurant_id", "category", "products_sold", "units", "revenue", share.alias("revenue_share"))

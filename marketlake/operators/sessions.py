@@ -163,3 +163,29 @@ def merge_event_logs(events: DataFrame, orders: DataFrame, user_subscriptions: D
     log = app.unionByName(o).unionByName(s)
     return dense_ids(log, ["at", "_k", "ref_id"], id_col="log_id").select("log_id", "user_id", "kind", "ref_id", "at", "name")
 
+
+
+def search_demand(events: DataFrame, k: int = 20, search_event: str = "search") -> DataFrame:
+    """Top ``k`` search queries per month, with how often they found nothing.
+
+    Queries come from the payload of distinct search events, compared in lower case
+    with surrounding spaces trimmed and inner runs of spaces collapsed; the whole
+    query text is kept. Per month and query: searches, searches with zero results
+    and their share. Ranked by searches, ties by query text. Counting is a grouped
+    aggregation (partial on the map side), the top k a ranking window limited to k.
+    """
+    is_object = F.from_json(F.col("properties"), T.MapType(T.StringType(), T.StringType())).isNotNull()
+    payload = F.when(is_object, F.from_json(F.col("properties"), "struct<query: string, results_count: bigint>"))
+    s = (events.filter(F.col("event_name") == search_event)
+         .select("event_id", F.to_date("event_timestamp").alias("_day"), payload.alias("_p"))
+         .dropDuplicates(["event_id"])
+         .select(F.trunc("_day", "month").alias("month"),
+                 F.lower(F.trim(F.regexp_replace(F.col("_p.query"), r"\s+", " "))).alias("query"),
+                 F.col("_p.results_count").alias("_results"))
+         .filter(F.col("query").isNotNull() & (F.col("query") != "")))
+    counts = s.groupBy("month", "query").agg(F.count(F.lit(1)).alias("searches"),
+                                             F.count_if(F.col("_results") == 0).alias("zero_result_searches"))
+    w = Window.partitionBy("month").orderBy(F.col("searches").desc(), F.col("query"))
+    return (counts.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+            .select("month", F.col("rank").cast("int"), "query", "searches", "zero_result_searches",
+                    (F.col("zero_result_searches") / F.col("searches")).alias("zero_result_share")))

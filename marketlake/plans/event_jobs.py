@@ -32,3 +32,8 @@ def merge_event_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """App events, orders and subscription starts as one numbered activity log."""
     return sessions.merge_event_logs(events(spark, data_dir), orders_now(spark, data_dir),
                                      table(spark, data_dir, "user_subscriptions"))
+
+
+def search_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 most searched queries of each month, with their zero-result share."""
+    return sessions.search_demand(table(spark, data_dir, "app_events"), k=20)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.plans.common import orders_now, table
-from marketlake.session import checkpoint_dir, job_folder
+from marketlake.session import job_folder, shared_folder
 from marketlake.sources import files
 
 # Tables published by the Parquet export.
@@ -40,5 +40,5 @@ def daily_completed_orders(orders: DataFrame) -> DataFrame:
 def materialize_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily completed-order counts, computed once per data set and reused afterwards."""
     tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
-    path = f"{checkpoint_dir(spark).rstrip('/')}/stored/daily_completed_orders/{tag}"
+    path = f"{shared_folder(spark)}/stored/daily_completed_orders/{tag}"
     return files.materialize_once(spark, path, lambda: daily_completed_orders(orders_now(spark, data_dir)))

@@ -111,3 +111,9 @@ def top_rated_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten highest-weighted active restaurants of every zone."""
     return merchants.rank_merchants(table(spark, data_dir, "restaurants"), k=10)
+
+
+def menu_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units, revenue and revenue share per restaurant and menu category."""
+    return merchants.menu_performance(orders_now(spark, data_dir), table(spark, data_dir, "order_lines"),
+                                      table(spark, data_dir, "menu_products"))

@@ -66,6 +66,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc._jsc.sc().getCheckpointDir().get()
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The shared folder itself (``spark.checkpoint.dir``), stable across sessions.
+
+    Spark puts each context's checkpoints in a new subfolder of it; results meant to
+    outlive the session (stored tables reused by later runs) go directly below the
+    configured folder instead. Without the setting (local runs) this is the
+    session's own checkpoint folder.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    return configured.rstrip("/") if configured else checkpoint_dir(spark).rstrip("/")
+
+
 def job_folder(spark: SparkSession, name: str) -> str:
     """A new, empty folder for one run of a job, below the checkpoint folder."""
     base = checkpoint_dir(spark)

@@ -232,11 +232,9 @@ def referral_network(spark, diners: DataFrame, max_rounds: int = 64) -> DataFram
     pointer, so a chain of length L resolves in about log2(L) rounds. Members of a
     cycle (and diners below one) never reach a root and get null root and depth.
     Descendant counts are pushed one level up per round, from the deepest level.
-    Each round's table is checkpointed to the shared checkpoint folder, which cuts
-    the lineage and survives executor loss.
+    Each round's table is stored in the shared checkpoint folder (``store``), which
+    cuts the lineage and survives executor loss.
     """
-    from marketlake.session import checkpoint_dir
-    checkpoint_dir(spark)
     nodes = diners.select("user_id", "referred_by_user_id")
     known = nodes.select(F.col("user_id").alias("_p"))
     edges = (nodes.join(known, nodes.referred_by_user_id == known._p, "left")
@@ -245,7 +243,7 @@ def referral_network(spark, diners: DataFrame, max_rounds: int = 64) -> DataFram
     state = edges.select("user_id", F.coalesce("parent", "user_id").alias("ptr"),
                          F.when(F.col("parent").isNull(), 0).otherwise(1).alias("dist"),
                          F.col("parent").isNull().alias("done"))
-    state = state.checkpoint()
+    state = store(state, "referral_state")
     # After ceil(log2(n)) + 1 jumps every chain has reached its root; what is left is cyclic.
     n = nodes.count()
     rounds = min(max_rounds, math.ceil(math.log2(max(n, 2))) + 1)
@@ -258,15 +256,15 @@ def referral_network(spark, diners: DataFrame, max_rounds: int = 64) -> DataFram
                  .select("user_id",
                          F.when(F.col("done"), F.col("ptr")).otherwise(F.col("_ptr2")).alias("ptr"),
                          F.when(F.col("done"), F.col("dist")).otherwise(F.col("dist") + F.col("_d2")).alias("dist"),
-                         F.when(F.col("done"), True).otherwise(F.col("_done2")).alias("done"))
-                 .checkpoint())
+                         F.when(F.col("done"), True).otherwise(F.col("_done2")).alias("done")))
+        state = store(state, "referral_state")
     roots = state.select("user_id", F.when(F.col("done"), F.col("ptr")).alias("root_user_id"),
                          F.when(F.col("done"), F.col("dist")).cast("int").alias("depth"))
     direct = edges.filter(F.col("parent").isNotNull()).groupBy(F.col("parent").alias("user_id")) \
         .agg(F.count(F.lit(1)).alias("direct"))
     # Subtree sizes, deepest level first: the nodes of level d add (1 + their descendants)
     # to their parents, which sit at level d - 1. Each round touches one level only.
-    levels = roots.join(edges, "user_id").filter(F.col("depth").isNotNull()).checkpoint()
+    levels = store(roots.join(edges, "user_id").filter(F.col("depth").isNotNull()), "referral_levels")
     max_depth = levels.agg(F.max("depth")).first()[0] or 0
     below = spark.createDataFrame([], "user_id bigint, descendants bigint")
     found = []
@@ -274,8 +272,8 @@ def referral_network(spark, diners: DataFrame, max_rounds: int = 64) -> DataFram
         below = (levels.filter(F.col("depth") == d).select("user_id", "parent")
                  .join(below, "user_id", "left")
                  .groupBy(F.col("parent").alias("user_id"))
-                 .agg(F.sum(F.lit(1) + F.coalesce("descendants", F.lit(0))).alias("descendants"))
-                 .checkpoint())
+                 .agg(F.sum(F.lit(1) + F.coalesce("descendants", F.lit(0))).alias("descendants")))
+        below = store(below, "referral_subtrees")
         found.append(below)
     sizes = spark.createDataFrame([], "user_id bigint, descendants bigint")
     for part in found:

@@ -2,8 +2,8 @@
 
 Jobs are plain DataFrame code, so any session works. ``build_session`` gives the
 settings the jobs are tuned for: adaptive execution (runtime coalescing of small
-shuffle partitions and splitting of skewed join partitions), UTC session time and
-no web UI.
+shuffle partitions and splitting of skewed join partitions), UTC session time,
+RocksDB state for streams and no web UI.
 """
 
 from __future__ import annotations
@@ -21,6 +21,11 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
+    # Streaming state (open sessions, event ids inside the lateness window) lives in
+    # RocksDB on local disk with changelog checkpoints, not in the executor heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -20,8 +20,15 @@ def built_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The revenue ledger of built orders: distance, pricing, reorders, pass benefits and
-    promotions applied in order, then catering and pass revenue."""
+    """Built orders: distance, pricing, reorder flag, pass benefits and promotions applied in order.
+
+    ``order_ledger`` takes the revenue ledger from them.
+    """
+    return built_orders(spark, data_dir)
+
+
+def order_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The revenue ledger of built orders, then catering and pass revenue."""
     return build.build_ledger(built_orders(spark, data_dir), table(spark, data_dir, "catering_orders"),
                               table(spark, data_dir, "user_subscriptions"), table(spark, data_dir, "subscription_plans"))
 

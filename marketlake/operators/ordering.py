@@ -67,9 +67,17 @@ def reorder_flag(orders: DataFrame) -> DataFrame:
     """``is_reorder``: true for every order after a user's first at that restaurant.
 
     All statuses count; orders rank by created_at, then order_id.
+
+    The first order of each (user, restaurant) is a grouped minimum (partial on the
+    map side), joined back on the pair: a diner who orders very often from one
+    restaurant becomes one skewed join partition, which adaptive execution splits,
+    rather than one window task that sorts all of that diner's orders.
     """
-    w = Window.partitionBy("user_id", "restaurant_id").orderBy("created_at", "order_id")
-    return orders.withColumn("is_reorder", F.row_number().over(w) > 1)
+    key = F.struct(F.col("created_at").alias("t"), F.col("order_id").alias("i"))
+    firsts = orders.groupBy("user_id", "restaurant_id").agg(F.min(key).alias("_first"))
+    return (orders.join(firsts, ["user_id", "restaurant_id"], "left")
+            .withColumn("is_reorder", F.coalesce(key != F.col("_first"), F.lit(False)))
+            .select(*orders.columns, "is_reorder"))
 
 
 def first_per_group(df: DataFrame, group: list[str], order: list) -> DataFrame:

@@ -124,3 +124,12 @@ def test_invoice_aging_bands(spark):
     assert got == {dt.date(2025, 12, 1): "pending", dt.date(2025, 11, 1): "overdue", dt.date(2025, 8, 1): "overdue"}
     aging = {r["band"]: (r["invoices"], r["amount"]) for r in finance.invoice_aging(inv, "2026-01-01").collect()}
     assert aging == {"0-29": (1, Decimal("100.00")), "30-59": (1, Decimal("50.00")), "90+": (1, Decimal("70.00"))}
+
+
+def test_busy_intervals_merge_across_midnight(spark):
+    # Made-up deliveries of driver 4: one assigned before midnight, one after, overlapping.
+    late = dt.datetime(2024, 5, 6, 23, 40)
+    rows = [_delivery(1, 4, 0, 40), _delivery(2, 4, 30, 30)]
+    rows = [(r[0], r[1], r[2], r[3], r[4], late + dt.timedelta(minutes=(0 if r[0] == 1 else 30)), *r[6:]) for r in rows]
+    got = [(r["busy_from"], r["busy_to"], r["deliveries"]) for r in fleet.busy_intervals(_order_frame(spark, rows)).collect()]
+    assert got == [(late + dt.timedelta(minutes=3), late + dt.timedelta(minutes=60), 2)]

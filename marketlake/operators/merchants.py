@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlake.functions.money import cents, dec
+from marketlake.operators.revenue import COMMISSION_RATE
+
 # Rating assumed for a restaurant without one, the boost of a promoted listing and
 # the floor that keeps every active restaurant selectable.
 DEFAULT_RATING = 3.0
@@ -54,3 +57,39 @@ def menu_performance(orders: DataFrame, order_lines: DataFrame, menu_products: D
     share = F.try_divide(F.col("revenue").cast("double"),
                          F.sum("revenue").over(Window.partitionBy("restaurant_id")).cast("double"))
     return per.select("restaurant_id", "category", "products_sold", "units", "revenue", share.alias("revenue_share"))
+
+
+def restaurant_scorecard(orders: DataFrame, restaurants: DataFrame,
+                         commission_rate: str = COMMISSION_RATE) -> DataFrame:
+    """Per restaurant: orders, cancelled and refunded shares, completed subtotal and the
+    platform's commission on it, mean delivery minutes and late share of completed
+    orders, with the restaurant's zone, cuisine and rating.
+
+    Orders are aggregated per restaurant first (partial on the map side, so a chain
+    with a large share of orders is combined per task), then joined to the
+    restaurant table; restaurants without orders appear with zeros.
+    """
+    done = F.col("status") == "completed"
+    timed = done & F.col("actual_delivery_mins").isNotNull()
+    per = orders.groupBy("restaurant_id").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if(F.col("status") == "cancelled").alias("_cancelled"),
+        F.count_if(F.col("status") == "refunded").alias("_refunded"),
+        F.count_if(done).alias("completed"),
+        F.sum(F.when(done, F.col("subtotal"))).alias("_sub"),
+        F.avg(F.when(done, F.col("actual_delivery_mins"))).alias("mean_delivery_mins"),
+        F.count_if(timed & (F.col("actual_delivery_mins") > F.col("estimated_delivery_mins"))).alias("_late"),
+        F.count_if(timed).alias("_timed"))
+    r = restaurants.select("restaurant_id", "zone_id", "cuisine_type", "rating", "is_active")
+    j = r.join(per, "restaurant_id", "left")
+    n = F.coalesce(F.col("orders"), F.lit(0))
+    sub = F.coalesce(F.col("_sub"), F.lit(0)).cast("decimal(18,2)")
+    return j.select(
+        "restaurant_id", "zone_id", "cuisine_type", "rating", "is_active", n.alias("orders"),
+        F.coalesce(F.col("completed"), F.lit(0)).alias("completed"),
+        F.try_divide(F.col("_cancelled").cast("double"), n.cast("double")).alias("cancelled_share"),
+        F.try_divide(F.col("_refunded").cast("double"), n.cast("double")).alias("refunded_share"),
+        sub.alias("completed_subtotal"),
+        cents(sub * dec(commission_rate)).alias("commission"),
+        "mean_delivery_mins",
+        F.try_divide(F.col("_late").cast("double"), F.col("_timed").cast("double")).alias("late_share"))

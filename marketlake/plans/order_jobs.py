@@ -117,3 +117,8 @@ def menu_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units, revenue and revenue share per restaurant and menu category."""
     return merchants.menu_performance(orders_now(spark, data_dir), table(spark, data_dir, "order_lines"),
                                       table(spark, data_dir, "menu_products"))
+
+
+def restaurant_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume, cancellations, refunds, sales, commission and delivery punctuality per restaurant."""
+    return merchants.restaurant_scorecard(orders_now(spark, data_dir), table(spark, data_dir, "restaurants"))

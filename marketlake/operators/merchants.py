@@ -1,4 +1,4 @@
-"""Restaurant ranking by the marketplace's choice weight."""
+"""Restaurant analyses: ranking by the marketplace's choice weight, menu performance and scorecards."""
 
 from __future__ import annotations
 

@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.calendar import micros, month_start
+from marketlake.operators.ordering import store
 from marketlake.operators.timeline import DEFAULT_HOLIDAYS
 
 
 def daily_counts(orders: DataFrame) -> DataFrame:
     """Orders per calendar day, every day from the first to the last order day (zeros kept)."""
-    per = orders.groupBy(F.to_date("created_at").alias("day")).agg(F.count(F.lit(1)).alias("orders"))
+    per = store(orders.groupBy(F.to_date("created_at").alias("day")).agg(F.count(F.lit(1)).alias("orders")),
+                "daily_counts")
     lo, hi = per.agg(F.min("day")).scalar(), per.agg(F.max("day")).scalar()
     days = orders.sparkSession.range(1).select(F.explode(F.sequence(lo, hi)).alias("day"))
     return days.join(per, "day", "left").select("day", F.coalesce("orders", F.lit(0)).cast("long").alias("orders"))
@@ -32,12 +34,14 @@ def share_drop(orders: DataFrame, by: str = "payment_method", baseline_days: int
     Each category gets the full day range (so missing days count as share 0), the
     baseline needs a full trailing window, and runs are found as gaps and islands.
     """
-    o = orders.filter(F.col(by).isNotNull()).select(F.to_date("created_at").alias("day"), F.col(by).alias("_cat"))
-    per = o.groupBy("day", "_cat").agg(F.count(F.lit(1)).alias("_n"))
-    totals = o.groupBy("day").agg(F.count(F.lit(1)).alias("_total"))
-    all_days = orders.select(F.to_date("created_at").alias("day"))
-    lo, hi = all_days.agg(F.min("day")).scalar(), all_days.agg(F.max("day")).scalar()
-    grid = o.select("_cat").distinct().select("_cat", F.explode(F.sequence(lo, hi)).alias("day"))
+    # One pass over the orders: per (day, category) counts, stored; everything else
+    # reads that small table.
+    per_all = store(orders.groupBy(F.to_date("created_at").alias("day"), F.col(by).alias("_cat"))
+                    .agg(F.count(F.lit(1)).alias("_n")), "share_drop_daily")
+    per = per_all.filter(F.col("_cat").isNotNull())
+    totals = per.groupBy("day").agg(F.sum("_n").alias("_total"))
+    lo, hi = per_all.agg(F.min("day")).scalar(), per_all.agg(F.max("day")).scalar()
+    grid = per.select("_cat").distinct().select("_cat", F.explode(F.sequence(lo, hi)).alias("day"))
     full = (grid.join(per, ["day", "_cat"], "left").join(totals, "day", "left")
             .withColumn("share", F.coalesce(F.try_divide(F.col("_n").cast("double"), F.col("_total").cast("double")),
                                             F.lit(0.0))))
@@ -142,10 +146,10 @@ def refund_clusters(diners: DataFrame, orders: DataFrame, hours: int = 48, min_s
     span = int(math.ceil(hours / 24))
     stats = orders.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"),
                                           F.count_if(F.col("status") == "refunded").alias("_r"))
-    d = (diners.select("user_id", "zone_id", F.col("created_at").alias("signup_at"))
-         .join(stats, "user_id", "left")
-         .select("user_id", "zone_id", "signup_at", F.coalesce("_n", F.lit(0)).alias("_n"),
-                 F.coalesce("_r", F.lit(0)).alias("_r")))
+    d = store(diners.select("user_id", "zone_id", F.col("created_at").alias("signup_at"))
+              .join(stats, "user_id", "left")
+              .select("user_id", "zone_id", "signup_at", F.coalesce("_n", F.lit(0)).alias("_n"),
+                      F.coalesce("_r", F.lit(0)).alias("_r")), "refund_clusters_diners")
     overall = d.agg(F.try_divide(F.sum("_r").cast("double"), F.sum("_n").cast("double"))).scalar()
     copies = d.select("*", F.explode(F.sequence(F.lit(0), F.lit(span))).alias("_k"))
     copies = copies.withColumn("_bucket", F.date_add(F.to_date("signup_at"), F.col("_k")))

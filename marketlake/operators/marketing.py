@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from marketlake.functions.calendar import month_start, ts, whole_days_between
 from marketlake.functions.draws import hash_draw
 from marketlake.functions.money import MONEY, cents, dec, zero_money
+from marketlake.operators.ordering import store
 from marketlake.operators.revenue import COMMISSION_RATE, DELIVERY_FEE_SHARE
 
 # Lifetime-value multiplier of each acquisition channel; order frequency scales
@@ -118,10 +119,13 @@ def activity_weights(diners: DataFrame, orders: DataFrame, as_of: str,
     """
     cutoff = ts(as_of)
     seg = diners.select("user_id", "segment")
-    o = (orders.filter(F.col("created_at") < cutoff).select("user_id", "created_at")
-         .join(seg, "user_id"))
-    per_user_month = o.groupBy("segment", "user_id", month_start(F.col("created_at")).alias("m")).agg(
-        F.count(F.lit(1)).alias("_n"))
+    # One pass over the orders: counts per (segment, diner, month, weekday), stored;
+    # the activity rates and weekday shares are read from that smaller table.
+    o = store(orders.filter(F.col("created_at") < cutoff).join(seg, "user_id")
+              .groupBy("segment", "user_id", month_start(F.col("created_at")).alias("m"),
+                       F.dayofweek("created_at").alias("_dow"))
+              .agg(F.count(F.lit(1)).alias("_n")), "activity_counts")
+    per_user_month = o.groupBy("segment", "user_id", "m").agg(F.sum("_n").alias("_n"))
     members = (diners.filter(F.col("created_at") < cutoff)
                .select("segment", "user_id", month_start(F.col("created_at")).alias("_signup")))
     exposure = members.select("segment", F.greatest(
@@ -130,8 +134,8 @@ def activity_weights(diners: DataFrame, orders: DataFrame, as_of: str,
     act = per_user_month.groupBy("segment").agg(F.count(F.lit(1)).alias("_active_months"),
                                                 F.avg("_n").alias("orders_per_active_month"))
     dow = F.dayofweek(F.lit(as_of).cast("date"))
-    wk = o.groupBy("segment").agg(F.try_divide(F.count_if(F.dayofweek("created_at") == dow).cast("double"),
-                                               F.count(F.lit(1)).cast("double")).alias("weekday_share"))
+    wk = o.groupBy("segment").agg(F.try_divide(F.sum(F.when(F.col("_dow") == dow, F.col("_n"))).cast("double"),
+                                               F.sum("_n").cast("double")).alias("weekday_share"))
     segs = (exp.join(act, "segment", "left").join(wk, "segment", "left")
             .select("segment", F.coalesce(F.col("_active_months") / F.col("_member_months"), F.lit(0.0))
                     .alias("active_rate"), F.coalesce("orders_per_active_month", F.lit(0.0)).alias("orders_per_month"),

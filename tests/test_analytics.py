@@ -133,3 +133,26 @@ def test_busy_intervals_merge_across_midnight(spark):
     rows = [(r[0], r[1], r[2], r[3], r[4], late + dt.timedelta(minutes=(0 if r[0] == 1 else 30)), *r[6:]) for r in rows]
     got = [(r["busy_from"], r["busy_to"], r["deliveries"]) for r in fleet.busy_intervals(_order_frame(spark, rows)).collect()]
     assert got == [(late + dt.timedelta(minutes=3), late + dt.timedelta(minutes=60), 2)]
+
+
+def _payment_orders(spark, outage: bool):
+    rows = []
+    oid = 0
+    for day in range(60):
+        cards = 1 if outage and 40 <= day <= 42 else 5
+        for j in range(10):
+            oid += 1
+            method = "card" if j < cards else "cash"
+            rows.append((oid, T0 + dt.timedelta(days=day, minutes=j), method))
+    return spark.createDataFrame(rows, "order_id long, created_at timestamp_ntz, payment_method string")
+
+
+def test_share_drop_finds_planted_outage(spark):
+    # Made-up orders: card payments fail for three days (an outage), cash takes over.
+    runs = detectors.share_drop(_payment_orders(spark, outage=True)).collect()
+    assert [(r["payment_method"], r["start_day"], r["end_day"], r["days"]) for r in runs] == [
+        ("card", (T0 + dt.timedelta(days=40)).date(), (T0 + dt.timedelta(days=42)).date(), 3)]
+
+
+def test_share_drop_quiet_on_flat_control(spark):
+    assert detectors.share_drop(_payment_orders(spark, outage=False)).count() == 0

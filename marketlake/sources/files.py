@@ -9,6 +9,7 @@ so every path may name any file system the cluster can reach.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,28 +99,34 @@ def csv_round_trip(df: DataFrame, path: str) -> DataFrame:
     return read_csv(df.sparkSession, path, schema=df.schema, drop_malformed=False)
 
 
+def _load_one(spark: SparkSession, path: str, table: str) -> tuple[int, str]:
+    try:
+        read_csv(spark, path).write.mode("overwrite").saveAsTable(table)
+        return spark.table(table).count(), "loaded"
+    except Exception:  # one unreadable file is reported as failed, the rest still load
+        return 0, "failed"
+
+
 def load_csv_folder(spark: SparkSession, folder: str, database: str,
-                    skip: tuple[str, ...] = ("summary.csv",)) -> DataFrame:
+                    skip: tuple[str, ...] = ("summary.csv",), parallel: int = 4) -> DataFrame:
     """Load every ``*.csv`` file (or folder of CSV part files) of ``folder`` as a table of
     ``database`` named after it.
 
     Types are inferred from the text; rows with the wrong number of fields are
     dropped; an existing table of the same name is replaced. A file that fails
-    does not stop the others. Returns one row per attempted file: table, rows
-    (rows stored, counted from the stored table) and status.
+    does not stop the others. Files load as independent Spark jobs, ``parallel``
+    at a time, so small files do not wait for each other. Returns one row per
+    attempted file: table, rows (rows stored, counted from the stored table) and
+    status.
     """
-    report = []
+    names = []
     for path in list_entries(spark, folder, ".csv"):
         fname = path.rsplit("/", 1)[-1]
-        if fname in skip:
-            continue
-        name = fname[: -len(".csv")]
-        try:
-            read_csv(spark, path).write.mode("overwrite").saveAsTable(f"{database}.{name}")
-            rows = spark.table(f"{database}.{name}").count()
-            report.append((name, rows, "loaded"))
-        except Exception:  # one unreadable file is reported as failed, the rest still load
-            report.append((name, 0, "failed"))
+        if fname not in skip:
+            names.append((path, fname[: -len(".csv")]))
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        results = list(pool.map(lambda pn: _load_one(spark, pn[0], f"{database}.{pn[1]}"), names))
+    report = [(name, rows, status) for (_, name), (rows, status) in zip(names, results)]
     return spark.createDataFrame(report, "table string, rows bigint, status string")
 
 
@@ -130,19 +137,22 @@ def file_bytes(spark: SparkSession, path: str) -> int:
 
 
 def export_parquet(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str,
-                   compression: str = "zstd") -> DataFrame:
+                   compression: str = "zstd", parallel: int = 4) -> DataFrame:
     """Write each table whole to ``out_dir/<name>`` as compressed Parquet, replacing that
     table's previous copy, and report (table, rows, bytes) for each.
 
-    Rows are counted from the written files (a metadata-only count), so the report
-    states what was stored.
+    Tables are written as independent Spark jobs, ``parallel`` at a time. Rows are
+    counted from the written files (a metadata-only count), so the report states
+    what was stored.
     """
-    report = []
-    for name, df in tables.items():
+    def write(item):
+        name, df = item
         path = f"{out_dir.rstrip('/')}/{name}"
         df.write.mode("overwrite").option("compression", compression).parquet(path)
-        rows = spark.read.parquet(path).count()
-        report.append((name, rows, file_bytes(spark, path)))
+        return name, spark.read.parquet(path).count(), file_bytes(spark, path)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        report = list(pool.map(write, tables.items()))
     return spark.createDataFrame(report, "table string, rows bigint, bytes bigint")
 
 

@@ -12,7 +12,7 @@ from decimal import Decimal
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.calendar import month_start, ts, week_start, whole_days_between
@@ -87,17 +87,36 @@ def segment_comparison(orders: DataFrame) -> DataFrame:
                       (F.col("_completed") / F.col("orders")).alias("completion_rate"))
 
 
-def _ntile(df: DataFrame, order: list, n_groups: int, out: str) -> DataFrame:
-    """ntile over the whole table without a single-partition window: a distributed
-    gapless position, then the group from the position and the row count."""
-    n = df.agg(F.count(F.lit(1))).scalar()
-    ranked = dense_ids(df, order, id_col="_ntile_pos")
+def _ntile_group(pos, n, n_groups: int):
+    """ntile's group of 1-based position ``pos`` among ``n`` rows: sizes differ by at
+    most one, larger groups first."""
     q = F.floor(n / n_groups)
     r = n - q * n_groups
     big = r * (q + 1)
-    pos = F.col("_ntile_pos")
-    group = F.when(pos <= big, F.floor((pos - 1) / (q + 1)) + 1).otherwise(r + F.floor((pos - big - 1) / q) + 1)
-    return ranked.withColumn(out, group.cast("int")).drop("_ntile_pos")
+    return F.when(pos <= big, F.floor((pos - 1) / (q + 1)) + 1).otherwise(r + F.floor((pos - big - 1) / q) + 1)
+
+
+def ntiles(df: DataFrame, key: str, rankings: list[tuple[str, Column]], n_groups: int) -> DataFrame:
+    """Several ntile rankings of one table with a single distributed numbering.
+
+    ``rankings`` lists (output column, measure); rows are ranked by ascending
+    measure, ties by ``key``. Each row is stacked once per ranking as (ranking
+    number, measure as an exact decimal, key); one range-partitioned gapless
+    numbering of the stack orders every ranking at once, a row's position within
+    its ranking is its stacked position minus the rows of the earlier rankings,
+    and one grouping by ``key`` puts the groups back side by side. No
+    single-partition window is involved.
+    """
+    n = df.agg(F.count(F.lit(1))).scalar()
+    stacked = df.select(key, F.explode(F.array(*[
+        F.struct(F.lit(i).alias("_kind"), measure.cast("decimal(38,6)").alias("_value"))
+        for i, (_, measure) in enumerate(rankings)])).alias("_s")).select(key, "_s._kind", "_s._value")
+    numbered = dense_ids(stacked, ["_kind", "_value", key], id_col="_pos")
+    pos = F.col("_pos") - F.col("_kind") * n
+    grouped = numbered.select(key, "_kind", _ntile_group(pos, n, n_groups).cast("int").alias("_group"))
+    wide = grouped.groupBy(key).agg(*[F.max(F.when(F.col("_kind") == i, F.col("_group"))).alias(out)
+                                      for i, (out, _) in enumerate(rankings)])
+    return df.join(wide, key)
 
 
 def rfm_segments(orders: DataFrame, as_of: str = "2026-01-01 00:00:00") -> DataFrame:
@@ -107,12 +126,12 @@ def rfm_segments(orders: DataFrame, as_of: str = "2026-01-01 00:00:00") -> DataF
                 F.sum("total").cast(MONEY).alias("monetary"))
            .withColumn("recency_days", whole_days_between(F.col("_last"), ts(as_of)))
            .drop("_last"))
-    # Three rankings read the per-diner table: it is stored once, so the order
-    # history is scanned and windowed once, not once per ranking.
+    # The rankings read the per-diner table more than once: it is stored, so the
+    # order history is scanned and windowed once.
     per = store(per, "rfm_per_diner")
-    per = _ntile(per, [F.col("recency_days").desc(), F.col("user_id")], 5, "r")
-    per = _ntile(per, [F.col("frequency"), F.col("user_id")], 5, "f")
-    per = _ntile(per, [F.col("monetary"), F.col("user_id")], 5, "m")
+    # Most recent is best: rank by negated recency.
+    per = ntiles(per, "user_id", [("r", -F.col("recency_days")), ("f", F.col("frequency")),
+                                  ("m", F.col("monetary"))], 5)
     r, f = F.col("r"), F.col("f")
     segment = (F.when((r >= 4) & (f >= 4), "champion").when(f >= 4, "loyal").when((r == 5) & (f <= 2), "new")
                .when((r <= 2) & (f >= 3), "at_risk").when(r == 1, "lost").otherwise("regular"))

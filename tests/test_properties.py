@@ -45,3 +45,29 @@ def test_samples_repeat_across_partitionings(spark):
     assert picks[0] == picks[1]
     share_y = sum(1 for v in picks[0][2].values() if v == "y") / 3000
     assert 0.7 < share_y < 0.8
+
+
+def _ntile(values, n_groups):
+    """Plain ntile: positions 1..n split into groups whose sizes differ by at most one, larger first."""
+    n = len(values)
+    q, r = divmod(n, n_groups)
+    out, pos = {}, 0
+    for g in range(1, n_groups + 1):
+        size = q + (1 if g <= r else 0)
+        for key in values[pos:pos + size]:
+            out[key] = g
+        pos += size
+    return out
+
+
+def test_ntiles_match_plain_ntile(spark):
+    from marketlake.operators.consumers import ntiles
+    rnd = random.Random(11)
+    # Made-up measures with many ties; 23 rows do not split evenly into 5 groups.
+    rows = [(i, rnd.randint(0, 4), rnd.choice([1.5, 2.25, 10.0]) * rnd.randint(1, 3)) for i in range(23)]
+    df = spark.createDataFrame(rows, "id long, a int, b double")
+    got = {r["id"]: (r["ga"], r["gb"]) for r in
+           ntiles(df, "id", [("ga", -F.col("a")), ("gb", F.col("b"))], 5).collect()}
+    ga = _ntile([r[0] for r in sorted(rows, key=lambda r: (-r[1], r[0]))], 5)
+    gb = _ntile([r[0] for r in sorted(rows, key=lambda r: (r[2], r[0]))], 5)
+    assert got == {i: (ga[i], gb[i]) for i, _, _ in rows}

@@ -91,18 +91,25 @@ def approx_quantiles(df: DataFrame, by: str, value: str, probs=(0.5, 0.9, 0.99),
     return agg.select(by, "n", *[F.col("_q")[i].cast("int").alias(nm) for i, nm in enumerate(names)])
 
 
-def approx_daily_users(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per day: exact distinct events and approximate distinct users (HyperLogLog++).
+def approx_daily_users(events: DataFrame, rsd: float | None = None) -> DataFrame:
+    """Per day: distinct events and distinct active users.
 
     Re-sent copies of an event are identical, so one distinct pass over (day,
-    event, user) removes them; the day's event count and its HyperLogLog sketch of
-    users then come from one partial-then-final aggregation per day (no second
-    distinct expansion, and a sketch per day rather than per event). With ``rsd``
-    0.01 a day's user count stays within 5% of the exact count with a wide margin.
+    event, user) removes them and gives the exact event count. Users come from a
+    second, much smaller aggregation of those rows to (day, user) pairs, which is
+    exact: a HyperLogLog++ sketch cannot keep every day within a few percent when a
+    day has only a handful of users (one register collision among six users is
+    already 17%). Pass ``rsd`` to count users with the sketch instead
+    (``approx_count_distinct``), for dashboards over very many large days.
     """
-    return (events.select(F.to_date("event_timestamp").alias("day"), "event_id", "user_id").distinct()
-            .groupBy("day")
-            .agg(F.count(F.lit(1)).alias("events"), F.approx_count_distinct("user_id", rsd).alias("users")))
+    triples = events.select(F.to_date("event_timestamp").alias("day"), "event_id", "user_id").distinct()
+    per_day_events = triples.groupBy("day").agg(F.count(F.lit(1)).alias("events"))
+    if rsd is not None:
+        users = triples.groupBy("day").agg(F.approx_count_distinct("user_id", rsd).alias("users"))
+    else:
+        users = (triples.select("day", "user_id").distinct()
+                 .groupBy("day").agg(F.count("user_id").alias("users")))
+    return per_day_events.join(users, "day").select("day", "events", "users")
 
 
 def peak_hour_forecast(orders: DataFrame, weeks: int = 8, z: float = 1.96) -> DataFrame:

@@ -37,7 +37,7 @@ def approx_delivery_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_daily_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate distinct active app users per day."""
+    """Distinct events and active app users per day (users counted exactly; a sketch is optional)."""
     return operations.approx_daily_users(table(spark, data_dir, "app_events"))
 
 

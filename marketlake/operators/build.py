@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.money import cents
 from marketlake.operators import ordering, pricing, promotions, revenue
+from marketlake.session import stored
 
 BUILT_COLUMNS = ["order_id", "user_id", "restaurant_id", "zone_id", "created_at", "status", "platform",
                  "payment_method", "road_km", "subtotal", "delivery_fee", "discount_amount", "tip_amount", "total",
@@ -33,7 +34,7 @@ def build_orders(orders: DataFrame, order_lines: DataFrame, restaurants: DataFra
                                            as_of=as_of)
     # Redemption and discounts both read the orders as they stand after pass benefits;
     # storing them once keeps the plan from recomputing the whole chain per branch.
-    with_pass = ordering.store(with_pass, "built_orders")
+    with_pass = stored(with_pass, "built_orders")
     usage = promotions.redeeming_orders(with_pass, promo_codes)
     applied = promotions.apply_promotions(with_pass, usage, promo_codes)
     built = (with_pass.drop("promo_code_id")

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.calendar import month_start, ts, week_start, whole_days_between
 from marketlake.functions.money import MONEY, zero_money
-from marketlake.operators.ordering import dense_ids, store
+from marketlake.operators.ordering import dense_ids
+from marketlake.session import stored
 from marketlake.operators.promotions import first_orders
 from marketlake.operators.revenue import UNKNOWN_PLAN_PRICE
 
@@ -128,7 +129,7 @@ def rfm_segments(orders: DataFrame, as_of: str = "2026-01-01 00:00:00") -> DataF
            .drop("_last"))
     # The rankings read the per-diner table more than once: it is stored, so the
     # order history is scanned and windowed once.
-    per = store(per, "rfm_per_diner")
+    per = stored(per, "rfm_per_diner")
     # Most recent is best: rank by negated recency.
     per = ntiles(per, "user_id", [("r", -F.col("recency_days")), ("f", F.col("frequency")),
                                   ("m", F.col("monetary"))], 5)
@@ -251,7 +252,7 @@ def referral_network(spark, diners: DataFrame, max_rounds: int = 64) -> DataFram
     pointer, so a chain of length L resolves in about log2(L) rounds. Members of a
     cycle (and diners below one) never reach a root and get null root and depth.
     Descendant counts are pushed one level up per round, from the deepest level.
-    Each round's table is stored in the shared checkpoint folder (``store``), which
+    Each round's table is stored in the shared checkpoint folder (``stored``), which
     cuts the lineage and survives executor loss.
     """
     nodes = diners.select("user_id", "referred_by_user_id")
@@ -262,7 +263,7 @@ def referral_network(spark, diners: DataFrame, max_rounds: int = 64) -> DataFram
     state = edges.select("user_id", F.coalesce("parent", "user_id").alias("ptr"),
                          F.when(F.col("parent").isNull(), 0).otherwise(1).alias("dist"),
                          F.col("parent").isNull().alias("done"))
-    state = store(state, "referral_state")
+    state = stored(state, "referral_state")
     # After ceil(log2(n)) + 1 jumps every chain has reached its root; what is left is cyclic.
     n = nodes.count()
     rounds = min(max_rounds, math.ceil(math.log2(max(n, 2))) + 1)
@@ -276,14 +277,14 @@ def referral_network(spark, diners: DataFrame, max_rounds: int = 64) -> DataFram
                          F.when(F.col("done"), F.col("ptr")).otherwise(F.col("_ptr2")).alias("ptr"),
                          F.when(F.col("done"), F.col("dist")).otherwise(F.col("dist") + F.col("_d2")).alias("dist"),
                          F.when(F.col("done"), True).otherwise(F.col("_done2")).alias("done")))
-        state = store(state, "referral_state")
+        state = stored(state, "referral_state")
     roots = state.select("user_id", F.when(F.col("done"), F.col("ptr")).alias("root_user_id"),
                          F.when(F.col("done"), F.col("dist")).cast("int").alias("depth"))
     direct = edges.filter(F.col("parent").isNotNull()).groupBy(F.col("parent").alias("user_id")) \
         .agg(F.count(F.lit(1)).alias("direct"))
     # Subtree sizes, deepest level first: the nodes of level d add (1 + their descendants)
     # to their parents, which sit at level d - 1. Each round touches one level only.
-    levels = store(roots.join(edges, "user_id").filter(F.col("depth").isNotNull()), "referral_levels")
+    levels = stored(roots.join(edges, "user_id").filter(F.col("depth").isNotNull()), "referral_levels")
     max_depth = levels.agg(F.max("depth")).first()[0] or 0
     below = spark.createDataFrame([], "user_id bigint, descendants bigint")
     found = []
@@ -292,7 +293,7 @@ def referral_network(spark, diners: DataFrame, max_rounds: int = 64) -> DataFram
                  .join(below, "user_id", "left")
                  .groupBy(F.col("parent").alias("user_id"))
                  .agg(F.sum(F.lit(1) + F.coalesce("descendants", F.lit(0))).alias("descendants")))
-        below = store(below, "referral_subtrees")
+        below = stored(below, "referral_subtrees")
         found.append(below)
     sizes = spark.createDataFrame([], "user_id bigint, descendants bigint")
     for part in found:

@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.calendar import micros, month_start
-from marketlake.operators.ordering import store
+from marketlake.session import stored
 from marketlake.operators.timeline import DEFAULT_HOLIDAYS
 
 
 def daily_counts(orders: DataFrame) -> DataFrame:
     """Orders per calendar day, every day from the first to the last order day (zeros kept)."""
-    per = store(orders.groupBy(F.to_date("created_at").alias("day")).agg(F.count(F.lit(1)).alias("orders")),
+    per = stored(orders.groupBy(F.to_date("created_at").alias("day")).agg(F.count(F.lit(1)).alias("orders")),
                 "daily_counts")
     lo, hi = per.agg(F.min("day")).scalar(), per.agg(F.max("day")).scalar()
     days = orders.sparkSession.range(1).select(F.explode(F.sequence(lo, hi)).alias("day"))
@@ -36,7 +36,7 @@ def share_drop(orders: DataFrame, by: str = "payment_method", baseline_days: int
     """
     # One pass over the orders: per (day, category) counts, stored; everything else
     # reads that small table.
-    per_all = store(orders.groupBy(F.to_date("created_at").alias("day"), F.col(by).alias("_cat"))
+    per_all = stored(orders.groupBy(F.to_date("created_at").alias("day"), F.col(by).alias("_cat"))
                     .agg(F.count(F.lit(1)).alias("_n")), "share_drop_daily")
     per = per_all.filter(F.col("_cat").isNotNull())
     totals = per.groupBy("day").agg(F.sum("_n").alias("_total"))
@@ -146,7 +146,7 @@ def refund_clusters(diners: DataFrame, orders: DataFrame, hours: int = 48, min_s
     span = int(math.ceil(hours / 24))
     stats = orders.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"),
                                           F.count_if(F.col("status") == "refunded").alias("_r"))
-    d = store(diners.select("user_id", "zone_id", F.col("created_at").alias("signup_at"))
+    d = stored(diners.select("user_id", "zone_id", F.col("created_at").alias("signup_at"))
               .join(stats, "user_id", "left")
               .select("user_id", "zone_id", "signup_at", F.coalesce("_n", F.lit(0)).alias("_n"),
                       F.coalesce("_r", F.lit(0)).alias("_r")), "refund_clusters_diners")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from marketlake.functions.calendar import month_start, ts, whole_days_between
 from marketlake.functions.draws import hash_draw
 from marketlake.functions.money import MONEY, cents, dec, zero_money
-from marketlake.operators.ordering import store
+from marketlake.session import stored
 from marketlake.operators.revenue import COMMISSION_RATE, DELIVERY_FEE_SHARE
 
 # Lifetime-value multiplier of each acquisition channel; order frequency scales
@@ -121,7 +121,7 @@ def activity_weights(diners: DataFrame, orders: DataFrame, as_of: str,
     seg = diners.select("user_id", "segment")
     # One pass over the orders: counts per (segment, diner, month, weekday), stored;
     # the activity rates and weekday shares are read from that smaller table.
-    o = store(orders.filter(F.col("created_at") < cutoff).join(seg, "user_id")
+    o = stored(orders.filter(F.col("created_at") < cutoff).join(seg, "user_id")
               .groupBy("segment", "user_id", month_start(F.col("created_at")).alias("m"),
                        F.dayofweek("created_at").alias("_dow"))
               .agg(F.count(F.lit(1)).alias("_n")), "activity_counts")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.calendar import hour_start, iso_weekday
-from marketlake.operators.ordering import store
+from marketlake.session import stored
 
 
 def _completed(orders: DataFrame) -> DataFrame:
@@ -32,7 +32,7 @@ def sla_compliance(orders: DataFrame, trend_days: int = 7) -> DataFrame:
     o = orders.select(F.to_date("created_at").alias("day"), "status", "driver_id",
                       "actual_delivery_mins", "estimated_delivery_mins")
     done = F.col("status") == "completed"
-    per_day = store(o.groupBy("day").agg(
+    per_day = stored(o.groupBy("day").agg(
         F.count_if(done).alias("orders"),
         F.count_distinct(F.when(done, F.col("driver_id"))).alias("drivers"),
         F.count_if(done & (F.col("actual_delivery_mins") <= F.col("estimated_delivery_mins"))).alias("on_time")),
@@ -119,7 +119,7 @@ def peak_hour_forecast(orders: DataFrame, weeks: int = 8, z: float = 1.96) -> Da
     168 rows back. Partitioning by (hour index mod 168) gives 168 independent
     ordered series, and a frame of the previous ``weeks`` rows holds the history.
     """
-    counts = store(orders.groupBy(hour_start(F.col("created_at")).alias("hour")).agg(F.count(F.lit(1)).alias("actual")),
+    counts = stored(orders.groupBy(hour_start(F.col("created_at")).alias("hour")).agg(F.count(F.lit(1)).alias("actual")),
                    "hourly_orders")
     lo, hi = counts.agg(F.min("hour")).scalar(), counts.agg(F.max("hour")).scalar()
     grid = orders.sparkSession.range(1).select(F.explode(F.sequence(lo, hi, F.expr("INTERVAL 1 HOUR"))).alias("hour"))

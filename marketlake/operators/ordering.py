@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.session import job_folder
-
+from marketlake.session import stored
 
 
 def _cols(order) -> list[Column]:
@@ -41,7 +40,7 @@ def dense_ids(df: DataFrame, order, id_col: str = "id", start: int = 1,
     # the shuffle. The tagged rows are therefore written once to a table in the
     # shared checkpoint folder (one pass over the input, which also cuts the
     # lineage), and both the counting and the numbering read that copy.
-    ranged = store(ranged, "dense_ids")
+    ranged = stored(ranged, "dense_ids")
     counts = ranged.groupBy("_dense_pid").agg(F.count(F.lit(1)).alias("_dense_n"))
     offsets = counts.select(
         "_dense_pid",
@@ -52,17 +51,6 @@ def dense_ids(df: DataFrame, order, id_col: str = "id", start: int = 1,
             .drop("_dense_pid", "_dense_pos", "_dense_off"))
 
 
-def store(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once to a new table below the shared checkpoint folder and read it back.
-
-    Cuts the lineage: later actions read the stored rows instead of recomputing
-    them, and the copy outlives any executor.
-    """
-    path = job_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def reorder_flag(orders: DataFrame) -> DataFrame:
     """``is_reorder``: true for every order after a user's first at that restaurant.
 

@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -87,3 +87,23 @@ def job_folder(spark: SparkSession, name: str) -> str:
     """A new, empty folder for one run of a job, below the checkpoint folder."""
     base = checkpoint_dir(spark)
     return os.path.join(base.rstrip("/"), "jobs", name, uuid.uuid4().hex)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a new table below the shared checkpoint folder and read it back.
+
+    Cuts the lineage: later actions read the stored rows instead of recomputing them,
+    and the copy outlives any executor. The file system removes the copy when the
+    application ends.
+    """
+    spark = df.sparkSession
+    path = job_folder(spark, name)
+    df.write.parquet(path)
+    remove_at_exit(spark, path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Have the file system delete a folder made by this application when the application ends."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(target)

@@ -4,10 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.llm import line_quality
+from marketlake.llm import line_quality, shingle_join
 from marketlake.sources.tables import read_table
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and verdict of the quality rules for every document."""
     return line_quality.judge(read_table(spark, data_dir, "documents")).drop("furniture", "content")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the component of the documents that share 85% of their four-word shingles."""
+    return shingle_join.similar_documents(read_table(spark, data_dir, "documents"), words=4, percent=85)

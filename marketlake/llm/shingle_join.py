@@ -139,13 +139,16 @@ def _links(docs: DataFrame, sets: DataFrame, nodes: DataFrame, words: int, perce
     """Pairs of nodes (u, v) that link, enough of them to give the components of all links."""
     groups = sets.groupBy("group", "n").agg(F.first("prefix").alias("prefix"))
     listed = groups.select("group", "n", F.posexplode("prefix").alias("at", "shingle"))
-    shared = listed.groupBy("shingle").agg(F.min("group").alias("lead"), F.max("group").alias("last")).filter("lead < last").drop("last")
+    shared = listed.groupBy("shingle").agg(F.count(F.lit(1)).alias("listed")).filter("listed > 1").select("shingle")
     listed = stored(listed.join(shared, "shingle"), "shared_shingles")
     members = nodes.select("group", "node", "n", "first_id")
     leads = members.groupBy("group").agg(F.min(F.struct("node", "n", "first_id")).alias("v"))
 
-    # Each node with the first node of its group, and of the first group in each of its lists.
-    near = listed.filter("group != lead").select("group", "lead").distinct().union(leads.select("group", F.col("group").alias("lead")))
+    # Each node with the first node of its group, and of the group that leads most of its lists.
+    leaders = listed.groupBy("shingle").agg(F.min("group").alias("lead"))
+    near = (listed.join(leaders, "shingle").filter("group != lead").groupBy("group", "lead").agg(F.count(F.lit(1)).alias("lists"))
+            .groupBy("group").agg(F.max_by("lead", F.struct("lists", "lead")).alias("lead"))
+            .union(leads.select("group", F.col("group").alias("lead"))))
     u = members.select("group", F.struct("node", "n", "first_id").alias("u"))
     star = near.join(u, "group").join(leads.withColumnRenamed("group", "lead"), "lead").select("u", "v")
     links = _verified(docs, star, words, percent)

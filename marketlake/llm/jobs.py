@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.llm import line_quality, shingle_join
+from marketlake.llm import line_quality, shard_table, shingle_join, source_mix
 from marketlake.sources.tables import read_table
 
 
@@ -16,3 +16,14 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the component of the documents that share 85% of their four-word shingles."""
     return shingle_join.similar_documents(read_table(spark, data_dir, "documents"), words=4, percent=85)
+
+
+def source_mix_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document the mix of sources takes."""
+    return source_mix.mix(read_table(spark, data_dir, "documents"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard of every document; documents without an id are spread by source and length."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "n_chars")
+    return shard_table.placed(docs, "doc_id", shard_table.shard_names(), spread=("source", "n_chars")).select("doc_id", "shard")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.llm import line_quality, shard_table, shingle_join, source_mix
+from marketlake.llm import line_quality, shard_table, shingle_join, source_mix, sparse_suffixes
 from marketlake.sources.tables import read_table
 
 
@@ -27,3 +27,8 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard of every document; documents without an id are spread by source and length."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "n_chars")
     return shard_table.placed(docs, "doc_id", shard_table.shard_names(), spread=("source", "n_chars")).select("doc_id", "shard")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every passage of 50 words or more that occurs in more than one place of the documents."""
+    return sparse_suffixes.repeated_passages(read_table(spark, data_dir, "documents"))

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.llm.components import components
+from marketlake.llm.ids import sent_if_few
 from marketlake.llm.words import Texts, lists, mix, sequence_hash, shingles, texts_of
 from marketlake.session import stored
 
@@ -33,8 +34,6 @@ MIN_PERCENT = 80
 
 # The frequency table: 2 ** 20 counters in slices, 4 MB in all whatever the corpus.
 _COUNTERS, _SLICES = 1 << 20, 1 << 10
-# Up to this many document ids (16 MB) are sent to every task; beyond, documents are joined by id.
-MAX_SENT_IDS = 2_000_000
 
 
 def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
@@ -182,9 +181,7 @@ def _verified(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> Da
     pairs = stored(pairs.filter((F.col("u.node") != F.col("v.node")) & (100 * small >= percent * large))
                    .select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct(), "shingle_candidates")
     wanted = stored(pairs.select(F.col("u.first_id").alias("doc_id")).union(pairs.select("v.first_id")).distinct(), "shingle_candidate_ids")
-    if wanted.count() <= MAX_SENT_IDS:
-        wanted = F.broadcast(wanted)
-    sets = stored(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").select("text")
+    sets = stored(docs.select("doc_id", "text").join(sent_if_few(wanted), "doc_id", "left_semi").select("text")
                   .mapInArrow(_full_sets(words), "node long, shingles array<long>"), "shingle_sets")
     both = (pairs.select(F.col("u.node").alias("u"), F.col("v.node").alias("v"))
             .join(sets.toDF("v", "v_set"), "v").join(sets.toDF("u", "u_set"), "u"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.llm import line_quality, shard_table, shingle_join, source_mix, sparse_suffixes
+from marketlake.llm import line_quality, piece_scan, shard_table, shingle_join, source_mix, sparse_suffixes
 from marketlake.sources.tables import read_table
 
 
@@ -32,3 +32,8 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every passage of 50 words or more that occurs in more than one place of the documents."""
     return sparse_suffixes.repeated_passages(read_table(spark, data_dir, "documents"))
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SentencePiece ids of every document and the text they decode to."""
+    return piece_scan.decoded(piece_scan.encoded(read_table(spark, data_dir, "documents")))

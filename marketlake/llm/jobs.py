@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.llm import line_quality, piece_scan, shard_table, shingle_join, source_mix, sparse_suffixes
+from marketlake.llm import (importance_sampling, license_scan, line_quality, neighbour_graph, piece_scan, shard_table, shingle_join,
+                            source_mix, sparse_suffixes, url_rules)
 from marketlake.sources.tables import read_table
 
 
@@ -37,3 +38,23 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SentencePiece ids of every document and the text they decode to."""
     return piece_scan.decoded(piece_scan.encoded(read_table(spark, data_dir, "documents")))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one, among all."""
+    return neighbour_graph.nearest(read_table(spark, data_dir, "embeddings"), "vec_id % 20 = 0")
+
+
+def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's likeness to good text, and whether it is in the sample drawn by it."""
+    return importance_sampling.resampled(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and by which rule."""
+    return url_rules.judge(read_table(spark, data_dir, "pages"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence notices found in the documents."""
+    return license_scan.licenses(read_table(spark, data_dir, "documents"))

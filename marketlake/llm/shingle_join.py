@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.llm.components import components
+from marketlake.llm.counters import counted
 from marketlake.llm.ids import sent_if_few
 from marketlake.llm.words import Texts, lists, mix, sequence_hash, shingles, texts_of
 from marketlake.session import stored
@@ -32,8 +33,8 @@ from marketlake.session import stored
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 
-# The frequency table: 2 ** 20 counters in slices, 4 MB in all whatever the corpus.
-_COUNTERS, _SLICES = 1 << 20, 1 << 10
+# Counters of the frequency table: 8 MB in all whatever the corpus.
+_COUNTERS = 1 << 20
 
 
 def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
@@ -71,27 +72,10 @@ def without_near_copies(docs: DataFrame, words: int = SHINGLE_WORDS, percent: in
 
 def _frequencies(docs: DataFrame, words: int) -> np.ndarray:
     """How often shingles of each hash bucket occur in the corpus, from one pass over all texts."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(_COUNTERS, dtype=np.int64)
-        for batch in batches:
-            for t in texts_of(batch.column("text")):
-                total += np.bincount(_bucket(shingles(t.word_hashes(fold=True), t.first, words)[0]), minlength=_COUNTERS)
-        parts = total.reshape(_SLICES, -1)
-        used = np.flatnonzero(parts.any(axis=1))
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array([parts[i].tobytes() for i in used], pa.binary())], ["slice", "counts"])
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for i, counts in zip(batch.column("slice").to_pylist(), batch.column("counts").to_pylist()):
-                total[i] = total.get(i, 0) + np.frombuffer(counts, dtype=np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int64()), pa.array([x.tobytes() for x in total.values()], pa.binary())], ["slice", "counts"])
-
-    schema = "slice long, counts binary"
-    out = np.zeros((_SLICES, _COUNTERS // _SLICES), dtype=np.int64)
-    for row in docs.select("text").mapInArrow(count, schema).repartition("slice").mapInArrow(add, schema).collect():
-        out[row["slice"]] = np.frombuffer(row["counts"], dtype=np.int64)
-    return out.ravel()
+    def buckets(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for t in texts_of(batch.column("text")):
+            yield _bucket(shingles(t.word_hashes(fold=True), t.first, words)[0])
+    return counted(docs.select("text"), buckets, _COUNTERS)
 
 
 def _bucket(hashes: np.ndarray) -> np.ndarray:

@@ -10,9 +10,11 @@ first keeps the lists of documents per shingle short, however common a passage i
    group. Only groups are listed by prefix shingle.
 3. Groups that share a shingle and can reach the similarity by size and position are
    candidates; they are expanded to their nodes, whose full sets are then compared.
+   A bitmap of each set (the parity of its shingles per bit) bounds from below in how many
+   shingles two sets differ, and rules most others out.
 4. Since only the components of the links are asked for, each list is first compared
-   with one member. What that joins into a component is not compared again, so a large
-   group of near copies takes about as many comparisons as it has members.
+   with one member, and then with another. What that joins into a component is not compared again,
+   so a large group of near copies takes about as many comparisons as it has members.
 """
 
 from __future__ import annotations
@@ -35,6 +37,7 @@ MIN_PERCENT = 80
 
 # Counters of the frequency table: 8 MB in all whatever the corpus.
 _COUNTERS = 1 << 20
+_BITS = ["bits0", "bits1", "bits2", "bits3"]
 
 
 def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
@@ -48,9 +51,9 @@ def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
     """
     rare_last = _frequencies(docs, words)
     sets = stored(docs.select("doc_id", "text").mapInArrow(
-        _prefixes(words, percent, rare_last), "doc_id long, n long, node long, group long, prefix array<long>"), "shingle_prefixes")
+        _prefixes(words, percent, rare_last), f"doc_id long, n long, node long, group long, {', '.join(f'{b} long' for b in _BITS)}, prefix array<long>"), "shingle_prefixes")
     known = sets.filter("n > 0 AND doc_id IS NOT NULL")
-    nodes = stored(known.groupBy("node", "n", "group").agg(F.min("doc_id").alias("first_id")), "shingle_nodes")
+    nodes = stored(known.groupBy("node", "n", "group").agg(F.min("doc_id").alias("first_id"), *(F.min(b).alias(b) for b in _BITS)), "shingle_nodes")
     links = _links(docs, known, nodes, words, percent)
     roots = components(links)
     ids = (nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
@@ -100,6 +103,13 @@ def _node(hashes: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.array(mix(sums[offsets[1:]] - sums[offsets[:-1]]).view(np.int64))
 
 
+def _parity(hashes: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """Per set, for each of 64 * len(_BITS) places, whether an odd number of its shingles fall on it."""
+    size = 64 * len(_BITS)
+    at = np.repeat(np.arange(len(n)), n) * size + (hashes % np.uint64(size)).astype(np.int64)
+    return np.packbits(np.bincount(at, minlength=len(n) * size) & 1).view(np.int64).reshape(len(n), len(_BITS)).copy()
+
+
 def _prefixes(words: int, percent: int, frequency: np.ndarray) -> Callable:
     sent = SparkSession.getActiveSession().sparkContext.broadcast(frequency)
 
@@ -113,8 +123,9 @@ def _prefixes(words: int, percent: int, frequency: np.ndarray) -> Callable:
                 prefix, at = hashes[inside], np.concatenate([[0], np.cumsum(taken)])
                 group = mix(sequence_hash(prefix, at[:-1], at[1:]) ^ n.astype(np.uint64))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(t.lo, t.hi - t.lo), pa.array(n), _node(hashes, offsets), pa.array(group.view(np.int64)), lists(prefix, at)],
-                    ["doc_id", "n", "node", "group", "prefix"])
+                    [batch.column("doc_id").slice(t.lo, t.hi - t.lo), pa.array(n), _node(hashes, offsets), pa.array(group.view(np.int64)),
+                     *map(pa.array, _parity(hashes, n).T), lists(prefix, at)],
+                    ["doc_id", "n", "node", "group", *_BITS, "prefix"])
     return prefixes
 
 
@@ -126,22 +137,26 @@ def _links(docs: DataFrame, sets: DataFrame, nodes: DataFrame, words: int, perce
     listed = stored(listed.join(shared, "shingle"), "shared_shingles")
     members = nodes.select("group", "node", "n", "first_id")
     leads = members.groupBy("group").agg(F.min(F.struct("node", "n", "first_id")).alias("v"))
+    u = members.select("group", F.struct("node", "n", "first_id").alias("u"))
 
     # Each node with the first node of its group, and of the group that leads most of its lists.
-    leaders = listed.groupBy("shingle").agg(F.min("group").alias("lead"))
-    near = (listed.join(leaders, "shingle").filter("group != lead").groupBy("group", "lead").agg(F.count(F.lit(1)).alias("lists"))
-            .groupBy("group").agg(F.max_by("lead", F.struct("lists", "lead")).alias("lead"))
-            .union(leads.select("group", F.col("group").alias("lead"))))
-    u = members.select("group", F.struct("node", "n", "first_id").alias("u"))
-    star = near.join(u, "group").join(leads.withColumnRenamed("group", "lead"), "lead").select("u", "v")
-    links = _verified(docs, star, words, percent)
+    links, still_open = None, listed
+    for leader in (F.min("group"), F.max("group")):
+        leaders = still_open.groupBy("shingle").agg(leader.alias("lead"))
+        near = (still_open.join(leaders, "shingle").filter("group != lead").groupBy("group", "lead").agg(F.count(F.lit(1)).alias("lists"))
+                          .groupBy("group").agg(F.max_by("lead", F.struct("lists", "lead")).alias("lead"))
+                .union(leads.select("group", F.col("group").alias("lead"))))
+        found = _verified(docs, near.join(u, "group").join(leads.withColumnRenamed("group", "lead"), "lead").select("u", "v"), words, percent)
+        links = found if links is None else links.union(found)
+        placed = stored(nodes.join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node")), "shingle_placed")
+        state = placed.groupBy("group").agg(F.min("root").alias("low"), F.max("root").alias("high"),
+                                            *(F.when(F.count(F.lit(1)) == 1, F.min(b)).alias(b) for b in _BITS))
+        placed_lists = listed.join(state, "group")
+        undecided = placed_lists.groupBy("shingle").agg(F.min("low").alias("a"), F.max("high").alias("b")).filter("a < b").select("shingle")
+        still_open = stored(placed_lists.join(undecided, "shingle"), "open_lists")
 
     # All other candidates, but for those in one component by now.
-    roots = components(links)
-    placed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    state = placed.groupBy("group").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-    listed = listed.join(state, "group")
-    a, b = listed.alias("a"), listed.alias("b")
+    a, b = still_open.alias("a"), still_open.alias("b")
     joined = (F.col("a.low") == F.col("a.high")) & (F.col("b.low") == F.col("b.high")) & (F.col("a.low") == F.col("b.low"))
     pairs = (a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.group") < F.col("b.group")) & ~joined & _reachable(percent))
              .select(F.col("a.group").alias("group"), F.col("b.group").alias("other")).distinct()
@@ -153,10 +168,12 @@ def _links(docs: DataFrame, sets: DataFrame, nodes: DataFrame, words: int, perce
 
 
 def _reachable(percent: int) -> Column:
-    """Whether two sets with a common shingle at these places of their orders can be similar enough."""
+    """Whether two sets with a common shingle at these places of their orders, and these bitmaps, can be similar enough."""
     n, m = F.col("a.n"), F.col("b.n")
     most = F.least(n - F.col("a.at"), m - F.col("b.at"))
-    return (100 * most) >= percent * (n + m - most)
+    differ = sum((F.bit_count(F.col(f"a.{b}").bitwiseXOR(F.col(f"b.{b}"))) for b in _BITS), F.lit(0))
+    few = (100 + percent) * differ <= (100 - percent) * (n + m)
+    return (100 * most >= percent * (n + m - most)) & F.coalesce(few, F.lit(True))
 
 
 def _verified(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:

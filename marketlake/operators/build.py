@@ -48,4 +48,6 @@ def build_orders(orders: DataFrame, order_lines: DataFrame, restaurants: DataFra
 def build_ledger(built_orders: DataFrame, catering_orders: DataFrame | None = None,
                  user_subscriptions: DataFrame | None = None, subscription_plans: DataFrame | None = None) -> DataFrame:
     """The numbered revenue ledger taken from built orders, catering and passes."""
-    return revenue.revenue_ledger(built_orders, catering_orders, user_subscriptions, subscription_plans)
+    dated = [(built_orders, "created_at"), (catering_orders, "order_date"), (user_subscriptions, "started_at")]
+    months = revenue.month_range(*[(t, c) for t, c in dated if t is not None])
+    return revenue.revenue_ledger(built_orders, catering_orders, user_subscriptions, subscription_plans, *months)

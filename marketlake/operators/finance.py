@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from marketlake.functions.calendar import month_start
 from marketlake.functions.money import MONEY, cents, dec, zero_money
 from marketlake.operators.revenue import (CATERING_COMMISSION_RATE, COMMISSION_RATE, DELIVERY_FEE_SHARE,
-                                          plan_prices, subscription_months)
+                                          month_range, plan_prices, subscription_months)
 
 # Income tax paid on each month's positive net cash flow.
 TAX_RATE = "0.21"
@@ -116,22 +116,23 @@ def monthly_pass_revenue(user_subscriptions: DataFrame, subscription_plans: Data
 
 
 def cash_flow(orders: DataFrame, catering_orders: DataFrame, user_subscriptions: DataFrame,
-              subscription_plans: DataFrame, opening_balance: str = "0.00", tax_rate: str = TAX_RATE,
-              first_month: str = "2024-01-01", last_month: str = "2025-12-01") -> DataFrame:
-    """Monthly inflow (platform revenue from orders, catering and passes), outflow
-    (discounts and refunds), tax on positive net, the running balance and the tax paid
-    in the quarter to date.
+              subscription_plans: DataFrame, opening_balance: str = "0.00", tax_rate: str = TAX_RATE) -> DataFrame:
+    """Monthly inflow (platform revenue from orders, catering and passes, and what was paid
+    for orders refunded later), outflow (discounts and refunds), tax on positive net, the
+    running balance and the tax paid in the quarter to date. A refunded order so adds
+    nothing to the net. Passes count up to the last month of any of the tables.
 
     The per-month table holds one row per month, so its running sums use a window
     ordered by month over that small table.
     """
     c = monthly_consumer(orders)
     b = monthly_business(catering_orders)
-    p = monthly_pass_revenue(user_subscriptions, subscription_plans, first_month, last_month)
+    months = month_range((orders, "created_at"), (catering_orders, "order_date"), (user_subscriptions, "started_at"))
+    p = monthly_pass_revenue(user_subscriptions, subscription_plans, *months)
     z = zero_money()
     m = c.join(b, "month", "full").join(p, "month", "full")
     inflow = cents(F.coalesce("consumer_revenue", z) + F.coalesce("business_revenue", z)
-                   + F.coalesce("pass_revenue", z))
+                   + F.coalesce("pass_revenue", z) + F.coalesce("refunds", z))
     outflow = cents(F.coalesce("discounts", z) + F.coalesce("refunds", z))
     m = m.select("month", inflow.alias("inflow"), outflow.alias("outflow"))
     net = cents(F.col("inflow") - F.col("outflow"))
@@ -159,15 +160,16 @@ def runway(cash: DataFrame, months: int = 3) -> DataFrame:
                       (F.col("balance").cast("double") - F.lit(months) * F.col("mean_burn")).alias("projected_balance"))
 
 
-def mrr_bridge(user_subscriptions: DataFrame, subscription_plans: DataFrame,
-               first_month: str = "2024-01-01", last_month: str = "2025-12-01") -> DataFrame:
+def mrr_bridge(user_subscriptions: DataFrame, subscription_plans: DataFrame) -> DataFrame:
     """Monthly recurring pass revenue bridge: opening + new + expansion - contraction -
     churn = closing, with paying diners and net revenue retention.
 
     A diner's MRR in a month is the monthly price of the passes overlapping it. Each
     (diner, month) with MRR also emits its value as the next month's "previous", so
-    the bridge needs no dense diner x month grid.
+    the bridge needs no dense diner x month grid. Months run from the first start of a pass
+    to the last start or end.
     """
+    first_month, last_month = month_range((user_subscriptions, "started_at"), (user_subscriptions, "ended_at"))
     priced = plan_prices(user_subscriptions.select("subscription_id", "user_id", "plan_id", "started_at", "ended_at"),
                          subscription_plans)
     cur = (subscription_months(priced, first_month, last_month)
@@ -280,16 +282,16 @@ def budget_variance(budgets: DataFrame, expenses: DataFrame) -> DataFrame:
                     F.try_divide(F.col("actual").cast("double"), F.col("planned").cast("double")).alias("ratio"))
 
 
-def department_costs(employees: DataFrame, first_month: str, last_month: str) -> DataFrame:
+def department_costs(employees: DataFrame, first_month: str | None, last_month: str) -> DataFrame:
     """Headcount and monthly payroll (annual salary / 12) by department at each month end.
 
     ``employees`` (employee_id, department, salary, hire_date, termination_date). An
     employee counts at a month end when hired on or before it and not terminated by
-    it. Each employee expands to the months of their employment within the range,
+    it. Without ``first_month`` the months begin with each department's first hire. Each employee expands to the months of their employment within the range,
     so the work grows with the employees, with no employee x month join.
     """
     lo, hi = F.trunc(F.lit(first_month).cast("date"), "month"), F.trunc(F.lit(last_month).cast("date"), "month")
-    first = F.greatest(F.trunc("hire_date", "month"), lo)
+    first = F.greatest(F.trunc("hire_date", "month"), lo)  # a null bound counts for nothing
     last = F.least(F.coalesce(F.trunc("termination_date", "month"), hi), hi)
     months = F.when(first <= last, F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).otherwise(F.array())
     e = (employees.select("employee_id", "department", "salary", "hire_date", "termination_date",

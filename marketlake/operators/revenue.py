@@ -82,6 +82,13 @@ def subscription_months(user_subscriptions: DataFrame, first_month: str, last_mo
     return user_subscriptions.withColumn("month", F.explode(months))
 
 
+def month_range(*dates: tuple[DataFrame, str]) -> tuple[str, str]:
+    """The first and last month that the given (table, date column) pairs hold, as dates of their first days."""
+    spans = [t.agg(F.min(F.to_date(c)), F.max(F.to_date(c))).first() for t, c in dates]
+    days = [d for span in spans for d in span if d is not None]
+    return (str(min(days).replace(day=1)), str(max(days).replace(day=1))) if days else ("1970-01-01", "1970-01-01")
+
+
 def subscription_revenue(user_subscriptions: DataFrame, subscription_plans: DataFrame,
                          first_month: str = "2024-01-01", last_month: str = "2025-12-01",
                          unknown_price: str = UNKNOWN_PLAN_PRICE) -> DataFrame:

@@ -158,6 +158,11 @@ def apportion(parts: DataFrame, by: str, item: str, weight: str, amount: str) ->
 
 def jitter_locations(df: DataFrame, key: str, sigma: float = 0.005, seed: int = 42,
                      lat: str = "lat", lng: str = "lng") -> DataFrame:
-    """Blur coordinates with repeatable zero-mean Gaussian noise of deviation ``sigma``, to 6 places."""
-    return (df.withColumn(lat, F.round(F.col(lat) + sigma * gaussian_draw(F.col(key), seed, "lat"), 6))
-            .withColumn(lng, F.round(F.col(lng) + sigma * gaussian_draw(F.col(key), seed, "lng"), 6)))
+    """Blur coordinates with repeatable zero-mean Gaussian noise of deviation ``sigma``, to 6 places.
+
+    No shift exceeds 6 deviations. Whoever knows the keys and the seed can take the noise off
+    again: pass a secret ``seed`` for data that leaves the company.
+    """
+    def shift(axis: str) -> Column:
+        return sigma * F.greatest(F.lit(-5.99), F.least(F.lit(5.99), gaussian_draw(F.col(key), seed, axis)))
+    return df.withColumn(lat, F.round(F.col(lat) + shift("lat"), 6)).withColumn(lng, F.round(F.col(lng) + shift("lng"), 6))

@@ -141,8 +141,10 @@ def session_depth(events: DataFrame, session: str = "session_id") -> DataFrame:
 def event_properties(events: DataFrame, schema: T.StructType = PROPERTY_SCHEMA) -> DataFrame:
     """Typed columns unpacked from the JSON payload; ``parsable`` is false only for
     non-null text that is not a JSON object."""
-    parsed = F.from_json(F.col("properties"), schema, {"mode": "PERMISSIVE"})
-    as_map = F.from_json(F.col("properties"), T.MapType(T.StringType(), T.StringType()))
+    strict = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+    parsed = F.from_json(F.col("properties"), schema, strict)
+    closed = F.when(F.rtrim("properties").endswith("}"), F.col("properties"))  # the parser stops at the object's end
+    as_map = F.from_json(closed, T.MapType(T.StringType(), T.StringType()), strict)
     ok = F.col("properties").isNull() | as_map.isNotNull()
     return (events.withColumn("_p", F.when(as_map.isNotNull(), parsed))
             .select("event_id", "event_name", ok.alias("parsable"), *[F.col(f"_p.{f.name}").alias(f.name) for f in schema]))

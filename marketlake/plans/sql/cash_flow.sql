@@ -22,7 +22,7 @@ WITH cur AS (
   GROUP BY month
 ), m AS (
   SELECT coalesce(c.month, b.month, p.month) AS month,
-         CAST(round_even(coalesce(cr, 0) + coalesce(br, 0) + coalesce(pr, 0), 2) AS DECIMAL(18,2)) AS inflow,
+         CAST(round_even(coalesce(cr, 0) + coalesce(br, 0) + coalesce(pr, 0) + coalesce(refunds, 0), 2) AS DECIMAL(18,2)) AS inflow,
          CAST(round_even(coalesce(disc, 0) + coalesce(refunds, 0), 2) AS DECIMAL(18,2)) AS outflow
   FROM c FULL OUTER JOIN b ON c.month = b.month
   FULL OUTER JOIN p ON coalesce(c.month, b.month) = p.month

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from marketlake.operators import detectors, finance, fleet
+from marketlake.operators import detectors, finance, fleet, sessions
 from marketlake.operators.versions import current_orders
 
 T0 = dt.datetime(2024, 5, 6, 12, 0, 0)
@@ -156,3 +156,26 @@ def test_share_drop_finds_planted_outage(spark):
 
 def test_share_drop_quiet_on_flat_control(spark):
     assert detectors.share_drop(_payment_orders(spark, outage=False)).count() == 0
+
+
+def test_cash_and_recurring_revenue_have_no_last_month(spark):
+    """An order of 2026 and a pass that is still open count in every month; a refunded order adds nothing to the net."""
+    ts, money = dt.datetime, Decimal
+    orders = spark.createDataFrame(
+        [(1, ts(2026, 2, 3), "refunded", money(45), money(5), money(0), money(0), money(50)), (2, ts(2026, 1, 3), "cancelled", money(9), money(0), money(0), money(0), money(9))],
+        "order_id long, created_at timestamp_ntz, status string, subtotal decimal(18,2), delivery_fee decimal(18,2), "
+        "discount_amount decimal(18,2), tip_amount decimal(18,2), total decimal(18,2)")
+    catering = spark.createDataFrame([], "order_date date, status string, total decimal(18,2)")
+    passes = spark.createDataFrame([(1, 1, "basic", ts(2025, 12, 5), None), (2, 2, "basic", ts(2026, 1, 5), ts(2026, 2, 2))],
+                                   "subscription_id long, user_id long, plan_id string, started_at timestamp_ntz, ended_at timestamp_ntz")
+    plans = spark.createDataFrame([("basic", money(10))], "plan_id string, monthly_price decimal(18,2)")
+    cash = {str(r.month): (r.inflow, r.outflow, r.net) for r in finance.cash_flow(orders, catering, passes, plans).collect()}
+    assert cash == {"2025-12-01": (10, 0, 10), "2026-01-01": (20, 0, 20), "2026-02-01": (70, 50, 20)}
+    bridge = {str(r.month): (r.opening, r.closing) for r in finance.mrr_bridge(passes, plans).collect()}
+    assert bridge == {"2025-12-01": (0, 10), "2026-01-01": (10, 20), "2026-02-01": (20, 20)}
+
+
+def test_event_payloads_that_are_not_json(spark):
+    texts = [None, "{}", '{"query": "x"} ', "{'query': 'x'}", '{"query": "x"} junk', '{"query": "x']
+    events = spark.createDataFrame([(i, "search", t) for i, t in enumerate(texts)], "event_id long, event_name string, properties string")
+    assert [r.parsable for r in sorted(sessions.event_properties(events).collect(), key=lambda r: r.event_id)] == [True, True, True, False, False, False]

@@ -114,12 +114,13 @@ def test_resolution_sla_offers_and_weather(spark):
                                    "offer_id long, driver_id long, outcome string")
     o = fleet.offer_acceptance(offers).first()
     assert (o["offers"], o["accepted_share"], o["rejected_share"], o["timeout_share"]) == (4, 0.5, 0.25, 0.25)
-    weather = spark.createDataFrame([(1, TS(2024, 1, 1, h), "rain" if h < 2 else "clear", 10.0 + h) for h in range(4)],
-                                    "zone_id long, hour timestamp_ntz, condition string, temperature double")
+    weather = spark.createDataFrame([(h, 1, TS(2024, 1, 1, h), "rain" if h < 2 else "clear", 10.0 + h) for h in range(4)]
+                                    + [(9, 1, TS(2024, 1, 1, 3), "snow", 0.0)],
+                                    "reading_id long, zone_id long, hour timestamp_ntz, condition string, temperature double")
     orders = spark.createDataFrame([(1, TS(2024, 1, 1, 0, 5), "completed", 30), (1, TS(2024, 1, 1, 2, 5), "completed", 20),
                                     (1, TS(2024, 1, 1, 2, 9), "completed", 24)],
                                    "zone_id long, created_at timestamp_ntz, status string, actual_delivery_mins int")
-    w = {r["condition"]: (r["zone_hours"], r["orders_per_zone_hour"], r["mean_delivery_mins"])
+    w = {r["condition"]: (r["zone_hours"], r["orders_per_hour"], r["mean_delivery_mins"])
          for r in fleet.weather_impact(orders, weather).collect()}
     assert w == {"rain": (2, 0.5, 30.0), "clear": (2, 1.0, 22.0)}
 

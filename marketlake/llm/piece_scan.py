@@ -18,6 +18,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import pandas as pd
 import pyarrow as pa
@@ -56,6 +57,12 @@ class Pieces:
         if any("▁" in p.lstrip("▁") for p in pieces) or len(self.model.encode("\n")) != 2:
             raise ValueError("the model must split text at spaces and have no piece with a line break")
 
+    def whole(self, texts: list[str]) -> list[list[int]]:
+        """The ids of whole documents, encoded line by line, which takes less time than long texts do."""
+        lines = [text.split("\n") for text in texts]
+        ids = iter(self.model.encode(["\n" * (i > 0) + line for parts in lines for i, line in enumerate(parts)], num_threads=1))
+        return [list(chain.from_iterable(next(ids)[int(i > 0):] for i in range(len(parts)))) for parts in lines]
+
     def inner(self, text: str) -> list[int]:
         """The ids of text that does not begin a document: a line break, which joins nothing, takes the added space."""
         return self.model.encode("\n" + text)[2:]
@@ -110,12 +117,12 @@ def decoded(rows: DataFrame, path: str | None = None) -> DataFrame:
 
 def _encode_texts(model) -> Callable:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sp = _loaded(model.value).model
+        whole = _loaded(model.value).whole
         for batch in batches:
             for at in range(0, batch.num_rows, _BATCH_TEXTS):
                 part = batch.slice(at, _BATCH_TEXTS)
                 texts = part.column("text").to_pylist()
-                pieces = sp.encode([t or "" for t in texts], num_threads=1)
+                pieces = whole([t or "" for t in texts])
                 pieces = [None if t is None else p for t, p in zip(texts, pieces)]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(pieces, pa.list_(pa.int32()))], ["doc_id", "pieces"])
     return encode

@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 from marketlake.session import stored
 
 NEIGHBOURS = 24
-ROUNDS = 7
+ROUNDS = 3
 SEARCH_LIST = 320
-SEARCH_ROUNDS = 8
-_PLANES, _ORDERS, _BLOCK = 24, 3, 256
+SEARCH_ROUNDS = 6
+_PLANES, _ORDERS, _BLOCK = 24, 8, 1024
 
 
 def nearest(rows: DataFrame, queries: str, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
@@ -135,7 +135,7 @@ def _within_blocks(length: int) -> Callable:
                 ids, block = nodes[lo:lo + _BLOCK], vectors[lo:lo + _BLOCK]
                 scores = block @ block.T
                 scores[ids[:, None] == ids] = -np.inf
-                best = np.argsort(-scores, axis=1)[:, :NEIGHBOURS // 2]
+                best = np.argpartition(-scores, min(NEIGHBOURS // 2, len(ids) - 1), axis=1)[:, :NEIGHBOURS // 2]
                 values = np.take_along_axis(scores, best, axis=1)
                 real = values > -np.inf
                 yield _found(np.broadcast_to(ids[:, None], best.shape)[real], ids[best][real], values[real])

@@ -10,8 +10,6 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -244,61 +242,51 @@ def subscription_survival(user_subscriptions: DataFrame, as_of: str = "2026-01-0
     return full.select("period", "at_risk", "churned", "censored", "hazard", "survival")
 
 
-def referral_network(spark, diners: DataFrame, max_rounds: int = 64) -> DataFrame:
+def referral_network(diners: DataFrame) -> DataFrame:
     """Root, depth, direct referrals and all descendants per diner of the referral forest.
 
-    A referrer that is not a diner ends the chain. Roots and depths come from
-    pointer jumping: every round each diner's pointer jumps to its pointer's
-    pointer, so a chain of length L resolves in about log2(L) rounds. Members of a
-    cycle (and diners below one) never reach a root and get null root and depth.
-    Descendant counts are pushed one level up per round, from the deepest level.
-    Each round's table is stored in the shared checkpoint folder (``stored``), which
-    cuts the lineage and survives executor loss.
+    A referrer that is not a diner ends the chain; of rows that repeat a diner the least
+    referrer counts. Diners in a cycle, and those below one, reach no root and get null root
+    and depth. The descendants of a diner in a cycle are the cycle's other members and all
+    diners below it.
     """
-    nodes = diners.select("user_id", "referred_by_user_id")
-    known = nodes.select(F.col("user_id").alias("_p"))
-    edges = (nodes.join(known, nodes.referred_by_user_id == known._p, "left")
-             .select("user_id", F.col("_p").alias("parent")))
-    # (node, pointer, distance); a root points at itself with distance 0.
-    state = edges.select("user_id", F.coalesce("parent", "user_id").alias("ptr"),
-                         F.when(F.col("parent").isNull(), 0).otherwise(1).alias("dist"),
-                         F.col("parent").isNull().alias("done"))
-    state = stored(state, "referral_state")
-    # After ceil(log2(n)) + 1 jumps every chain has reached its root; what is left is cyclic.
-    n = nodes.count()
-    rounds = min(max_rounds, math.ceil(math.log2(max(n, 2))) + 1)
-    for _ in range(rounds):
-        if state.filter(~F.col("done")).limit(1).count() == 0:
-            break
-        nxt = state.select(F.col("user_id").alias("_n"), F.col("ptr").alias("_ptr2"), F.col("dist").alias("_d2"),
-                           F.col("done").alias("_done2"))
-        state = (state.join(nxt, state.ptr == nxt._n, "left")
-                 .select("user_id",
-                         F.when(F.col("done"), F.col("ptr")).otherwise(F.col("_ptr2")).alias("ptr"),
-                         F.when(F.col("done"), F.col("dist")).otherwise(F.col("dist") + F.col("_d2")).alias("dist"),
-                         F.when(F.col("done"), True).otherwise(F.col("_done2")).alias("done")))
-        state = stored(state, "referral_state")
-    roots = state.select("user_id", F.when(F.col("done"), F.col("ptr")).alias("root_user_id"),
-                         F.when(F.col("done"), F.col("dist")).cast("int").alias("depth"))
-    direct = edges.filter(F.col("parent").isNotNull()).groupBy(F.col("parent").alias("user_id")) \
-        .agg(F.count(F.lit(1)).alias("direct"))
-    # Subtree sizes, deepest level first: the nodes of level d add (1 + their descendants)
-    # to their parents, which sit at level d - 1. Each round touches one level only.
-    levels = stored(roots.join(edges, "user_id").filter(F.col("depth").isNotNull()), "referral_levels")
-    max_depth = levels.agg(F.max("depth")).first()[0] or 0
-    below = spark.createDataFrame([], "user_id bigint, descendants bigint")
-    found = []
-    for d in range(max_depth, 0, -1):
-        below = (levels.filter(F.col("depth") == d).select("user_id", "parent")
-                 .join(below, "user_id", "left")
-                 .groupBy(F.col("parent").alias("user_id"))
-                 .agg(F.sum(F.lit(1) + F.coalesce("descendants", F.lit(0))).alias("descendants")))
-        below = stored(below, "referral_subtrees")
-        found.append(below)
-    sizes = spark.createDataFrame([], "user_id bigint, descendants bigint")
-    for part in found:
-        sizes = sizes.unionByName(part)
-    return (roots.join(direct, "user_id", "left").join(sizes, "user_id", "left")
-            .select("user_id", "root_user_id", "depth", F.coalesce("direct", F.lit(0)).cast("long").alias("direct"),
-                    F.coalesce("descendants", F.lit(0)).cast("long").alias("descendants")))
-
+    nodes = diners.filter("user_id IS NOT NULL").groupBy("user_id").agg(F.min("referred_by_user_id").alias("named"))
+    known = nodes.select(F.col("user_id").alias("parent"))
+    edges = stored(nodes.join(known, F.col("named") == F.col("parent"), "left").select("user_id", "parent"), "referral_edges")
+    tree = _climbed(edges)
+    looping = tree.filter("ahead IS NOT NULL")
+    if not looping.isEmpty():
+        # Jumps along a cycle reach each of its members and no one else.
+        ring = looping.select(F.col("ahead").alias("user_id")).distinct().join(tree.select("user_id", "least"), "user_id")
+        opened = edges.join(ring, "user_id", "left").select("user_id", F.when(F.col("least").isNull(), F.col("parent")).alias("parent"))
+        sizes = _climbed(opened).select("user_id", "size")
+        rings = ring.join(sizes, "user_id").groupBy("least").agg(F.sum("size").alias("ring_size"))
+        tree = (tree.drop("size").join(sizes, "user_id").join(ring.join(rings, "least").select("user_id", "ring_size"), "user_id", "left")
+                .withColumn("size", F.coalesce("ring_size", "size")))
+    direct = edges.filter("parent IS NOT NULL").groupBy(F.col("parent").alias("user_id")).agg(F.count(F.lit(1)).alias("direct"))
+    rooted = F.col("ahead").isNull()
+    return (tree.join(direct, "user_id", "left")
+            .select("user_id", F.when(rooted, F.col("top")).alias("root_user_id"), F.when(rooted, F.col("depth")).cast("int").alias("depth"),
+                    F.coalesce("direct", F.lit(0)).cast("long").alias("direct"), (F.col("size") - 1).alias("descendants")))
+
+
+def _climbed(edges: DataFrame) -> DataFrame:
+    """Each node of ``edges`` (user_id, parent) with its root as ``top``, its depth, and the size of its subtree.
+
+    The distance looked at doubles every round: a node's ancestor ``ahead`` jumps to that
+    one's own, and a node adds the subtrees of the nodes that have it ahead. So a chain takes
+    as many rounds as the logarithm of its length. ``ahead`` stays set only where the path runs
+    into a cycle; ``least`` is the smallest id on the path.
+    """
+    state = edges.select("user_id", F.col("parent").alias("ahead"), F.coalesce("parent", "user_id").alias("top"),
+                         F.col("parent").isNotNull().cast("long").alias("depth"), F.col("user_id").alias("least"), F.lit(1).cast("long").alias("size"))
+    nodes, distance = edges.count(), 1
+    while distance < 2 * nodes and not state.filter("ahead IS NOT NULL").isEmpty():
+        gained = state.filter("ahead IS NOT NULL").groupBy(F.col("ahead").alias("user_id")).agg(F.sum("size").alias("gained"))
+        above = state.select(F.col("user_id").alias("ahead"), F.col("ahead").alias("next"), F.col("top").alias("next_top"),
+                             F.col("depth").alias("next_depth"), F.col("least").alias("next_least"))
+        state = stored(state.join(above, "ahead", "left").join(gained, "user_id", "left").select(
+            "user_id", F.col("next").alias("ahead"), F.coalesce("next_top", "top").alias("top"), (F.col("depth") + F.coalesce("next_depth", F.lit(0))).alias("depth"),
+            F.least("least", "next_least").alias("least"), (F.col("size") + F.coalesce("gained", F.lit(0))).alias("size")), "referral_paths")
+        distance *= 2
+    return state

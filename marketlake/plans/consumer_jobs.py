@@ -62,4 +62,4 @@ def subscription_survival(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def referral_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """Referral root, depth, direct referrals and descendants per diner."""
-    return consumers.referral_network(spark, table(spark, data_dir, "diners"))
+    return consumers.referral_network(table(spark, data_dir, "diners"))

@@ -44,9 +44,10 @@ def landing(data_dir: str, name: str) -> tuple[str, str]:
     """A table's data as a streaming source: the folder to watch and the file-name glob in it.
 
     The data folder keeps one Parquet dataset per table side by side; the stream
-    watches the folder and takes the files named after the table.
+    watches the folder and takes the files whose names begin with the table's, so that
+    a feed can add ``orders-2.parquet`` beside ``orders.parquet``.
     """
-    return data_dir, f"{name}.parquet"
+    return data_dir, f"{name}*.parquet"
 
 
 def union_batches(batches: list[DataFrame]) -> DataFrame:

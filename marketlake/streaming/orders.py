@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from marketlake.operators.versions import latest_version
+from marketlake.session import stored
 
 # The order record as the order service emits it.
 ORDER_SCHEMA = T.StructType([
@@ -70,8 +71,7 @@ def merge_batch(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     return latest_version(both, "order_id", "updated_at")
 
 
-def merge_versions(spark: SparkSession, log_path: str, table_path: str) -> DataFrame:
-    """Write the current-order table merged from the version log and return it read back."""
+def merge_versions(spark: SparkSession, log_path: str) -> DataFrame:
+    """The current-order table merged from the version log, stored anew so that readers of the last one keep theirs."""
     log = spark.read.schema(ORDER_SCHEMA).parquet(log_path)
-    merge_batch(None, log).write.mode("overwrite").parquet(table_path)
-    return spark.read.parquet(table_path)
+    return stored(merge_batch(None, log), "current_orders")

@@ -8,6 +8,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from marketlake.plans import stream_jobs
 from marketlake.streaming import events as ev
 from marketlake.streaming import orders as of
 
@@ -90,8 +91,28 @@ def test_order_merge_is_split_and_replay_invariant(spark, odd_dir, tmp_path):
     _land(halves[0], landing, "b2")
     _land(halves[0], landing, "b3")
     of.append_order_feed(spark, landing, str(tmp_path / "log"), str(tmp_path / "_log"))
-    got = of.merge_versions(spark, str(tmp_path / "log"), str(tmp_path / "orders"))
+    got = of.merge_versions(spark, str(tmp_path / "log"))
     assert _rows(got) == expected
     # Upserting batch by batch gives the same table.
     step = of.merge_batch(of.merge_batch(None, halves[0]), halves[1])
     assert _rows(of.merge_batch(step, halves[1])) == expected
+
+
+def test_jobs_read_only_new_files(spark, odd_dir, tmp_path):
+    landing = str(tmp_path / "landing")
+    jobs = {"app_events": (stream_jobs.session_stream, "received_at"), "food_orders": (stream_jobs.current_orders, "updated_at")}
+    tables = {name: spark.read.parquet(os.path.join(odd_dir, f"{name}.parquet")) for name in jobs}
+    for name, (job, arrival) in jobs.items():
+        _land(tables[name].filter(F.col(arrival) < dt.datetime(2025, 1, 1)), landing, name)
+        job(spark, landing)
+        # Had a run read the first file again, it would now miss its rows.
+        (tmp_path / "landing" / f"{name}.parquet").write_bytes(b"")
+        _land(tables[name].filter(F.col(arrival) >= dt.datetime(2025, 1, 1)), landing, f"{name}-2")
+    got = _rows(stream_jobs.session_stream(spark, landing))
+    assert got == _rows(ev.session_rows(tables["app_events"].filter("received_at IS NOT NULL")))
+    orders = tables["food_orders"].filter("updated_at IS NOT NULL")
+    assert _keys(stream_jobs.current_orders(spark, landing)) == _keys(of.merge_batch(None, orders))
+
+
+def _keys(orders):
+    return _rows(orders.select("order_id", "updated_at"))

@@ -1,22 +1,22 @@
 """Engagement analyses over reviews and notifications: sentiment labels, review terms,
 notification funnels and weekly frequency caps.
 
-The data set holds neither reviews nor notifications; these operators take them as
-arguments (reviews: review_id, order_id, user_id, rating, text, created_at;
-notifications: notification_id, user_id, channel, type, sent_at, opened_at,
-converted_at) and compose with the order and diner tables.
+Reviews have review_id, order_id, user_id, rating, text and created_at; notifications
+notification_id, user_id, channel, type, sent_at, opened_at and converted_at.
 """
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.calendar import month_start, week_start
 
 # Score adjustments: organic diners rate a little higher, severely late orders lower.
-ORGANIC_BONUS = 0.3
-SEVERE_LATE_PENALTY = 0.5
+ORGANIC_BONUS = Decimal("0.3")
+SEVERE_LATE_PENALTY = Decimal("0.5")
 SEVERE_LATE_MINS = 10
 # Words too common to say anything about a review.
 STOP_WORDS = ("the", "and", "was", "for", "but", "with", "this", "that", "very", "our", "had", "are", "were", "not",
@@ -28,17 +28,17 @@ def review_sentiment(reviews: DataFrame, orders: DataFrame, diners: DataFrame) -
 
     score = clamp(rating + 0.3 if the diner came organically - 0.5 if the order was
     severely late (over 10 minutes past the estimate), 1, 5), rounded half to even;
-    positive at 4 or more, negative at 2 or less, else neutral.
+    positive at 4 or more, negative at 2 or less, else neutral. Without a rating both are null.
     """
     late = orders.select("order_id", ((F.col("actual_delivery_mins") - F.col("estimated_delivery_mins"))
                                       > SEVERE_LATE_MINS).alias("_severe"))
     organic = diners.select("user_id", (F.col("acquisition_channel") == "organic").alias("_organic"))
     j = reviews.join(late, "order_id", "left").join(organic, "user_id", "left")
-    raw = (F.col("rating").cast("double")
-           + F.when(F.coalesce("_organic", F.lit(False)), ORGANIC_BONUS).otherwise(0.0)
-           - F.when(F.coalesce("_severe", F.lit(False)), SEVERE_LATE_PENALTY).otherwise(0.0))
-    score = F.bround(F.least(F.greatest(raw, F.lit(1.0)), F.lit(5.0)), 0).cast("int")
-    label = F.when(score >= 4, "positive").when(score <= 2, "negative").otherwise("neutral")
+    raw = (F.col("rating").cast("decimal(6,2)")
+           + F.when(F.coalesce("_organic", F.lit(False)), F.lit(ORGANIC_BONUS)).otherwise(F.lit(Decimal(0)))
+           - F.when(F.coalesce("_severe", F.lit(False)), F.lit(SEVERE_LATE_PENALTY)).otherwise(F.lit(Decimal(0))))
+    score = F.when(raw.isNotNull(), F.bround(F.least(F.greatest(raw, F.lit(Decimal(1))), F.lit(Decimal(5))), 0)).cast("int")
+    label = F.when(score >= 4, "positive").when(score <= 2, "negative").when(score == 3, "neutral")
     return j.select("review_id", "order_id", "user_id", "rating", score.alias("score"), label.alias("sentiment"),
                     *[c for c in ("text", "created_at") if c in reviews.columns])
 

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.calendar import month_start, ts, whole_days_between
-from marketlake.functions.draws import hash_draw
 from marketlake.functions.money import MONEY, cents, dec, zero_money
 from marketlake.session import stored
 from marketlake.operators.revenue import COMMISSION_RATE, DELIVERY_FEE_SHARE
@@ -24,6 +23,8 @@ from marketlake.operators.revenue import COMMISSION_RATE, DELIVERY_FEE_SHARE
 # with its square root.
 CHANNEL_LTV_MULTIPLIER = {"organic": 1.3, "google": 1.0, "meta": 0.75, "tiktok": 0.70, "referral": 1.1}
 UNKNOWN_CHANNEL = "unknown"
+# Channels whose signups come from campaigns.
+PAID_CHANNELS = ("google", "meta", "tiktok")
 
 
 def _platform_revenue() -> F.Column:
@@ -154,25 +155,24 @@ def activity_weights(diners: DataFrame, orders: DataFrame, as_of: str,
                     (F.col("raw_weight") / total).alias("weight")))
 
 
-def campaign_attribution(diners: DataFrame, campaigns: DataFrame, seed: int = 42,
-                         include_end_day: bool = False) -> DataFrame:
+def campaign_attribution(diners: DataFrame, campaigns: DataFrame, include_end_day: bool = False) -> DataFrame:
     """One row per diner with a known channel: the campaign of that channel running at
     signup, or null (organic and referral signups, or no campaign running).
 
-    ``campaigns`` (campaign_id, channel, start_date, end_date). A campaign covers
-    signups from the start of its first day to the start of its end day (the end
-    day's later signups fall outside unless ``include_end_day``). Among several, the
-    one with the lowest hash draw of (diner, campaign) wins, repeatably. The
-    campaign table is small and joins on channel plus the time range; Spark
-    broadcasts it when its measured size allows.
+    ``campaigns`` (campaign_id, channel, start_date, end_date). A campaign covers signups
+    from the start of its first day to the start of its end day (the end day's later signups
+    fall outside unless ``include_end_day``); of several, the one that started last wins, then
+    the one with the least id. The campaign table is small and joins on channel plus the time
+    range; Spark broadcasts it when its measured size allows.
+    Returns (user_id, channel, campaign_id, attributed_at), the last being the signup.
     """
-    end = F.to_timestamp_ntz(F.date_add("end_date", 1 if include_end_day else 0).cast("string"))
-    c = campaigns.select("campaign_id", F.col("channel").alias("_c_channel"),
-                         F.to_timestamp_ntz(F.col("start_date").cast("string")).alias("_c_start"), end.alias("_c_end"))
+    end = F.col("end_date").cast("timestamp_ntz")
+    if include_end_day:
+        end = end + F.expr("INTERVAL '0 23:59:59.999999' DAY TO SECOND")
+    c = campaigns.select("campaign_id", F.col("channel").alias("_channel"), F.col("start_date").cast("timestamp_ntz").alias("_from"), end.alias("_to"))
     d = diners.filter(F.col("acquisition_channel").isNotNull()).select(
-        "user_id", F.col("acquisition_channel").alias("channel"), F.col("created_at").alias("signup_at"))
-    cond = ((d.channel == c._c_channel) & (c._c_start <= d.signup_at) & (d.signup_at < c._c_end))
-    j = d.join(c, cond, "left").withColumn(
-        "_u", hash_draw(F.concat_ws("|", F.col("user_id").cast("string"), F.col("campaign_id").cast("string")), seed))
-    return (j.groupBy("user_id", "channel", "signup_at")
-            .agg(F.min_by("campaign_id", F.struct("_u", "campaign_id")).alias("campaign_id")))
+        "user_id", F.col("acquisition_channel").alias("channel"), F.col("created_at").alias("attributed_at"))
+    running = (d.channel == c._channel) & (c._from <= d.attributed_at) & (d.attributed_at <= c._to)
+    return (d.join(c, running, "left").groupBy("user_id", "channel", "attributed_at")
+            .agg(F.max_by("campaign_id", F.struct("_from", -F.col("campaign_id"))).alias("campaign_id"))
+            .select("user_id", "channel", "campaign_id", "attributed_at"))

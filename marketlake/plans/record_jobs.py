@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.operators import engagement, finance, fleet
+from marketlake.operators import business, engagement, finance, fleet, marketing
 from marketlake.plans.common import orders_now, table
 from marketlake.plans.finance_jobs import AS_OF
 
@@ -58,3 +58,49 @@ def weather_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     weather = _kind(spark, data_dir, "zone_log", "weather").select(
         F.col("log_id").alias("reading_id"), "zone_id", F.col("started_at").alias("hour"), "condition", "temperature")
     return fleet.weather_impact(orders_now(spark, data_dir), weather)
+
+
+def _deals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _kind(spark, data_dir, "company_records", "deal").select(
+        F.col("record_id").alias("deal_id"), "account_id", F.col("category").alias("stage"), F.col("amount").alias("value"),
+        F.col("contract_start").alias("closed_at"), "term_days", "auto_renew")
+
+
+def deal_stage_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deals and value at or beyond each sales stage, and the value still open at each."""
+    stages = ("lead", "qualified", "proposal", "negotiation", "closed_won")
+    return business.pipeline_funnel(_deals(spark, data_dir), stages, lost="closed_lost")
+
+
+def contracts_from_deals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The contracts of won deals, with their terms, monthly value and one renewal, as of the report day."""
+    return business.contracts_from_deals(_deals(spark, data_dir), AS_OF, won="closed_won")
+
+
+def renewal_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running and ended contracts by how soon they end, as of the report day."""
+    return business.renewal_risk(contracts_from_deals(spark, data_dir), AS_OF)
+
+
+def _scored_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    reviews = _kind(spark, data_dir, "customer_contacts", "review").select(
+        F.col("contact_id").alias("review_id"), "order_id", "user_id", F.col("score").alias("rating"), "text", "created_at")
+    return engagement.review_sentiment(reviews, orders_now(spark, data_dir), table(spark, data_dir, "diners"))
+
+
+def review_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every review's rating, adjusted for channel and lateness, and its sentiment."""
+    return _scored_reviews(spark, data_dir).select("review_id", F.col("score").alias("rating"), "sentiment")
+
+
+def review_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most frequent words of reviews by month and sentiment."""
+    return engagement.review_terms(_scored_reviews(spark, data_dir).filter("sentiment IS NOT NULL"))
+
+
+def campaign_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The campaign that brought each diner of a paid channel; a campaign's terms are those of its first report."""
+    campaigns = (table(spark, data_dir, "ad_reports").groupBy("campaign_id")
+                 .agg(F.min_by(F.struct("channel", "start_date", "end_date"), "report_id").alias("c")).select("campaign_id", "c.*"))
+    paid = table(spark, data_dir, "diners").filter(F.col("acquisition_channel").isin(*marketing.PAID_CHANNELS))
+    return marketing.campaign_attribution(paid, campaigns)

@@ -11,7 +11,7 @@ import duckdb
 
 TABLE_NAMES = ["zones", "subscription_plans", "promo_codes", "diners", "restaurants", "menu_products",
                "food_orders", "order_lines", "app_events", "user_subscriptions", "catering_orders", "feed_docs",
-               "company_records", "customer_contacts", "zone_log"]
+               "company_records", "customer_contacts", "zone_log", "ad_reports"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

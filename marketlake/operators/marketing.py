@@ -60,7 +60,7 @@ def acquisition_funnel(diners: DataFrame, orders: DataFrame, ad_spend: DataFrame
         ads = ad_spend.groupBy("channel", month_start(F.col("month")).alias("month")).agg(
             F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks"),
             F.sum("installs").alias("installs"))
-        f = f.join(ads, ["channel", "month"], "left")
+        f = f.join(ads, ["channel", "month"], "full").fillna(0, ["signups", "ordered", "first_orders", "repeat_orders"])
     else:
         f = f.select("*", *[F.lit(None).cast("long").alias(c) for c in ("impressions", "clicks", "installs")])
 

@@ -11,14 +11,18 @@ from marketlake.plans.finance_jobs import built_orders
 AS_OF = "2025-12-31 00:00:00"
 
 
+def _ads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return table(spark, data_dir, "ad_reports").withColumnRenamed("date", "month")
+
+
 def acquisition_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Signups, ordering, first and repeat orders per channel and signup month."""
-    return marketing.acquisition_funnel(table(spark, data_dir, "diners"), orders_now(spark, data_dir))
+    """Impressions, clicks, installs, signups, first and repeat orders per channel and month."""
+    return marketing.acquisition_funnel(table(spark, data_dir, "diners"), orders_now(spark, data_dir), _ads(spark, data_dir))
 
 
 def cac_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New diners and lifetime platform revenue per diner, by acquisition channel."""
-    return marketing.cac_by_channel(table(spark, data_dir, "diners"), orders_now(spark, data_dir))
+    """New diners, ad spend per new diner and lifetime platform revenue over that cost, by acquisition channel."""
+    return marketing.cac_by_channel(table(spark, data_dir, "diners"), orders_now(spark, data_dir), _ads(spark, data_dir))
 
 
 def campaign_roi(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,14 @@ WITH cur AS (
          count(*) AS signups, count(*) FILTER (WHERE s.n > 0) AS ordered, count(*) FILTER (WHERE s.c > 0) AS first_orders,
          count(*) FILTER (WHERE s.c > 1) AS repeat_orders
   FROM diners LEFT JOIN s USING (user_id) GROUP BY 1, 2
+), a AS (
+  SELECT channel, date_trunc('month', date)::DATE AS month, sum(impressions)::BIGINT AS impressions, sum(clicks)::BIGINT AS clicks,
+         sum(installs)::BIGINT AS installs
+  FROM ad_reports GROUP BY 1, 2
 )
-SELECT channel, month, NULL::BIGINT AS impressions, NULL::BIGINT AS clicks, NULL::BIGINT AS installs, signups, ordered,
-       first_orders, repeat_orders, NULL::DOUBLE AS click_rate, NULL::DOUBLE AS install_rate, NULL::DOUBLE AS signup_rate,
-       first_orders::DOUBLE / signups AS first_order_rate,
-       CASE WHEN first_orders = 0 THEN NULL ELSE repeat_orders::DOUBLE / first_orders END AS repeat_rate
-FROM f
+SELECT channel, month, impressions, clicks, installs, coalesce(signups, 0) AS signups, coalesce(ordered, 0) AS ordered,
+       coalesce(first_orders, 0) AS first_orders, coalesce(repeat_orders, 0) AS repeat_orders,
+       clicks::DOUBLE / nullif(impressions, 0) AS click_rate, installs::DOUBLE / nullif(clicks, 0) AS install_rate,
+       coalesce(signups, 0)::DOUBLE / nullif(installs, 0) AS signup_rate, first_orders::DOUBLE / nullif(signups, 0) AS first_order_rate,
+       repeat_orders::DOUBLE / nullif(first_orders, 0) AS repeat_rate
+FROM f FULL JOIN a USING (channel, month)

@@ -26,7 +26,7 @@ from marketlake.session import stored
 NEIGHBOURS = 24
 ROUNDS = 3
 SEARCH_LIST = 320
-SEARCH_ROUNDS = 6
+SEARCH_ROUNDS = 8
 _PLANES, _ORDERS, _BLOCK = 24, 8, 1024
 
 

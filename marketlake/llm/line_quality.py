@@ -6,22 +6,23 @@ counted by distinct document; lines above the limit are taken out, and a documen
 with too little text is rejected, as is one that fails the rules on its own text.
 
 A document that has copies must not be rejected for them: copies are for the
-deduplication that follows. So a line counts once per *fingerprint* of its documents
-(the least hash of their five-word shingles, which near copies share), and it is
-furniture only if most of its documents are different ones.
+deduplication that follows. So a line is furniture if it is in more documents than the
+limit *of which no two are copies*: no two share 80% of all their five-word shingles, the
+line's own included.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from marketlake.llm.ids import sent_if_few
 from marketlake.llm.words import IS_SPACE, lists, mix, sequence_hash, shingles, texts_of
 from marketlake.session import stored
 
@@ -32,6 +33,8 @@ MAX_REPEATED_PERCENT = 20
 MAX_DOCUMENTS = 20
 # A document is depleted if its other lines have fewer words than MIN_WORDS, or less than this share.
 MIN_LEFT_PERCENT = 20
+# Documents that share so much of their shingles are copies.
+COPY_PERCENT = 80
 
 FEATURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -40,18 +43,19 @@ _SYMBOL[list(b"#*$%&|<>")] = True
 
 
 def features(docs: DataFrame) -> DataFrame:
-    """Counts on each text, and its lines as hashes: doc_id, host, content, FEATURES, fingerprint, lines.
+    """Counts on each text, and its lines as hashes: doc_id, host, content, version, FEATURES, lines.
 
-    ``content`` identifies rows that are equal in id, source and text. ``lines`` holds
+    ``content`` identifies rows that are equal in id, source and text, ``version`` equal texts. ``lines`` holds
     each different line with a word once, with its words over all its occurrences.
     """
-    rows = docs.select("doc_id", F.col("source").alias("host"), F.xxhash64("doc_id", "source", "text").alias("content"), "text")
-    return rows.mapInArrow(_features, f"doc_id long, host string, content long, {', '.join(f'{c} long' for c in FEATURES)}, "
-                                      "fingerprint long, lines array<long>, line_words array<long>")
+    rows = docs.select("doc_id", F.col("source").alias("host"), F.xxhash64("doc_id", "source", "text").alias("content"),
+                       F.xxhash64("text").alias("version"), "text")
+    return rows.mapInArrow(_features, f"doc_id long, host string, content long, version long, {', '.join(f'{c} long' for c in FEATURES)}, "
+                                      "lines array<long>, line_words array<long>")
 
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["doc_id", "host", "content", *FEATURES, "fingerprint", "lines", "line_words"]
+    names = ["doc_id", "host", "content", "version", *FEATURES, "lines", "line_words"]
     for batch in batches:
         for t in texts_of(batch.column("text")):
             rows = batch.slice(t.lo, t.hi - t.lo)
@@ -62,9 +66,8 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             repeated = _repeated_words(t.word_hashes(fold=False), t.first, text_of_word)
             lines, words, line_offsets, dup_lines = _lines(t, folded)
             yield pa.RecordBatch.from_arrays([
-                *(rows.column(c) for c in ("doc_id", "host", "content")),
+                *(rows.column(c) for c in ("doc_id", "host", "content", "version")),
                 *(pa.array(np.asarray(x, dtype=np.int64)) for x in (n_words, chars, _sums(_SYMBOL[t.data], t.offsets), dup_lines, repeated)),
-                pa.array(_least(*shingles(folded, t.first, WINDOW_WORDS)).view(np.int64)),
                 lists(lines, line_offsets), lists(words, line_offsets)], names)
 
 
@@ -74,14 +77,6 @@ def _sums(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.diff(total[offsets])
 
 
-def _least(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    out = np.zeros(len(offsets) - 1, dtype=np.uint64)
-    full = np.diff(offsets) > 0
-    if full.any():
-        out[full] = np.minimum.reduceat(hashes, offsets[:-1][full])
-    return out
-
-
 def _repeated_words(words: np.ndarray, first: np.ndarray, text_of_word: np.ndarray) -> np.ndarray:
     """Per text, the words that lie in a window of WINDOW_WORDS found twice or more in it."""
     counts = np.diff(first)
@@ -123,16 +118,14 @@ def judge(docs: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
 
     Takes doc_id, source (the host) and text; other columns are ignored. A null source is a
     host of its own. A null or empty text has no words and fails. Repeated rows are judged
-    alike. Lines are grouped by host, line and fingerprint and then by host and line, both
+    alike. Lines are grouped by host, line and text and then by host and line, both
     with partial sums before the shuffle, so that a line in a third of all documents is
     no load on any one task.
     """
     held = stored(features(docs).withColumn("row", F.monotonically_increasing_id()), "line_quality")
-    lines = (held.select("row", "host", "fingerprint", F.explode(F.arrays_zip("lines", "line_words")).alias("l"))
-             .select("row", "fingerprint", F.xxhash64("host", "l.lines").alias("key"), F.col("l.lines").alias("line"), F.col("l.line_words").alias("words")))
-    frequent = (lines.groupBy("key", "fingerprint").agg(F.count(F.lit(1)).alias("copies"))
-                .groupBy("key").agg(F.count(F.lit(1)).alias("different"), F.sum("copies").alias("documents"))
-                .filter((F.col("different") > max_documents) & (2 * F.col("different") > F.col("documents"))).select("key"))
+    lines = (held.select("row", "host", "version", F.explode(F.arrays_zip("lines", "line_words")).alias("l"))
+             .select("row", "version", F.xxhash64("host", "l.lines").alias("key"), F.col("l.lines").alias("line"), F.col("l.line_words").alias("words")))
+    frequent = _frequent(docs, lines.select("key", "version").distinct(), max_documents)
     removed = lines.join(frequent, "key").groupBy("row").agg(F.sum("words").alias("removed_words"), F.collect_list("line").alias("furniture"))
     left = F.col("n_words") - F.coalesce("removed_words", F.lit(0))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
@@ -142,6 +135,75 @@ def judge(docs: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
                     F.coalesce("furniture", F.array().cast("array<long>")).alias("furniture"), "content"))
 
 
+def _frequent(docs: DataFrame, places: DataFrame, max_documents: int) -> DataFrame:
+    """The keys in ``places`` (key, version) with more than ``max_documents`` texts of which no two are copies.
+
+    Takes each key's texts in the order of their hashes and chooses those that are no copy of
+    one chosen before, some texts at a time: the first few are compared with each other, and
+    all others with those chosen. Most keys are settled by their first few. Lines
+    that are in the same texts, as those of a menu, are settled together.
+    """
+    often = stored(places.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.bit_xor("version").alias("a"), F.bit_xor(F.xxhash64("version")).alias("b"))
+                   .filter(F.col("n") > max_documents).select("key", F.xxhash64("n", "a", "b").alias("texts")), "frequent_lines")
+    left = stored(places.join(often.groupBy("texts").agg(F.min("key").alias("key")), "key").select("texts", "version"), "frequent_line_texts")
+    counts = left.select("texts", F.lit(0).cast("long").alias("n")).limit(0)
+    while not left.isEmpty():
+        place = F.row_number().over(Window.partitionBy("texts").orderBy("version"))
+        few = stored(left.withColumn("place", place).filter(F.col("place") <= 2 * max_documents).drop("place"), "frequent_line_few")
+        chosen = stored(few.join(_shingle_sets(docs, few), "version").groupBy("texts")
+                        .applyInArrow(_different(max_documents + 1), "texts long, version long"), "frequent_line_chosen")
+        new = chosen.groupBy("texts").agg(F.count(F.lit(1)).alias("n"))
+        counts = stored(counts.union(new).groupBy("texts").agg(F.sum("n").alias("n")), "frequent_line_counts")
+        settled = counts.filter(F.col("n") > max_documents).select("texts")
+        rest = stored(left.join(few, ["texts", "version"], "left_anti").join(settled, "texts", "left_anti"), "frequent_line_rest")
+        pairs = rest.join(chosen.withColumnRenamed("version", "other"), "texts")
+        sets = _shingle_sets(docs, pairs.select("version").union(pairs.select("other")))
+        copies = (pairs.select("version", "other").distinct().join(sets, "version")
+                  .join(sets.toDF("other", "other_shingles"), "other").mapInArrow(_copies, "version long, other long"))
+        left = stored(rest.join(pairs.join(copies, ["version", "other"]).select("texts", "version").distinct(), ["texts", "version"], "left_anti"), "frequent_line_texts")
+    return often.join(counts.filter(F.col("n") > max_documents), "texts").select("key")
+
+
+def _shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The shingles of the wanted texts: version, shingles."""
+    texts = docs.select(F.xxhash64("text").alias("version"), "text").join(sent_if_few(stored(wanted.select("version").distinct(), "copy_texts")), "version", "left_semi")
+    return stored(texts.mapInArrow(_sets, "version long, shingles array<long>").dropDuplicates(["version"]), "copy_shingles")
+
+
+def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for t in texts_of(batch.column("text")):
+            hashes, offsets = shingles(t.word_hashes(fold=True), t.first, WINDOW_WORDS)
+            sets = [np.unique(hashes[lo:hi]) for lo, hi in zip(offsets, offsets[1:])]
+            yield pa.RecordBatch.from_arrays([batch.column("version").slice(t.lo, t.hi - t.lo), lists(np.concatenate(sets), np.cumsum([0, *map(len, sets)]))],
+                                             ["version", "shingles"])
+
+
+def _copy(a: np.ndarray, b: np.ndarray) -> bool:
+    if 100 * min(len(a), len(b)) < COPY_PERCENT * max(len(a), len(b)):
+        return False
+    both = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * both >= COPY_PERCENT * (len(a) + len(b) - both)
+
+
+def _different(enough: int) -> Callable:
+    """Of one key's texts, in the order of their hashes, those that are no copy of one before, until there are enough."""
+    def different(table: pa.Table) -> pa.Table:
+        table, chosen = table.sort_by("version").combine_chunks(), []
+        sets = [s.values.to_numpy() for s in table.column("shingles")]
+        for i, own in enumerate(sets):
+            if len(chosen) < enough and not any(_copy(own, sets[j]) for j in chosen):
+                chosen.append(i)
+        return table.select(["texts", "version"]).take(pa.array(chosen))
+    return different
+
+
+def _copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        same = [_copy(a.values.to_numpy(), b.values.to_numpy()) for a, b in zip(batch.column("shingles"), batch.column("other_shingles"))]
+        yield batch.select(["version", "other"]).filter(pa.array(same, pa.bool_()))
+
+
 def clean(docs: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
     """The documents that pass, without the furniture lines of their hosts; the columns stay as they are.
 

@@ -49,6 +49,19 @@ def test_furniture_goes_and_depleted_documents_are_rejected(spark):
     assert cleaned[200].text == menu
 
 
+def test_menus_that_are_most_of_each_page_are_furniture(spark):
+    menu = f"{words(900_000, 60)}\n{words(910_000, 40)}"
+    pages = [(i, f"{menu}\n{words(i * 100, 15)}", "a", i) for i in range(60)]
+    pages += [(100 + i, f"{menu}\n{words(i * 100 + 10_000, 40)}", "b", i) for i in range(30)] * 2                # each page stored twice
+    pages += [(200 + i, f"{words(500_000, 150)} w{i}\n{words(600_000, 50)}", "c", i) for i in range(60)]         # near copies
+    pages += [(300 + i, f"{words(500_000, 150)} w{i}\n{words(600_000, 50)}", "d", i) for i in range(60)]
+    pages += [(400 + i, f"{words(600_000, 50)}\n{words(i * 100 + 20_000, 60)}", "d", i) for i in range(21)]      # and enough others
+    cleaned = {r.doc_id: r.text for r in line_quality.clean(documents(spark, pages)).collect()}
+    assert set(cleaned) == {*range(100, 130), *range(200, 260), *range(300, 360), *range(400, 421)}
+    assert cleaned[103] == words(10_300, 40) and cleaned[203] == pages[123][1]
+    assert cleaned[303] == f"{words(500_000, 150)} w3" and cleaned[403] == words(20_300, 60)
+
+
 def test_odd_rows(spark):
     rows = [(1, None, None, 0), (2, "", "a", 0), (3, " \n\t ", None, 0), (None, words(0, 20), None, None),
             (4, words(0, 300_000), "a", 5), (4, words(0, 300_000), "a", 5)]

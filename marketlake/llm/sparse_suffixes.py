@@ -3,10 +3,14 @@
 Suffixes begin at chosen words only: in each window of WINDOW_WORDS places the one whose
 next few words have the least hash. The choice depends on content alone, so two copies of
 a passage of ``min_words`` words have a chosen place in common, with at least
-min_words - WINDOW_WORDS + 1 words of the passage after it. The suffixes are sorted by their next
-min_words words over the whole corpus; each is compared with its neighbours, and a match is
-extended left and right. Sorting by range splits even a passage that very many
-documents share over tasks, and each suffix is compared with two others only.
+min_words - WINDOW_WORDS + 1 words of the passage after it. The suffixes are sorted over the whole
+corpus by these words and then by the words on both sides of them; neighbours that are
+equal in all of these share the whole stretch. Sorting by range splits even a passage that very many
+documents share over tasks.
+
+Where suffixes begin alike but differ in the words around, as those in a notice shorter than
+min_words do, places that share more than the notice need not be neighbours. One place of each such
+context is therefore looked up by the hashes of all runs of min_words words around it.
 
 Texts with exact copies enter once; their copies are wholly repeated.
 """
@@ -18,6 +22,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -31,7 +36,7 @@ WINDOW_WORDS = 20
 _CHOICE_WORDS = 4
 # Words beside the common part are compared by 16-bit codes; 0 stands for no word.
 _SIDE = WINDOW_WORDS - 1
-_SORTED = ["key", "right", "doc_id", "at"]
+_SORTED = ["key", "right", "left", "doc_id", "at"]
 _SUFFIX = "key long, right binary, doc_id long, at int, version long, left binary"
 _MATCH = "doc_id long, version long, begin int, end int, other_id long, repeated boolean"
 
@@ -65,7 +70,47 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
                    .mapInArrow(_neighbours(min_words, True), f"{_MATCH}, edge struct<{_SUFFIX.replace(' ', ':').replace(',:', ',')}>"), "suffix_matches")
     # The first and last suffix of each range have a neighbour in another one.
     edges = found.filter("edge IS NOT NULL").select("edge.*").coalesce(1).sortWithinPartitions(*_SORTED).mapInArrow(_neighbours(min_words, False), _MATCH)
-    return _joined(found.filter("edge IS NULL").drop("edge").union(edges).union(copies))
+    matches = found.filter("edge IS NULL").drop("edge").union(stored(edges, "suffix_edge_matches"))
+    mixed = stored(matches.filter("end IS NULL").groupBy("doc_id", "version").agg(F.sort_array(F.collect_set("begin")).alias("places")), "suffix_contexts")
+    return _joined(matches.filter("end IS NOT NULL").union(_shared_runs(docs, mixed, min_words)).union(copies))
+
+
+def _shared_runs(docs: DataFrame, mixed: DataFrame, min_words: int) -> DataFrame:
+    """Matches of the runs of ``min_words`` words around the given places (doc_id, version, places) that begin in two places or more."""
+    texts = (docs.select("doc_id", F.xxhash64("text").alias("version"), "text")
+             .join(sent_if_few(stored(mixed.select("doc_id", "version"), "suffix_context_ids")), ["doc_id", "version"], "left_semi"))
+    runs = stored(texts.join(mixed, ["doc_id", "version"]).mapInArrow(_runs(min_words), "run long, doc_id long, version long, at int, begin int"), "suffix_runs")
+    place = F.struct("doc_id", "begin", "version")
+    shared = runs.groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last")).filter("first != last")
+    both = (runs.join(shared, "run").withColumn("repeated", place != F.col("first"))
+            .withColumn("other", F.when(F.col("repeated"), F.col("first")).otherwise(F.col("last"))))
+    spans = (both.groupBy("doc_id", "version", "at", "repeated", F.col("other.doc_id").alias("other_id"), F.col("other.version").alias("other_version"),
+                          (F.col("begin") - F.col("other.begin")).alias("shift"))
+             .agg(F.min("begin").alias("begin"), (F.max("begin") + min_words).alias("end")))
+    within = F.col("repeated") & (F.col("doc_id") == F.col("other_id")) & (F.col("version") == F.col("other_version"))
+    # A passage that overlaps its own copy stays whole once.
+    begin = F.when(within, F.greatest("begin", F.col("end") - F.col("shift"))).otherwise(F.col("begin"))
+    return spans.select("doc_id", "version", begin.alias("begin"), "end", "other_id", "repeated").filter("begin < end")
+
+
+def _runs(min_words: int) -> Callable:
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for t in texts_of(batch.column("text")):
+                rows = batch.slice(t.lo, t.hi - t.lo)
+                places = rows.column("places")
+                text = np.repeat(np.arange(len(places)), np.diff(places.offsets.to_numpy()))
+                at = places.flatten().to_numpy() + t.first[text]
+                begins, which = np.unique(at[:, None] - np.arange(WINDOW_WORDS), return_index=True)
+                which //= WINDOW_WORDS
+                text, at = text[which], at[which]
+                inside = (begins >= t.first[text]) & (begins + min_words <= t.first[text + 1])
+                begins, text, at = begins[inside], text[inside], at[inside]
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(sequence_hash(t.word_hashes(fold=False), begins, begins + min_words).view(np.int64)),
+                    *(rows.column(c).take(pa.array(text)) for c in ("doc_id", "version")),
+                    *(pa.array((x - t.first[text]).astype(np.int32)) for x in (at, begins))], ["run", "doc_id", "version", "at", "begin"])
+    return runs
 
 
 def without_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -158,39 +203,46 @@ def _codes(codes: np.ndarray, at: np.ndarray, lo: np.ndarray, hi: np.ndarray) ->
 
 
 def _neighbours(min_words: int, edges: bool) -> Callable:
-    """Compare each suffix of a sorted stream with its neighbours.
+    """Compare each suffix of a sorted stream with the next one.
 
-    Neighbours in the sorted order have the longest passages in common. Among suffixes with
-    one key each is also compared with the next earlier place, so that one place keeps the
-    passage and not each that happens to lie before both its neighbours. From batch to
-    batch the last suffix and the earliest place of its key are carried on.
+    Neighbours equal in key and context match. Where only the key is equal, the first place of
+    either context is returned, with no ``end``. From batch to batch the last suffix and the
+    first of its context are carried on.
     """
     common = min_words - _SIDE
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, first_key = None, None
+        held = None
         for batch in batches:
             if not batch.num_rows:
                 continue
-            if first_key is None:
-                first_key = batch.column("key")[0]
-                if edges:
-                    yield _edge(batch.slice(0, 1))
-            if edges and batch.column("key")[0] == first_key:
-                yield _edge(_earliest(batch, first_key))
+            if edges and held is None:
+                yield _edge(batch.slice(0, 1))
             rows = batch if held is None else pa.concat_batches([*held, batch])
-            yield _matches(rows, common, edges)
-            held = [_earliest(rows, batch.column("key")[-1]), batch.slice(batch.num_rows - 1)]
+            same_key, same = _alike(rows)
+            first = np.maximum.accumulate(np.where(np.concatenate([[False], same]), 0, np.arange(rows.num_rows)))
+            yield _matches(rows, np.flatnonzero(same), common, edges)
+            # Suffixes at the edges of ranges may belong to a context that began, or is followed by another, elsewhere.
+            mixed = np.flatnonzero(same_key & ~same if edges else same_key)
+            yield _places(rows, np.unique(np.concatenate([first[mixed], mixed + 1])), edges)
+            held = [rows.slice(first[-1], 1), rows.slice(rows.num_rows - 1)]
         if edges and held is not None:
             yield from map(_edge, held)
     return neighbours
 
 
-def _earliest(rows: pa.RecordBatch, key: pa.Scalar) -> pa.RecordBatch:
-    """The row of the key with the least document and place."""
-    at = np.flatnonzero(rows.column("key").to_numpy() == key.as_py())
-    doc, word = rows.column("doc_id").to_numpy()[at], rows.column("at").to_numpy()[at]
-    return rows.slice(at[np.lexsort((word, doc))[0]], 1)
+def _alike(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each row and the next are equal in key, and whether in key and context."""
+    a, b = rows.slice(0, rows.num_rows - 1), rows.slice(1)
+    key, right, left = (pc.equal(a.column(c), b.column(c)).to_numpy(zero_copy_only=False).astype(bool) for c in ("key", "right", "left"))
+    return key, key & right & left
+
+
+def _places(rows: pa.RecordBatch, at: np.ndarray, edges: bool) -> pa.RecordBatch:
+    rows = rows.take(pa.array(at))
+    arrays = [rows.column("doc_id"), rows.column("version"), rows.column("at"), *(pa.nulls(len(at), kind) for kind in (pa.int32(), pa.int64(), pa.bool_()))]
+    names = ["doc_id", "version", "begin", "end", "other_id", "repeated"]
+    return pa.RecordBatch.from_arrays([*arrays, pa.nulls(len(at), rows.to_struct_array().type)] if edges else arrays, [*names, "edge"] if edges else names)
 
 
 def _edge(row: pa.RecordBatch) -> pa.RecordBatch:
@@ -198,18 +250,16 @@ def _edge(row: pa.RecordBatch) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([*nothing, row.to_struct_array()], ["doc_id", "version", "begin", "end", "other_id", "repeated", "edge"])
 
 
-def _same(values: pa.Array, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """How many leading codes rows a and b have in common."""
-    codes = np.frombuffer(b"".join(values.to_pylist()), np.uint16).reshape(-1, _SIDE)
-    return np.logical_and.accumulate((codes[a] == codes[b]) & (codes[a] != 0), axis=1).sum(axis=1)
+def _inside(values: pa.Array, at: np.ndarray) -> np.ndarray:
+    """How many words of their text the rows have on this side."""
+    return (np.frombuffer(b"".join(values.take(pa.array(at)).to_pylist()), np.uint16).reshape(-1, _SIDE) != 0).sum(axis=1)
 
 
-def _matches(rows: pa.RecordBatch, common: int, edges: bool) -> pa.RecordBatch:
-    key, doc, at, version = (rows.column(c).to_numpy() for c in ("key", "doc_id", "at", "version"))
-    by_place = np.lexsort((at, doc, key))
-    a, b = np.concatenate([np.arange(len(key) - 1), by_place[:-1]]), np.concatenate([np.arange(1, len(key)), by_place[1:]])
-    a, b = a[key[a] == key[b]], b[key[a] == key[b]]
-    left, right = _same(rows.column("left"), a, b), _same(rows.column("right"), a, b)
+def _matches(rows: pa.RecordBatch, a: np.ndarray, common: int, edges: bool) -> pa.RecordBatch:
+    """What rows a, equal in context to the row after them, have in common with it."""
+    doc, at, version = (rows.column(c).to_numpy() for c in ("doc_id", "at", "version"))
+    b = a + 1
+    left, right = _inside(rows.column("left"), a), _inside(rows.column("right"), a)
     one_place = (doc[a] == doc[b]) & (at[a] == at[b]) & (version[a] == version[b])
     some = (left + right >= _SIDE) & ~one_place
     a, b, left, right = a[some], b[some], left[some], right[some]

@@ -27,15 +27,25 @@ def found_words(found):
 def test_matches_plain_search_on_the_sample(spark, sf_dir):
     rows = [(r.doc_id, r.text) for r in spark.read.parquet(f"{sf_dir}/documents.parquet").collect()]
     got, want = found_words(jobs.repeated_passages(spark, sf_dir).collect()), plain_words(rows)
-    assert {i for i, _ in got} == {i for i, _ in want}
-    assert not got - want
-    assert len(want - got) <= 0.001 * len(want)
+    assert got == want
 
 
 def words(start, n):
     return " ".join(f"w{i}" for i in range(start, start + n))
 
 
+def test_passages_that_hold_most_of_a_common_notice(spark):
+    notice = words(10_000, 45)
+    rows = [(i, f"{words(i * 1000 + 10 ** 6, 40)} {notice} {words(i * 1000 + 10 ** 6 + 500, 40)}", "s", 1) for i in range(2000)]
+    for i in range(60):  # pairs that share 10 words before the notice, or 5 on either side, too
+        before, after = (words(20_000 + i * 100, 10), "") if i % 2 else (words(20_000 + i * 100, 5), words(20_050 + i * 100, 5))
+        rows += [(5000 + 2 * i + j, f"{words(i * 1000 + j * 500 + 10 ** 7, 40)} {before} {notice} {after} {words(i * 1000 + j * 500 + 10 ** 7 + 100, 40)}", "s", 1)
+                 for j in range(2)]
+    found = sparse_suffixes.repeated_passages(documents(spark, rows)).collect()
+    assert found_words(found) == plain_words((i, text) for i, text, *_ in rows)
+    assert {(r.doc_id, r.first_word, r.end_word) for r in found if r.repeated} == {(5001 + 2 * i, 40, 95) for i in range(60)}
+
+
 def test_each_passage_stays_once(spark):
     shared, short = words(10_000, 60), words(20_000, 49)
     rows = [(i, f"{words(i * 1000 + 10 ** 6, 80)}\n{shared}\n{words(i * 1000 + 10 ** 6 + 500, 30)} {short}", "s", 1) for i in range(40)]

@@ -1,6 +1,8 @@
 """Finding licence notices in texts.
 
-Each text is covered with overlapping windows. A notice of up to n word pairs lies wholly in
+Punctuation at the edges of words does not count. A short notice is found as it stands, word
+by word: one other word in it can name another licence. For the longer ones
+each text is covered with overlapping windows. A notice of up to n word pairs lies wholly in
 some window of 2n, of which it is at least a quarter; each of BANDS minimum hashes then
 agrees with the notice's with that chance or more, so that a notice is missed with a chance of
 at most 0.75 ** 48, one in a million. Windows that agree in one hash are compared with the
@@ -15,25 +17,92 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from marketlake.llm.words import mix, shingles, texts_of
+from marketlake.llm.words import Texts, mix, sequence_hash, shingles, texts_of
 
 BANDS = 48
 MIN_CONTAINED = 0.8
+# Notices of up to so many words are short.
+SHORT_WORDS = 8
 
 # Notices that name a licence, by its identifier; several notices of one licence are separate lines.
 NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "MIT": """Released under the MIT License.
+    "Apache-2.0": """Apache License, Version 2.0
+Apache License 2.0
+Apache License v2.0
+Apache License v2
+Apache License (Version 2.0)
+Apache 2.0 License
+Apache-2.0 License
+Apache Software License 2.0
+Apache Software License, Version 2.0
+under Apache 2.0
+under Apache-2.0
+SPDX-License-Identifier: Apache-2.0""",
+    "MIT": """MIT License
+MIT Licence
+is MIT licensed
+MIT-licensed software
+MIT/X11 License
+licensed under MIT
+released under MIT
+distributed under MIT
+License: MIT
+SPDX-License-Identifier: MIT
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files""",
-    "GPL-3.0": """This work is licensed under the GNU General Public License, version 3.
+    "GPL-3.0": """GNU General Public License, version 3
+GNU General Public License, version 3.0
+GNU General Public License v3
+GNU General Public License v3.0
+GNU General Public License 3.0
+version 3 of the GNU General Public License
+GNU GPL version 3
+GNU GPL v3
+GNU GPL 3.0
+GNU GPLv3
+GPLv3 License
+GPL-3.0 License
+under GPLv3
+under the GPLv3
+under GPL-3.0
+SPDX-License-Identifier: GPL-3.0
+SPDX-License-Identifier: GPL-3.0-only
+SPDX-License-Identifier: GPL-3.0-or-later
 This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License""",
-    "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
-    "all-rights-reserved": "All rights reserved.",
+    "BSD-3-Clause": """BSD 3-Clause
+3-Clause BSD
+BSD-3-Clause License
+New BSD License
+Modified BSD License
+under BSD-3-Clause
+SPDX-License-Identifier: BSD-3-Clause
+Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met""",
+    "MPL-2.0": """Mozilla Public License, v. 2.0
+Mozilla Public License, version 2.0
+Mozilla Public License v2.0
+Mozilla Public License 2.0
+MPL 2.0
+MPL-2.0 License
+under MPL-2.0
+SPDX-License-Identifier: MPL-2.0""",
+    "CC-BY-NC-4.0": """CC BY-NC 4.0
+CC-BY-NC 4.0
+under CC-BY-NC-4.0
+Creative Commons Attribution-NonCommercial 4.0
+Creative Commons Attribution Non-Commercial 4.0
+Creative Commons Attribution NonCommercial 4.0
+SPDX-License-Identifier: CC-BY-NC-4.0""",
+    "CC-BY-SA-4.0": """CC BY-SA 4.0
+CC-BY-SA 4.0
+under CC-BY-SA-4.0
+Creative Commons Attribution-ShareAlike 4.0
+Creative Commons Attribution Share-Alike 4.0
+Creative Commons Attribution ShareAlike 4.0
+SPDX-License-Identifier: CC-BY-SA-4.0""",
+    "all-rights-reserved": """All rights reserved
+All rights are reserved""",
 }
 
+_IN_WORDS = np.array([i >= 128 or chr(i).isalnum() for i in range(256)])
 _SEEDS = mix(np.arange(1, BANDS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -41,8 +110,9 @@ def licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES, min_containe
     """One row per document and licence found in it: doc_id, license, contained and first_word.
 
     Takes doc_id and text; other columns are ignored. ``contained`` is the greatest share of
-    a notice's word pairs found within one window, at least ``min_contained``; ``first_word`` is where that window begins.
-    A-Z count as a-z, and white space does not count. Null, empty and one-word texts have no
+    a notice's word pairs found within one window, at least ``min_contained``, and 1 for a notice of up to
+    SHORT_WORDS words, which must be whole; ``first_word`` is where that window or short notice begins.
+    A-Z count as a-z; white space and punctuation around words do not count. Null, empty and one-word texts have no
     notices. Each repeated row is scanned. ``notices`` is sent to every task: it is a list of
     phrases kept by hand, each of two words or more.
     """
@@ -51,12 +121,17 @@ def licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES, min_containe
 
 def _scan(notices: Mapping[str, str], min_contained: float) -> Callable:
     by_size: dict[int, list[tuple[str, np.ndarray]]] = {}
+    short: dict[int, dict[int, str]] = {}
     for name, phrases in notices.items():
         for t in texts_of(pa.array(phrases.split("\n"))):
-            pairs, offsets = shingles(t.word_hashes(fold=True), t.first, 2, short=False)
-            for lo, hi in zip(offsets, offsets[1:]):
+            words, first, _ = _bare_words(t)
+            pairs, offsets = shingles(words, first, 2, short=False)
+            for lo, hi, begin, end in zip(offsets, offsets[1:], first, first[1:]):
                 if lo == hi:
                     raise ValueError(f"a notice of {name} has fewer than two words")
+                if end - begin <= SHORT_WORDS:
+                    short.setdefault(int(end - begin), {})[int(sequence_hash(words, np.array([begin]), np.array([end]))[0])] = name
+                    continue
                 by_size.setdefault(1 << max(1, int(hi - lo - 1).bit_length()), []).append((name, np.unique(pairs[lo:hi])))
     lookup = {n: np.array([[(pairs * seed).min() for seed in _SEEDS] for _, pairs in group]) for n, group in by_size.items()}
 
@@ -64,7 +139,14 @@ def _scan(notices: Mapping[str, str], min_contained: float) -> Callable:
         for batch in batches:
             found: dict[tuple[int, str], tuple[float, int]] = {}
             for t in texts_of(batch.column("text")):
-                pairs, offsets = shingles(t.word_hashes(fold=True), t.first, 2, short=False)
+                words, first, place = _bare_words(t)
+                for k, names in short.items():
+                    runs, offsets = shingles(words, first, k, short=False)
+                    for at in np.flatnonzero(np.isin(runs, np.array(list(names), dtype=np.uint64))):
+                        i = int(np.searchsorted(offsets, at, "right")) - 1
+                        begin, key = int(place[first[i] + at - offsets[i]]), (t.lo + i, names[int(runs[at])])
+                        found[key] = (1.0, min(begin, found.get(key, (1.0, begin))[1]))
+                pairs, offsets = shingles(words, first, 2, short=False)
                 for n, group in by_size.items():
                     for notice, begin in _candidates(pairs, lookup[n], n):
                         name, wanted = group[notice]
@@ -75,7 +157,7 @@ def _scan(notices: Mapping[str, str], min_contained: float) -> Callable:
                             share = np.isin(wanted, pairs[lo:hi]).mean() if lo < hi else 0.0
                             key = (t.lo + i, name)
                             if share >= min_contained and share > found.get(key, (0.0, 0))[0]:
-                                found[key] = (float(share), int(lo - offsets[i]))
+                                found[key] = (float(share), int(place[first[i] + lo - offsets[i]]))
             rows = sorted(found)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array([i for i, _ in rows], pa.int64())), pa.array([name for _, name in rows], pa.string()),
@@ -84,6 +166,24 @@ def _scan(notices: Mapping[str, str], min_contained: float) -> Callable:
     return scan
 
 
+def _bare_words(t: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the words without punctuation at their edges, where each text's begin, and each word's place in its text.
+
+    Words of punctuation alone, such as the marks of a comment, are left out.
+    """
+    inside = _IN_WORDS[t.data]
+    marks = np.flatnonzero(t.data[:-1] == 0xC2)  # U+0080 to U+00BF, as (c) in one sign
+    inside[marks], inside[marks + 1] = False, False
+    marks = np.flatnonzero((t.data[:-2] == 0xE2) & (t.data[1:-1] & 0xFE == 0x80))  # U+2000 to U+207F: quotes and dashes
+    inside[marks], inside[marks + 1], inside[marks + 2] = False, False, False
+    at = np.flatnonzero(inside)
+    lo, hi = np.searchsorted(at, t.starts), np.searchsorted(at, t.ends)
+    kept = np.flatnonzero(hi > lo)
+    first = np.searchsorted(kept, t.first)
+    bare = t._replace(starts=at[lo[kept]], ends=at[hi[kept] - 1] + 1, first=first)
+    return bare.word_hashes(fold=True), first, kept - np.repeat(t.first[:-1], np.diff(first))
+
+
 def _candidates(pairs: np.ndarray, lookup: np.ndarray, n: int) -> set[tuple[int, int]]:
     """(notice, begin) of the windows of 2n word pairs, one every n, that agree with a notice in a minimum hash."""
     found: set[tuple[int, int]] = set()

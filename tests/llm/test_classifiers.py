@@ -64,3 +64,22 @@ def test_licences_of_the_sample_and_odd_rows(spark, sf_dir):
                              (4, "all rights", "s", 1), (5, "reserved. x", "s", 1)], license="int")
     assert [(r.doc_id, r.license) for r in license_scan.licenses(docs).collect()] == [(None, "all-rights-reserved")]
     assert license_scan.licenses(docs.limit(0)).count() == 0
+
+
+def test_licences_in_other_wordings(spark):
+    texts = {
+        "all-rights-reserved": ["© 2020 Someone, all rights reserved", "(All rights reserved)", "“All Rights Reserved”!"],
+        "MIT": ["Licensed under the MIT License.", "Released under the MIT License, see below", "This project is MIT licensed", "# SPDX-License-Identifier: MIT"],
+        "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"],
+        "CC-BY-SA-4.0": ["Text is available under CC BY-SA 4.0; terms apply"],
+        "Apache-2.0": ["// Licensed under the Apache License,\n// Version 2.0 (the \"License\")", "It is under the Apache 2.0 license"],
+        "GPL-3.0": ["Distributed under the GNU General Public License version 3", "under the terms of version 3 of the GNU General Public License"],
+        "MPL-2.0": ["subject to the Mozilla Public License, version 2.0"],
+        "BSD-3-Clause": ["BSD 3-Clause License", "* Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that the following conditions\n * are met:"],
+        None: ["Licensed under the Apache License, Version 1.1", "the GNU General Public License, version 2", "the GNU Lesser General Public License, version 3",
+               "Licensed under CC BY-NC 3.0", "He studied at MIT. Licensed drivers only? He worked under MIT professors with all rights"],
+    }
+    rows = [(name, f"Some words -- before. {text} and, after") for name, held in texts.items() for text in held]
+    got = license_scan.licenses(documents(spark, [(i, text, "s", 1) for i, (_, text) in enumerate(rows)])).collect()
+    assert sorted((r.doc_id, r.license) for r in got) == [(i, name) for i, (name, _) in enumerate(rows) if name]
+    assert {r.first_word for r in got if r.doc_id == 1} == {4}

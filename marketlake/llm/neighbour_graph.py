@@ -28,6 +28,8 @@ ROUNDS = 3
 SEARCH_LIST = 320
 SEARCH_ROUNDS = 8
 _PLANES, _ORDERS, _BLOCK = 24, 8, 1024
+# Blocks are cut within ranges of about so many rows, whatever the session's number of partitions.
+_RANGE = 8 * _BLOCK
 
 
 def nearest(rows: DataFrame, queries: str, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
@@ -68,7 +70,7 @@ def nearest(rows: DataFrame, queries: str, k: int = 20, id_col: str = "vec_id",
 def neighbour_graph(codes: DataFrame, length: int, rounds: int = ROUNDS) -> DataFrame:
     """Near neighbours of every vertex: node, near, score, open (whether ``near`` is still to be looked at)."""
     ordered = codes.select("node", "code", F.posexplode("orders").alias("which", "place"))
-    parts = int(codes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(1, _ORDERS * codes.count() // _RANGE)
     start = (ordered.repartitionByRange(parts, "which", "place", "node").sortWithinPartitions("which", "place", "node")
              .select("node", "code").mapInArrow(_within_blocks(length), "node long, near long, score float"))
     graph = stored(_best(start.withColumn("open", F.lit(True)), NEIGHBOURS), "neighbour_graph")
@@ -132,7 +134,8 @@ def _within_blocks(length: int) -> Callable:
             nodes, vectors = batch.column("node").to_numpy(), _vectors(batch.column("code"), length)
             for lo in range(0, len(nodes), _BLOCK):
                 lo = max(0, min(lo, len(nodes) - _BLOCK))
-                ids, block = nodes[lo:lo + _BLOCK], vectors[lo:lo + _BLOCK]
+                ids, at = np.unique(nodes[lo:lo + _BLOCK], return_index=True)  # a small table has several orders in one block
+                block = vectors[lo + at]
                 scores = block @ block.T
                 scores[ids[:, None] == ids] = -np.inf
                 best = np.argpartition(-scores, min(NEIGHBOURS // 2, len(ids) - 1), axis=1)[:, :NEIGHBOURS // 2]

@@ -32,3 +32,14 @@ def test_odd_vectors(spark):
     few = neighbour_graph.nearest(table.filter("vec_id < 5"), "vec_id = 0", k=20).collect()
     assert [r.vec_id for r in sorted(few)] == [1, 2, 3, 4]
     assert neighbour_graph.nearest(table.limit(0), "vec_id = 0").count() == 0
+
+
+def test_small_tables_with_many_partitions(spark):
+    table = spark.createDataFrame([(i, [1.0, i / 10]) for i in range(20)], "vec_id long, embedding array<float>")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        got = neighbour_graph.nearest(table, "vec_id % 10 = 0", k=20).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert [(r.query_id, r.vec_id) for r in sorted(got)] == [(0, j) for j in range(1, 20)] + [(10, j) for j in range(19, -1, -1) if j != 10]

@@ -2,7 +2,8 @@
 
 A neighbour of a neighbour is likely a neighbour. Starting from near vectors found by
 random planes, every round joins each vector's nearest neighbours that it has not yet
-looked at with *their* neighbours and keeps the best it finds. A query then walks the
+looked at with *their* neighbours and keeps the best it finds, until hardly any
+neighbour is new. A query then walks the
 finished graph in the same way, with a longer list of places kept.
 
 Each round is a join of (vector, neighbour) pairs with the graph; a vector's row in the
@@ -24,7 +25,8 @@ from pyspark.sql import functions as F
 from marketlake.session import stored
 
 NEIGHBOURS = 24
-ROUNDS = 3
+# The graph is finished when at most this share of all neighbours is still to be looked at.
+OPEN_SHARE = 0.01
 SEARCH_LIST = 320
 SEARCH_ROUNDS = 8
 _PLANES, _ORDERS, _BLOCK = 24, 8, 1024
@@ -67,14 +69,14 @@ def nearest(rows: DataFrame, queries: str, k: int = 20, id_col: str = "vec_id",
     return scored.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
-def neighbour_graph(codes: DataFrame, length: int, rounds: int = ROUNDS) -> DataFrame:
+def neighbour_graph(codes: DataFrame, length: int, open_share: float = OPEN_SHARE, block: int = _BLOCK) -> DataFrame:
     """Near neighbours of every vertex: node, near, score, open (whether ``near`` is still to be looked at)."""
     ordered = codes.select("node", "code", F.posexplode("orders").alias("which", "place"))
     parts = max(1, _ORDERS * codes.count() // _RANGE)
     start = (ordered.repartitionByRange(parts, "which", "place", "node").sortWithinPartitions("which", "place", "node")
-             .select("node", "code").mapInArrow(_within_blocks(length), "node long, near long, score float"))
+             .select("node", "code").mapInArrow(_within_blocks(length, block), "node long, near long, score float"))
     graph = stored(_best(start.withColumn("open", F.lit(True)), NEIGHBOURS), "neighbour_graph")
-    for _ in range(rounds):
+    while graph.filter("open").count() > open_share * graph.count():
         graph = _walk(graph, _adjacency(graph, codes), codes, length, NEIGHBOURS, NEIGHBOURS // 3, 1)
     return graph
 
@@ -127,14 +129,14 @@ def _vectors(codes: pa.Array, length: int) -> np.ndarray:
     return np.frombuffer(b"".join(codes.to_pylist()), np.float16).reshape(-1, length).astype(np.float32)
 
 
-def _within_blocks(length: int) -> Callable:
-    """The nearest in each block of consecutive rows."""
+def _within_blocks(length: int, size: int) -> Callable:
+    """The nearest in each block of ``size`` consecutive rows."""
     def within_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             nodes, vectors = batch.column("node").to_numpy(), _vectors(batch.column("code"), length)
-            for lo in range(0, len(nodes), _BLOCK):
-                lo = max(0, min(lo, len(nodes) - _BLOCK))
-                ids, at = np.unique(nodes[lo:lo + _BLOCK], return_index=True)  # a small table has several orders in one block
+            for lo in range(0, len(nodes), size):
+                lo = max(0, min(lo, len(nodes) - size))
+                ids, at = np.unique(nodes[lo:lo + size], return_index=True)  # a small table has several orders in one block
                 block = vectors[lo + at]
                 scores = block @ block.T
                 scores[ids[:, None] == ids] = -np.inf

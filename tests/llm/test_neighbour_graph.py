@@ -43,3 +43,11 @@ def test_small_tables_with_many_partitions(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert [(r.query_id, r.vec_id) for r in sorted(got)] == [(0, j) for j in range(1, 20)] + [(10, j) for j in range(19, -1, -1) if j != 10]
+
+
+def test_the_graph_is_built_until_hardly_a_neighbour_is_new(spark):
+    vectors = np.random.default_rng(1).standard_normal((6000, 32))
+    table = spark.createDataFrame([(i, v) for i, v in enumerate(vectors.tolist())], "node long, vector array<double>")
+    codes = table.mapInArrow(neighbour_graph._codes(32), "node long, code binary, orders array<long>")
+    graph = neighbour_graph.neighbour_graph(codes, 32, block=16)  # as small a share of the table as in a large one
+    assert graph.count() == 24 * 6000 and graph.filter("open").count() <= 0.01 * 24 * 6000

@@ -65,11 +65,14 @@ def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
 def without_near_copies(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
     """``docs`` with one document of each component, the one with the least id; the columns stay as they are.
 
-    Of rows that repeat an id one stays. Rows without an id stay.
+    Rows that share an id but not their text are documents of their own; of rows equal in
+    both one stays. Rows without an id stay.
     """
-    kept = similar_documents(docs, words, percent).filter("doc_id = component_id").select(F.col("doc_id").alias("id")).distinct()
-    rows = docs.select(F.col("doc_id").alias("id"), F.struct("*").alias("doc"))
-    one = rows.join(kept, "id").groupBy("id").agg(F.first("doc").alias("doc"))
+    known, key = docs.filter("doc_id IS NOT NULL"), F.xxhash64("doc_id", "text")
+    placed = similar_documents(known.select(key.alias("doc_id"), "text"), words, percent).select(F.col("doc_id").alias("key"), "component_id").distinct()
+    kept = (known.select(F.col("doc_id").alias("id"), key.alias("key")).join(placed, "key")
+            .groupBy("component_id").agg(F.min(F.struct("id", "key")).alias("least")).select("least.key"))
+    one = known.select(key.alias("key"), F.struct("*").alias("doc")).join(kept, "key").groupBy("key").agg(F.first("doc").alias("doc"))
     return one.select("doc.*").union(docs.filter("doc_id IS NULL"))
 
 

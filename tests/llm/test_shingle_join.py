@@ -69,3 +69,9 @@ def test_one_of_each_group_stays(spark):
     assert kept.columns == docs.columns
     assert sorted(str(r.doc_id) for r in kept.collect()) == ["10", "4", "8", "9", "None"]
     assert shingle_join.without_near_copies(docs.limit(0)).count() == 0
+
+
+def test_different_texts_with_one_id_all_stay(spark):
+    texts = [" ".join(f"w{i}" for i in range(start, start + 40)) for start in (0, 100, 200)]
+    docs = documents(spark, [(1, texts[0], "s", 1), (1, texts[1], "s", 1), (1, texts[1], "s", 1), (2, texts[1], "s", 1), (2, texts[2], "s", 1)])
+    assert sorted((r.doc_id, r.text) for r in shingle_join.without_near_copies(docs).collect()) == [(1, texts[0]), (1, texts[1]), (2, texts[2])]

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marketlake.llm import (importance_sampling, license_scan, line_quality, neighbour_graph, piece_scan, shard_table, shingle_join,
+from marketlake.llm import (collocations, importance_sampling, language_id, license_scan, line_quality, merkle_manifest, neighbour_graph, piece_scan, shard_table, shingle_join,
                             source_mix, sparse_suffixes, url_rules)
 from marketlake.sources.tables import read_table
 
@@ -58,3 +59,20 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licence notices found in the documents."""
     return license_scan.licenses(read_table(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, as learned from three quarters of the labelled ones."""
+    docs = read_table(spark, data_dir, "documents")
+    model = language_id.learned(docs.filter(~language_id.held_out(docs.doc_id)), language_id.vocabulary_path())
+    return language_id.predicted(docs, model).select("doc_id", language_id.held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The digest of every document, its proof against the root of all, and whether a damaged copy passes."""
+    return merkle_manifest.document_manifest(read_table(spark, data_dir, "documents"))
+
+
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from marketlake.functions.calendar import month_start
 from marketlake.functions.money import MONEY, cents, dec, zero_money
 from marketlake.operators.revenue import (CATERING_COMMISSION_RATE, COMMISSION_RATE, DELIVERY_FEE_SHARE,
-                                          month_range, plan_prices, subscription_months)
+                                          month_range, monthly_invoices, plan_prices, subscription_months)
 
 # Income tax paid on each month's positive net cash flow.
 TAX_RATE = "0.21"
@@ -199,38 +199,33 @@ def mrr_bridge(user_subscriptions: DataFrame, subscription_plans: DataFrame) ->
 
 
 def catering_invoices(catering_orders: DataFrame, as_of: str, terms_days: int = PAYMENT_TERMS_DAYS) -> DataFrame:
-    """One invoice per account and month of delivered catering, issued at the month's
-    last day (or ``as_of`` if earlier), due ``terms_days`` later."""
-    asof = F.lit(as_of).cast("date")
-    inv = (catering_orders.filter(F.col("status") == "delivered")
-           .groupBy("account_id", month_start(F.col("order_date")).alias("month"))
-           .agg(F.count(F.lit(1)).alias("orders"), F.sum("total").cast(MONEY).alias("amount"))
-           .filter(F.col("month") <= asof))
-    issued = F.least(F.last_day("month"), asof)
-    return inv.withColumn("issued_date", issued).withColumn("due_date", F.date_add("issued_date", terms_days))
+    """One invoice per account and month of delivered catering, issued on the first day of
+    the next month (or ``as_of`` if earlier), due ``terms_days`` later."""
+    invoices = monthly_invoices(catering_orders).drop("orders")
+    issued = F.least(F.add_months("month", 1), F.lit(as_of).cast("date"))
+    return invoices.withColumn("issued_date", issued).withColumn("due_date", F.date_add("issued_date", terms_days))
 
 
-def invoice_status(catering_orders: DataFrame, as_of: str, payments: DataFrame | None = None,
+def invoice_status(catering_orders: DataFrame, payments: DataFrame, as_of: str,
                    terms_days: int = PAYMENT_TERMS_DAYS) -> DataFrame:
-    """Invoices with due date and status as of a date: ``paid`` when a payment on or
-    before ``as_of`` is recorded (late payments included), otherwise ``pending`` until
-    the due date and ``overdue`` after it.
+    """Invoices with their due date and whether they are paid, pending or overdue as of a date.
 
-    ``payments`` (account_id, month, paid_date) is optional; without it no invoice
-    counts as paid.
+    ``payments`` (account_id, month, date, amount) may pay an invoice in parts: it is paid
+    on the first day by whose end they add up to its amount, be it late. Payments after
+    ``as_of`` don't count yet, and those for a month without an invoice are ignored.
     """
-    inv = catering_invoices(catering_orders, as_of, terms_days)
     asof = F.lit(as_of).cast("date")
-    if payments is not None:
-        paid = (payments.filter(F.col("paid_date") <= asof)
-                .groupBy("account_id", "month").agg(F.min("paid_date").alias("paid_date")))
-        inv = inv.join(paid, ["account_id", "month"], "left")
-    else:
-        inv = inv.withColumn("paid_date", F.lit(None).cast("date"))
+    upto = Window.partitionBy("account_id", "month").orderBy("date")
+    paid = (payments.filter(F.col("date") <= asof)
+            .groupBy("account_id", month_start(F.col("month")).alias("month"), "date").agg(F.sum("amount").alias("amount"))
+            .select("account_id", "month", "date", F.sum("amount").over(upto).alias("so_far")))
+    invoices = catering_invoices(catering_orders, as_of, terms_days)
+    covered = F.min(F.when(F.col("so_far") >= F.col("amount"), F.col("date")))
+    invoices = (invoices.join(paid, ["account_id", "month"], "left")
+                .groupBy(*invoices.columns).agg(covered.alias("paid_date")))
     status = (F.when(F.col("paid_date").isNotNull(), "paid")
               .when(F.col("due_date") > asof, "pending").otherwise("overdue"))
-    return inv.select("account_id", "month", "orders", "amount", "issued_date", "due_date", "paid_date",
-                      status.alias("status"))
+    return invoices.withColumn("status", status)
 
 
 def invoice_aging(invoices: DataFrame, as_of: str, band_days: int = 30, last_band: int = 90) -> DataFrame:
@@ -245,22 +240,30 @@ def invoice_aging(invoices: DataFrame, as_of: str, band_days: int = 30, last_ban
                  F.count_distinct("account_id").alias("accounts")))
 
 
-def revenue_per_head(orders: DataFrame, headcount: DataFrame | None = None,
-                     commission_rate: str = COMMISSION_RATE, fee_share: str = DELIVERY_FEE_SHARE) -> DataFrame:
-    """Monthly consumer platform revenue over headcount.
+def revenue_per_employee(orders: DataFrame, catering_orders: DataFrame, user_subscriptions: DataFrame,
+                         subscription_plans: DataFrame, employees: DataFrame) -> DataFrame:
+    """Monthly platform revenue from orders, catering and passes over the headcount at the month's end.
 
-    ``headcount`` (month, headcount) is optional; without it the headcount is the
-    delivery workforce: the distinct drivers who delivered in the month.
+    Months run from the first to the last with an order of any status or a catering order.
+    Revenue is rounded once, after summing; tips are not part of it. ``employees`` is as for
+    ``department_costs``. Without employees the ratio is null.
     """
-    m = monthly_consumer(orders, commission_rate, fee_share).select("month", "consumer_revenue")
-    if headcount is None:
-        headcount = (orders.filter((F.col("status") == "completed") & F.col("driver_id").isNotNull())
-                     .select(month_start(F.col("created_at")).alias("month"), "driver_id").distinct()
-                     .groupBy("month").agg(F.count(F.lit(1)).alias("headcount")))
-    return (m.join(headcount, "month", "left")
-            .select("month", "consumer_revenue", "headcount",
-                    F.try_divide(F.col("consumer_revenue").cast("double"), F.col("headcount").cast("double"))
-                    .alias("revenue_per_head")))
+    done, delivered = F.col("status") == "completed", F.col("status") == "delivered"
+    take = F.sum(F.when(done, F.col("subtotal"))) * dec(COMMISSION_RATE), F.sum(F.when(done, F.col("delivery_fee"))) * dec(DELIVERY_FEE_SHARE)
+    consumer = orders.groupBy(month_start(F.col("created_at")).alias("month")).agg((take[0] + take[1]).alias("revenue"))
+    business = (catering_orders.groupBy(month_start(F.col("order_date")).alias("month"))
+                .agg((F.sum(F.when(delivered, F.col("total"))) * dec(CATERING_COMMISSION_RATE)).alias("revenue")))
+    active = consumer.unionByName(business)
+    months = active.agg(F.min("month").alias("lo"), F.max("month").alias("hi")).select(F.explode(F.expr("sequence(lo, hi, INTERVAL 1 MONTH)")).alias("month"))
+
+    span = month_range((orders, "created_at"), (catering_orders, "order_date"))
+    passes = monthly_pass_revenue(user_subscriptions, subscription_plans, *span).toDF("month", "revenue")
+    revenue = active.unionByName(passes).groupBy("month").agg(cents(F.sum("revenue")).alias("revenue"))
+    heads = (department_costs(employees, *span).groupBy(F.trunc("month_end", "month").alias("month"))
+             .agg(F.sum("headcount").alias("headcount")))
+    out = months.join(revenue, "month", "left").join(heads, "month", "left").select(
+        "month", F.coalesce("revenue", zero_money()).alias("revenue"), F.coalesce("headcount", F.lit(0)).cast("long").alias("headcount"))
+    return out.withColumn("revenue_per_employee", F.try_divide(F.col("revenue").cast("double"), F.col("headcount").cast("double")))
 
 
 def budget_variance(budgets: DataFrame, expenses: DataFrame) -> DataFrame:
@@ -287,8 +290,9 @@ def department_costs(employees: DataFrame, first_month: str | None, last_month:
 
     ``employees`` (employee_id, department, salary, hire_date, termination_date). An
     employee counts at a month end when hired on or before it and not terminated by
-    it. Without ``first_month`` the months begin with each department's first hire. Each employee expands to the months of their employment within the range,
-    so the work grows with the employees, with no employee x month join.
+    it. Without ``first_month`` the months begin with each department's first hire. Each
+    employee expands to the months of their employment within the range, so the work grows
+    with the employees, with no employee x month join.
     """
     lo, hi = F.trunc(F.lit(first_month).cast("date"), "month"), F.trunc(F.lit(last_month).cast("date"), "month")
     first = F.greatest(F.trunc("hire_date", "month"), lo)  # a null bound counts for nothing

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.operators import consumers
+from marketlake.operators import consumers, profiles
 from marketlake.plans.common import orders_now, table
 
 
@@ -63,3 +63,9 @@ def subscription_survival(spark: SparkSession, data_dir: str) -> DataFrame:
 def referral_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """Referral root, depth, direct referrals and descendants per diner."""
     return consumers.referral_network(table(spark, data_dir, "diners"))
+
+
+def diner_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One wide row per diner from orders, passes, app use, messages, reviews and support."""
+    return profiles.diner_profile(table(spark, data_dir, "diners"), orders_now(spark, data_dir), table(spark, data_dir, "user_subscriptions"),
+                                  table(spark, data_dir, "app_events"), table(spark, data_dir, "customer_contacts"), as_of="2026-01-01")

@@ -16,3 +16,8 @@ def model_catalog_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 def port_feed_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per feature of the landed port-transit pages, attribute columns found in the data."""
     return feeds.flatten_feature_pages(table(spark, data_dir, "feed_docs"))
+
+
+def model_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prices of every model of the landed catalog documents, one row per period in which they stayed the same."""
+    return feeds.model_price_history(table(spark, data_dir, "feed_docs"))

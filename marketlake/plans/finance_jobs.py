@@ -4,9 +4,11 @@ revenue and catering invoices."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlake.operators import build, finance
-from marketlake.plans.common import orders_now, table
+from marketlake.operators.revenue import month_range
+from marketlake.plans.common import of_kind, orders_now, table
 
 # The day the reports are taken: the day after the data set's last day.
 AS_OF = "2026-01-01"
@@ -34,8 +36,9 @@ def order_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profit_and_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly revenue, cost of goods, gross profit and margin, tips excluded."""
-    return finance.profit_and_loss(orders_now(spark, data_dir), table(spark, data_dir, "catering_orders"))
+    """Monthly revenue, cost of goods, gross profit and margin, operating expenses and income, tips excluded."""
+    return finance.profit_and_loss(orders_now(spark, data_dir), table(spark, data_dir, "catering_orders"),
+                                   of_kind(spark, data_dir, "company_records", "expense"))
 
 
 def unit_economics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,16 +67,29 @@ def mrr_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def invoice_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catering invoices with due dates and status as of the report day."""
-    return finance.invoice_status(table(spark, data_dir, "catering_orders"), AS_OF)
+    """Catering invoices with due dates, the day they were paid and their status as of the report day."""
+    payments = of_kind(spark, data_dir, "company_records", "payment").select("account_id", "month", "date", "amount")
+    return finance.invoice_status(table(spark, data_dir, "catering_orders"), payments, AS_OF)
 
 
 def invoice_aging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpaid catering invoices in 30-day bands of days since issue."""
-    invoices = finance.invoice_status(table(spark, data_dir, "catering_orders"), AS_OF)
-    return finance.invoice_aging(invoices, AS_OF)
+    return finance.invoice_aging(invoice_status(spark, data_dir), AS_OF)
+
+
+def _employees(spark: SparkSession, data_dir: str) -> DataFrame:
+    return of_kind(spark, data_dir, "company_records", "employee").select(
+        F.col("record_id").alias("employee_id"), "department", F.col("amount").alias("salary"),
+        F.col("date").alias("hire_date"), F.col("end_date").alias("termination_date"))
 
 
 def revenue_per_employee(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly consumer platform revenue per active driver."""
-    return finance.revenue_per_head(orders_now(spark, data_dir))
+    """Monthly platform revenue over the employees at the month's end."""
+    return finance.revenue_per_employee(orders_now(spark, data_dir), table(spark, data_dir, "catering_orders"), table(spark, data_dir, "user_subscriptions"),
+                                        table(spark, data_dir, "subscription_plans"), _employees(spark, data_dir))
+
+
+def department_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headcount and payroll by department at each month end, up to the last month with any record but budgets."""
+    _, last = month_range((table(spark, data_dir, "company_records").filter("kind != 'budget'"), "date"))
+    return finance.department_costs(_employees(spark, data_dir), None, last)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.operators import merchants, ordering, pricing, quality
+from marketlake.operators import baskets, merchants, ordering, pricing, quality
 from marketlake.operators import promotions as promo
 from marketlake.plans.common import orders_now, table
 
@@ -122,3 +122,8 @@ def menu_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 def restaurant_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, cancellations, refunds, sales, commission and delivery punctuality per restaurant."""
     return merchants.restaurant_scorecard(orders_now(spark, data_dir), table(spark, data_dir, "restaurants"))
+
+
+def product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products on the same completed orders, with support, confidence and lift."""
+    return baskets.product_pairs(orders_now(spark, data_dir), table(spark, data_dir, "order_lines"))

@@ -6,62 +6,47 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.operators import business, engagement, finance, fleet, marketing
-from marketlake.plans.common import orders_now, table
+from marketlake.plans.common import of_kind, orders_now, table
 from marketlake.plans.finance_jobs import AS_OF
 
-# The last full month before the report day.
-LAST_MONTH = "2025-12-01"
-
-
-def _kind(spark: SparkSession, data_dir: str, name: str, kind: str) -> DataFrame:
-    return table(spark, data_dir, name).filter(F.col("kind") == kind)
-
 
 def budget_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Planned against actual spend by department and month."""
-    budgets = _kind(spark, data_dir, "company_records", "budget").select("department", F.col("date").alias("month"), F.col("amount").alias("planned"))
-    return finance.budget_variance(budgets, _kind(spark, data_dir, "company_records", "expense").select("department", "date", "amount"))
-
-
-def department_costs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Headcount and payroll by department at each month end before the report day."""
-    staff = _kind(spark, data_dir, "company_records", "employee").select(
-        F.col("record_id").alias("employee_id"), "department", F.col("amount").alias("salary"),
-        F.col("date").alias("hire_date"), F.col("end_date").alias("termination_date"))
-    return finance.department_costs(staff, None, LAST_MONTH)
+    budgets = of_kind(spark, data_dir, "company_records", "budget").select("department", F.col("date").alias("month"), F.col("amount").alias("planned"))
+    return finance.budget_variance(budgets, of_kind(spark, data_dir, "company_records", "expense").select("department", "date", "amount"))
 
 
 def notification_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Notifications sent, opened and converted by channel and type."""
-    return engagement.notification_funnel(_kind(spark, data_dir, "customer_contacts", "notification"))
+    return engagement.notification_funnel(of_kind(spark, data_dir, "customer_contacts", "notification"))
 
 
 def frequency_cap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each diner's notifications numbered within the week, those over the limit flagged."""
-    sent = _kind(spark, data_dir, "customer_contacts", "notification").select(
+    sent = of_kind(spark, data_dir, "customer_contacts", "notification").select(
         F.col("contact_id").alias("notification_id"), "user_id", "channel", "type", F.col("created_at").alias("sent_at"))
     return engagement.frequency_cap(sent)
 
 
 def resolution_sla(spark: SparkSession, data_dir: str) -> DataFrame:
     """Support resolution hours, breach rate and refunds by priority, as of the report day."""
-    return fleet.resolution_sla(_kind(spark, data_dir, "customer_contacts", "ticket"), f"{AS_OF} 00:00:00")
+    return fleet.resolution_sla(of_kind(spark, data_dir, "customer_contacts", "ticket"), f"{AS_OF} 00:00:00")
 
 
 def offer_acceptance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted, rejected and timed-out shares of the offers to each driver."""
-    return fleet.offer_acceptance(_kind(spark, data_dir, "zone_log", "offer"))
+    return fleet.offer_acceptance(of_kind(spark, data_dir, "zone_log", "offer"))
 
 
 def weather_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and delivery time by weather condition and their correlation with temperature."""
-    weather = _kind(spark, data_dir, "zone_log", "weather").select(
+    weather = of_kind(spark, data_dir, "zone_log", "weather").select(
         F.col("log_id").alias("reading_id"), "zone_id", F.col("started_at").alias("hour"), "condition", "temperature")
     return fleet.weather_impact(orders_now(spark, data_dir), weather)
 
 
 def _deals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _kind(spark, data_dir, "company_records", "deal").select(
+    return of_kind(spark, data_dir, "company_records", "deal").select(
         F.col("record_id").alias("deal_id"), "account_id", F.col("category").alias("stage"), F.col("amount").alias("value"),
         F.col("contract_start").alias("closed_at"), "term_days", "auto_renew")
 
@@ -83,7 +68,7 @@ def renewal_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scored_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    reviews = _kind(spark, data_dir, "customer_contacts", "review").select(
+    reviews = of_kind(spark, data_dir, "customer_contacts", "review").select(
         F.col("contact_id").alias("review_id"), "order_id", "user_id", F.col("score").alias("rating"), "text", "created_at")
     return engagement.review_sentiment(reviews, orders_now(spark, data_dir), table(spark, data_dir, "diners"))
 

@@ -9,14 +9,16 @@ WITH cur AS (
 ), b AS (
   SELECT date_trunc('month', order_date)::DATE AS month, round(sum(total) * 0.20, 2) AS business_revenue
   FROM catering_orders WHERE status = 'delivered' GROUP BY 1
+), x AS (
+  SELECT date_trunc('month', date)::DATE AS month, round_even(sum(amount), 2) AS opex FROM company_records WHERE kind = 'expense' GROUP BY 1
 ), j AS (
-  SELECT coalesce(c.month, b.month) AS month, coalesce(consumer_revenue, 0) AS cr, coalesce(business_revenue, 0) AS br,
+  SELECT coalesce(c.month, b.month, x.month) AS month, coalesce(opex, 0) AS o, coalesce(consumer_revenue, 0) AS cr, coalesce(business_revenue, 0) AS br,
          coalesce(discounts, 0) AS d
-  FROM c FULL OUTER JOIN b ON c.month = b.month
+  FROM c FULL OUTER JOIN b ON c.month = b.month FULL OUTER JOIN x ON coalesce(c.month, b.month) = x.month
 )
 SELECT month, CAST(cr AS DECIMAL(18,2)) AS consumer_revenue, CAST(br AS DECIMAL(18,2)) AS business_revenue,
        CAST(cr + br AS DECIMAL(18,2)) AS revenue, CAST(d AS DECIMAL(18,2)) AS cost_of_goods,
        CAST(cr + br - d AS DECIMAL(18,2)) AS gross_profit,
        CASE WHEN cr + br = 0 THEN NULL ELSE (cr + br - d)::DOUBLE / (cr + br)::DOUBLE END AS gross_margin,
-       CAST(0 AS DECIMAL(18,2)) AS operating_expenses, CAST(cr + br - d AS DECIMAL(18,2)) AS operating_income
+       CAST(o AS DECIMAL(18,2)) AS operating_expenses, CAST(cr + br - d - o AS DECIMAL(18,2)) AS operating_income
 FROM j

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -77,6 +77,32 @@ def flatten_model_catalog(docs: DataFrame, source: str | None = "model_catalog")
         m["last_updated"].alias("last_updated"))
 
 
+def model_price_history(docs: DataFrame, source: str | None = "model_catalog") -> DataFrame:
+    """One row per model and period of unchanged prices.
+
+    Documents count in order of fetched_at, then doc_id; a body that is not a JSON object
+    is skipped. A model is known by its provider's key and its own. Whenever its prices
+    (input, output; null if absent) differ from those of its last sighting, a new version
+    begins, also when they return to old values. A document without the model says nothing
+    about it. ``sightings`` counts the documents that confirm a version.
+    """
+    if source is not None:
+        docs = docs.filter(F.col("source") == source)
+    providers = docs.select("fetched_at", "doc_id", F.explode(F.try_variant_get(F.try_parse_json("body"), "$", "map<string,variant>")).alias("provider_key", "entry"))
+    models = providers.select("fetched_at", "doc_id", "provider_key", F.explode(F.try_variant_get("entry", "$.models", "map<string,variant>")).alias("model_key", "model"))
+    seen = models.select("provider_key", "model_key", "fetched_at", "doc_id", F.try_variant_get("model", "$.cost.input", "double").alias("cost_input"),
+                         F.try_variant_get("model", "$.cost.output", "double").alias("cost_output"))
+
+    in_order = Window.partitionBy("provider_key", "model_key").orderBy("fetched_at", "doc_id")
+    before = F.lag(F.struct("cost_input", "cost_output")).over(in_order)
+    changed = before.isNull() | ~before.eqNullSafe(F.struct("cost_input", "cost_output"))
+    versions = (seen.withColumn("changed", changed.cast("int")).withColumn("version", F.sum("changed").over(in_order).cast("int"))
+                .groupBy("provider_key", "model_key", "version", "cost_input", "cost_output")
+                .agg(F.min("fetched_at").alias("valid_from"), F.count(F.lit(1)).alias("sightings")))
+    following = F.lead("valid_from").over(Window.partitionBy("provider_key", "model_key").orderBy("version"))
+    return versions.select("provider_key", "model_key", "version", "cost_input", "cost_output", "valid_from", following.alias("valid_to"), "sightings")
+
+
 _INTEGER_TYPE = re.compile(r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\((\d+),0\))$")
 _NUMBER_TYPE = re.compile(r"^(FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$")
 

@@ -20,10 +20,5 @@ def cents(amount: Column) -> Column:
     return F.bround(amount, 2).cast(MONEY)
 
 
-def cents_half_up(amount: Column) -> Column:
-    """Round half away from zero to cents and type as money."""
-    return F.round(amount, 2).cast(MONEY)
-
-
 def zero_money() -> Column:
     return F.lit(Decimal("0.00")).cast(MONEY)

@@ -1,10 +1,8 @@
 """Acquisition and promotion analyses: funnels by acquisition cohort, channel value,
 promotion return and the diner activity weights used for targeting.
 
-An acquisition campaign here is a channel's signups of one calendar month. Ad
-impressions, clicks, installs and spend are not in the order data; where a
-caller has them (``ad_spend``: channel, month, spend, impressions, clicks,
-installs) they join in, otherwise those figures are null.
+Ad impressions, clicks, installs and spend come from the ad networks' reports, several per
+campaign and day. A diner belongs to the campaign of their channel that ran when they signed up.
 """
 
 from __future__ import annotations
@@ -45,7 +43,7 @@ def _channel() -> F.Column:
     return F.coalesce(F.col("acquisition_channel"), F.lit(UNKNOWN_CHANNEL))
 
 
-def acquisition_funnel(diners: DataFrame, orders: DataFrame, ad_spend: DataFrame | None = None) -> DataFrame:
+def channel_funnel(diners: DataFrame, orders: DataFrame, ad_spend: DataFrame | None = None) -> DataFrame:
     """Per channel and signup month: (impressions, clicks, installs when given,) signups,
     diners who ordered, made a first completed order and a repeat completed order, with
     each step's rate over the step before."""
@@ -93,7 +91,7 @@ def cac_by_channel(diners: DataFrame, orders: DataFrame, ad_spend: DataFrame | N
                       ltv.alias("ltv_per_diner"), cac.alias("cac"), F.try_divide(ltv, cac).alias("ltv_to_cac"))
 
 
-def campaign_roi(built_orders: DataFrame, promo_codes: DataFrame) -> DataFrame:
+def promotion_roi(built_orders: DataFrame, promo_codes: DataFrame) -> DataFrame:
     """Per promotion code: redemptions, spend (discounts the code gave), attributed
     platform revenue and gross subtotal of the redeeming orders, and return on spend
     ((revenue - spend) / spend). ``built_orders`` carry the redeemed ``promo_code_id``
@@ -144,7 +142,7 @@ def activity_weights(diners: DataFrame, orders: DataFrame, as_of: str,
     ltv = F.create_map(*[x for k, v in channel_ltv.items() for x in (F.lit(k), F.lit(math.sqrt(v)))])
     freq = F.coalesce(ltv[F.col("acquisition_channel")], F.lit(1.0))
     tenure = F.least(F.lit(2.0), 1.0 + whole_days_between(F.col("created_at"), cutoff) / 180.0)
-    raw = (diners.filter(F.col("created_at") <= cutoff)
+    raw = (diners.filter(F.col("created_at") < cutoff)
            .join(segs, "segment", "left")
            .select("user_id", "segment", F.col("acquisition_channel"),
                    (F.coalesce("active_rate", F.lit(0.0)) * F.coalesce("orders_per_month", F.lit(0.0)) * freq
@@ -176,3 +174,35 @@ def campaign_attribution(diners: DataFrame, campaigns: DataFrame, include_end_da
     return (d.join(c, running, "left").groupBy("user_id", "channel", "attributed_at")
             .agg(F.max_by("campaign_id", F.struct("_from", -F.col("campaign_id"))).alias("campaign_id"))
             .select("user_id", "channel", "campaign_id", "attributed_at"))
+
+
+def _by_campaign(reports: DataFrame, attributed: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per campaign what its ads cost and brought, and what its diners have ordered since."""
+    campaigns = reports.groupBy("campaign_id").agg(
+        F.min_by("channel", "report_id").alias("channel"), F.sum("spend").cast(MONEY).alias("spend"), F.sum("impressions").alias("impressions"),
+        F.sum("clicks").alias("clicks"), F.sum("installs").alias("installs"))
+    brought = (attributed.filter(F.col("campaign_id").isNotNull()).select("campaign_id", "user_id").join(diner_order_stats(orders), "user_id", "left")
+               .groupBy("campaign_id").agg(F.count(F.lit(1)).alias("signups"), F.count_if(F.col("_completed") > 0).alias("first_orders"),
+                                           F.count_if(F.col("_completed") > 1).alias("repeat_orders"), F.sum("_completed").alias("orders"),
+                                           cents(F.sum("_revenue")).alias("revenue")))
+    return campaigns.join(brought, "campaign_id", "left").fillna(0, ["signups", "first_orders", "repeat_orders", "orders"])
+
+
+def acquisition_funnel(reports: DataFrame, attributed: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per campaign: impressions, clicks, installs, signups, diners with a first and with a repeat
+    completed order, and each step's rate over the step before.
+
+    ``reports`` are those of the ad networks, ``attributed`` comes from ``campaign_attribution``.
+    """
+    steps = ["impressions", "clicks", "installs", "signups", "first_orders", "repeat_orders"]
+    rates = [F.try_divide(F.col(b).cast("double"), F.col(a).cast("double")).alias(name)
+             for a, b, name in zip(steps, steps[1:], ["click_rate", "install_rate", "signup_rate", "first_order_rate", "repeat_rate"])]
+    return _by_campaign(reports, attributed, orders).select("campaign_id", "channel", *steps, *rates)
+
+
+def campaign_roi(reports: DataFrame, attributed: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per campaign: spend, diners brought, their completed orders, the platform's revenue from
+    those, and the return on the spend ((revenue - spend) / spend)."""
+    per = _by_campaign(reports, attributed, orders).withColumn("revenue", F.coalesce("revenue", zero_money()))
+    roi = F.try_divide((F.col("revenue") - F.col("spend")).cast("double"), F.col("spend").cast("double"))
+    return per.select("campaign_id", "channel", "spend", "signups", "orders", "revenue", roi.alias("roi"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from marketlake.functions.calendar import month_start, week_start
 from marketlake.functions.money import MONEY, cents, dec
 from marketlake.operators.ordering import dense_ids
+from marketlake.session import stored
 
 # Platform take rates: commission on the food subtotal, the share of the delivery
 # fee kept by the platform, and the commission on catering totals.
@@ -160,7 +161,8 @@ def revenue_growth(orders: DataFrame, catering_orders: DataFrame,
                 .groupBy(month_start(F.col("order_date")).alias("month"))
                 .agg(cents(F.sum("total") * dec(catering_rate)).alias("revenue"))
                 .withColumn("segment", F.lit("business")))
-    both = consumer.unionByName(business)
+    # A few rows, read three times below.
+    both = stored(consumer.unionByName(business), "monthly_revenue")
     bounds = both.agg(F.min("month").alias("lo"), F.max("month").alias("hi"))
     grid = (bounds.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month"))
             .select(F.explode(F.array(F.lit("consumer"), F.lit("business"))).alias("segment"), "month"))

@@ -1,37 +1,59 @@
 """Repeatable sampling, assignment and apportioning.
 
 Every draw is a hash of the row's key (``functions.draws``), so results do not
-depend on partitioning, executor count or retries. Exact-size samples rank rows
-by their draw with the distributed gapless numbering of ``ordering.dense_ids``
-instead of a single-partition window.
+depend on partitioning, executor count or retries. Exact-size samples count the rows by
+the leading digits of their draw; only the rows that share those with a cutoff are ranked.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from decimal import Decimal
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.draws import TWO_POW_64, gaussian_draw, hash_draw
 from marketlake.functions.money import MONEY
-from marketlake.operators.ordering import dense_ids
+from marketlake.session import stored
+
+# Draws are 64 bits; rows are counted by this many leading ones.
+BUCKET_BITS = 12
 
 
 def _key_col(key) -> Column:
     return F.col(key) if isinstance(key, str) else key
 
 
+def _placed(drawn: DataFrame, draw: str, key: str, cuts: Callable[[Column], list[Column]], group: list[str]) -> DataFrame:
+    """Each row's place (from 1) in its group by (draw, key), as exact as the cutoffs need, and the cutoffs.
+
+    ``cuts`` gives the places after which a row may be treated otherwise, ascending, from the
+    number of rows in the group. They are in column ``_cuts``, the place in ``_place``. Rows are
+    summed up by leading digits of the draw, to 4,096 counts a group. Where no cutoff falls
+    among the rows of such a bucket, they all take its first place; the others are ranked.
+    """
+    drawn = drawn.withColumn("_bucket", F.expr(f"`{draw}` DIV {1 << (64 - BUCKET_BITS)}"))
+    upto = Window.partitionBy(*group).orderBy("_bucket")
+    counts = stored(drawn.groupBy(*group, "_bucket").agg(F.count(F.lit(1)).alias("_n")), "draw_counts")
+    counts = (counts.withColumn("_before", F.sum("_n").over(upto) - F.col("_n"))
+              .withColumn("_cuts", F.array(*[c.cast("long") for c in cuts(F.sum("_n").over(Window.partitionBy(*group)))]))
+              .withColumn("_cut", F.expr("exists(_cuts, c -> _before < c AND c < _before + _n)")).drop("_n"))
+    placed = drawn.join(counts, [*group, "_bucket"])
+    whole = placed.filter(~F.col("_cut")).withColumn("_place", F.col("_before") + 1)
+    ranked = placed.filter("_cut").withColumn("_place", F.col("_before") + F.row_number().over(Window.partitionBy(*group, "_bucket").orderBy(draw, key)))
+    return whole.unionByName(ranked).drop("_bucket", "_before", "_cut")
+
+
 def sample_exact(df: DataFrame, fraction: float, key: str, seed: int = 42, draw_col: str = "u") -> DataFrame:
     """Exactly floor(n x fraction) rows without replacement: those with the smallest draw.
 
-    Ties on the draw go to the lower key. n is a scalar subquery; the ranking is
-    a distributed gapless numbering.
+    Ties on the draw go to the lower key.
     """
     drawn = df.withColumn(draw_col, hash_draw(_key_col(key), seed))
-    take = F.floor(df.agg(F.count(F.lit(1))).scalar() * F.lit(fraction))
-    ranked = dense_ids(drawn, [draw_col, key], id_col="_rank")
-    return ranked.filter(F.col("_rank") <= take).drop("_rank")
+    placed = _placed(drawn, draw_col, key, lambda n: [F.floor(n * F.lit(fraction))], [])
+    return placed.filter(F.col("_place") <= F.col("_cuts")[0]).select(*drawn.columns)
 
 
 def sample_by_probability(df: DataFrame, p: Column, key: str, seed: int = 42, p_col: str = "p") -> DataFrame:
@@ -47,9 +69,8 @@ def sample_per_period(members: DataFrame, key: str, joined_col: str, first_perio
 
     Periods start every ``step_days`` from ``first_period`` to ``last_period``.
     The draw for a member in a period is u('<period start>:<key>'). Each member is
-    expanded to the periods after it joined, ranked within the period by a global
-    gapless numbering (no single hot task per period), and the first k of each
-    period kept. Returns (period_start, key).
+    expanded to the periods after it joined, and the first k of each period by draw are
+    kept. Returns (period_start, key).
     """
     lo, hi = F.lit(first_period).cast("date"), F.lit(last_period).cast("date")
     first_after = F.date_add(lo, (F.ceil(
@@ -61,13 +82,8 @@ def sample_per_period(members: DataFrame, key: str, joined_col: str, first_perio
                 .filter(F.col(joined_col) < F.col("period_start").cast("timestamp_ntz")))
     expanded = expanded.withColumn("_u", hash_draw(F.concat(F.date_format("period_start", "yyyy-MM-dd"), F.lit(":"),
                                                             F.col(key).cast("string")), seed))
-    sizes = expanded.groupBy("period_start").agg(F.count(F.lit(1)).alias("_n"))
-    ranked = dense_ids(expanded, ["period_start", "_u", key], id_col="_pos")
-    starts = ranked.groupBy("period_start").agg(F.min("_pos").alias("_first_pos"))
-    k = F.least(F.col("_n"), F.greatest(F.lit(minimum), F.floor(F.col("_n") * F.lit(rate))))
-    return (ranked.join(starts, "period_start").join(sizes, "period_start")
-            .filter(F.col("_pos") - F.col("_first_pos") < k)
-            .select("period_start", key))
+    placed = _placed(expanded, "_u", key, lambda n: [F.least(n, F.greatest(F.lit(minimum), F.floor(n * F.lit(rate))))], ["period_start"])
+    return placed.filter(F.col("_place") <= F.col("_cuts")[0]).select("period_start", key)
 
 
 def weighted_assign(df: DataFrame, choices: dict, key: str, seed: int = 42, label_col: str = "label") -> DataFrame:
@@ -123,16 +139,15 @@ def quota_assign(df: DataFrame, shares: dict, fallback: str, key: str, seed: int
     next quota the second, and so on.
     """
     drawn = df.withColumn("_u", hash_draw(F.col(key), seed))
-    n = df.agg(F.count(F.lit(1))).scalar()
-    ranked = dense_ids(drawn, ["_u", key], id_col="_pos")
-    expr = None
-    upper = F.lit(0)
-    for label, share in shares.items():
-        upper = upper + F.floor(n * F.lit(float(share)))
-        expr = (F.when(F.col("_pos") <= upper, F.lit(label)) if expr is None
-                else expr.when(F.col("_pos") <= upper, F.lit(label)))
-    label = F.lit(fallback) if expr is None else expr.otherwise(F.lit(fallback))
-    return ranked.withColumn(label_col, label).drop("_u", "_pos")
+
+    def upto(n: Column) -> list[Column]:
+        return list(accumulate(F.floor(n * F.lit(float(share))) for share in shares.values()))
+
+    placed = _placed(drawn, "_u", key, upto, [])
+    label = F.lit(fallback)
+    for i, name in reversed(list(enumerate(shares))):
+        label = F.when(F.col("_place") <= F.col("_cuts")[i], F.lit(name)).otherwise(label)
+    return placed.withColumn(label_col, label).select(*df.columns, label_col)
 
 
 def apportion(parts: DataFrame, by: str, item: str, weight: str, amount: str) -> DataFrame:

@@ -93,40 +93,26 @@ def sessionize(events: DataFrame, gap_minutes: int = 30, user: str = "user_id",
     return out.select(key, user, "session_start", skey.alias("session_key"), "seq")
 
 
-def session_summary(sessionized: DataFrame, events: DataFrame, checkout_event: str = "checkout_completed") -> DataFrame:
-    """One row per session: user, start, end (last event time), events and checkouts."""
-    e = events.select("event_id", "event_name", "event_timestamp").dropDuplicates(["event_id"])
-    j = sessionized.join(e, "event_id")
-    return (j.groupBy("user_id", "session_start")
-            .agg(F.max("event_timestamp").alias("session_end"), F.count(F.lit(1)).alias("events"),
-                 F.count_if(F.col("event_name") == checkout_event).alias("checkouts")))
-
-
 def event_funnel(events: DataFrame, steps=FUNNEL_STEPS, session: str = "session_id") -> DataFrame:
     """Sessions reaching each funnel step in order (other events may come between).
 
-    For step k, the earliest qualifying event is the first event of step k that
-    comes after the session's earliest qualifying event of step k - 1, in
-    (timestamp, event id) order. Each step is one filtered scan, a join on the
-    session and a grouped minimum; repeated copies of an event do not change a
-    minimum, so no de-duplication pass is needed.
+    The events are read once. Those of a session and hour, in (timestamp, event id) order,
+    are folded into one list: the step a session is at after them, for each step it may have
+    been at before. A session then follows the lists of its hours, so that no task holds all
+    events of a session that never ends. A repeated copy of an event changes nothing.
     """
-    base = events.filter(F.col(session).isNotNull() & F.col("event_name").isin(list(steps)))
-    key = F.struct(F.col("event_timestamp").alias("t"), F.col("event_id").alias("i"))
-    reached = (base.filter(F.col("event_name") == steps[0]).groupBy(session).agg(F.min(key).alias("_k")))
-    counts = [reached.agg(F.count(F.lit(1)).alias("sessions")).withColumn("step_no", F.lit(1))]
-    for n, step in enumerate(steps[1:], start=2):
-        cand = base.filter(F.col("event_name") == step).select(session, key.alias("_e"))
-        reached = (cand.join(reached, session).filter(F.col("_e") > F.col("_k"))
-                   .groupBy(session).agg(F.min("_e").alias("_k")))
-        counts.append(reached.agg(F.count(F.lit(1)).alias("sessions")).withColumn("step_no", F.lit(n)))
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    names = F.element_at(F.array(*[F.lit(s) for s in steps]), F.col("step_no"))
-    first = counts[0].agg(F.max("sessions")).scalar()
-    return out.select(names.alias("step"), F.col("step_no").cast("int"), "sessions",
-                      F.try_divide(F.col("sessions").cast("double"), first.cast("double")).alias("rate"))
+    step = F.array_position(F.array(*[F.lit(s) for s in steps]), F.col("event_name")).cast("int")
+    at = F.struct(F.col("event_timestamp").alias("t"), F.col("event_id").alias("i"), step.alias("step"))
+    hours = (events.filter(F.col(session).isNotNull() & F.col("event_name").isin(list(steps)))
+             .groupBy(F.col(session).alias("session"), F.date_trunc("hour", "event_timestamp").alias("hour"))
+             .agg(F.array_sort(F.collect_list(at)).alias("events"))
+             .withColumn("after", F.expr(f"aggregate(events, sequence(0, {len(steps)}), (after, e) -> transform(after, k -> IF(k + 1 = e.step, e.step, k)))")))
+    reached = (hours.groupBy("session").agg(F.array_sort(F.collect_list(F.struct("hour", "after"))).alias("hours"))
+               .select(F.expr("aggregate(hours, 0, (k, h) -> h.after[k])").alias("last")))
+    counts = reached.agg(*[F.count_if(F.col("last") >= n).alias(f"_{n}") for n in range(1, len(steps) + 1)])
+    rows = F.array(*[F.struct(F.lit(s).alias("step"), F.lit(n).alias("step_no"), F.col(f"_{n}").alias("sessions")) for n, s in enumerate(steps, 1)])
+    return counts.select("_1", F.explode(rows).alias("r")).select(
+        "r.step", "r.step_no", "r.sessions", F.try_divide(F.col("r.sessions").cast("double"), F.col("_1").cast("double")).alias("rate"))
 
 
 def session_depth(events: DataFrame, session: str = "session_id") -> DataFrame:
@@ -142,12 +128,11 @@ def event_properties(events: DataFrame, schema: T.StructType = PROPERTY_SCHEMA)
     """Typed columns unpacked from the JSON payload; ``parsable`` is false only for
     non-null text that is not a JSON object."""
     strict = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
-    parsed = F.from_json(F.col("properties"), schema, strict)
-    closed = F.when(F.rtrim("properties").endswith("}"), F.col("properties"))  # the parser stops at the object's end
-    as_map = F.from_json(closed, T.MapType(T.StringType(), T.StringType()), strict)
-    ok = F.col("properties").isNull() | as_map.isNotNull()
-    return (events.withColumn("_p", F.when(as_map.isNotNull(), parsed))
-            .select("event_id", "event_name", ok.alias("parsable"), *[F.col(f"_p.{f.name}").alias(f.name) for f in schema]))
+    # The parser stops at an object's end; as the one element of a list, nothing can follow it.
+    alone = F.from_json(F.concat(F.lit("["), F.col("properties"), F.lit("]")), T.ArrayType(T.MapType(T.StringType(), T.StringType())), strict)
+    is_object = F.coalesce((F.size(alone) == 1) & F.get(alone, F.lit(0)).isNotNull(), F.lit(False))
+    return (events.withColumn("_ok", is_object).withColumn("_p", F.when(F.col("_ok"), F.from_json(F.col("properties"), schema, strict)))
+            .select("event_id", "event_name", (F.col("properties").isNull() | F.col("_ok")).alias("parsable"), *[F.col(f"_p.{f.name}").alias(f.name) for f in schema]))
 
 
 def merge_event_logs(events: DataFrame, orders: DataFrame, user_subscriptions: DataFrame) -> DataFrame:
@@ -166,7 +151,6 @@ def merge_event_logs(events: DataFrame, orders: DataFrame, user_subscriptions: D
     return dense_ids(log, ["at", "_k", "ref_id"], id_col="log_id").select("log_id", "user_id", "kind", "ref_id", "at", "name")
 
 
-
 def search_demand(events: DataFrame, k: int = 20, search_event: str = "search") -> DataFrame:
     """Top ``k`` search queries per month, with how often they found nothing.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.operators import business, engagement, finance, fleet, marketing
+from marketlake.operators import business, engagement, finance, fleet
 from marketlake.plans.common import of_kind, orders_now, table
 from marketlake.plans.finance_jobs import AS_OF
 
@@ -81,11 +81,3 @@ def review_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most frequent words of reviews by month and sentiment."""
     return engagement.review_terms(_scored_reviews(spark, data_dir).filter("sentiment IS NOT NULL"))
-
-
-def campaign_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The campaign that brought each diner of a paid channel; a campaign's terms are those of its first report."""
-    campaigns = (table(spark, data_dir, "ad_reports").groupBy("campaign_id")
-                 .agg(F.min_by(F.struct("channel", "start_date", "end_date"), "report_id").alias("c")).select("campaign_id", "c.*"))
-    paid = table(spark, data_dir, "diners").filter(F.col("acquisition_channel").isin(*marketing.PAID_CHANNELS))
-    return marketing.campaign_attribution(paid, campaigns)

@@ -6,5 +6,7 @@ WITH cur AS (
   FROM cur WHERE status = 'completed' AND actual_delivery_mins - estimated_delivery_mins > 10
   UNION ALL
   SELECT updated_at, 'refund', order_id, user_id, zone_id, 'refunded ' || CAST(total AS VARCHAR) FROM cur WHERE status = 'refunded'
+  UNION ALL
+  SELECT t.created_at, 'complaint', t.order_id, t.user_id, c.zone_id, type FROM customer_contacts t LEFT JOIN cur c USING (order_id) WHERE kind = 'ticket'
 )
-SELECT e.*, d.lat, d.lng FROM e LEFT JOIN diners d USING (user_id)
+SELECT e.* REPLACE (coalesce(e.zone_id, d.zone_id) AS zone_id), d.lat, d.lng FROM e LEFT JOIN diners d USING (user_id)

@@ -45,5 +45,5 @@ def current_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order record feed merged into one current row per order."""
     work = _work_folder(spark, "current_orders", data_dir)
     folder, glob = landing(data_dir, "food_orders")
-    order_feed.append_order_feed(spark, folder, f"{work}/log", f"{work}/_log", file_glob=glob)
-    return order_feed.merge_versions(spark, f"{work}/log")
+    order_feed.merge_order_feed(spark, folder, f"{work}/orders", f"{work}/_progress", file_glob=glob)
+    return order_feed.read_orders(spark, f"{work}/orders")

@@ -103,6 +103,9 @@ def model_price_history(docs: DataFrame, source: str | None = "model_catalog") -
     return versions.select("provider_key", "model_key", "version", "cost_input", "cost_output", "valid_from", following.alias("valid_to"), "sightings")
 
 
+# The attributes that port-transit pages are known to have, in the order of the flat table.
+PORT_ATTRIBUTES = ("portname", "year", "vessel_count_tanker", "vessel_count_cargo", "capacity_tanker_dwt", "vessel_count_container")
+
 _INTEGER_TYPE = re.compile(r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\((\d+),0\))$")
 _NUMBER_TYPE = re.compile(r"^(FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$")
 
@@ -124,7 +127,7 @@ def column_type(value_types: list[str]) -> str:
     return "string"
 
 
-def flatten_feature_pages(pages: DataFrame, source: str | None = "port_transits") -> DataFrame:
+def flatten_feature_pages(pages: DataFrame, source: str | None = "port_transits", first: tuple[str, ...] = PORT_ATTRIBUTES) -> DataFrame:
     """One row per ``features[]`` element of feature-collection pages.
 
     Columns are ``doc_id``, ``page``, ``feature_index`` and one column per
@@ -132,8 +135,8 @@ def flatten_feature_pages(pages: DataFrame, source: str | None = "port_transits"
     order. The attribute names and their value types are discovered with two
     grouped aggregations over all features (their result is bounded by the number
     of distinct attribute names, not by the data); the columns then come from the
-    parsed values. Columns are ordered by first appearance (page, document,
-    feature, key position).
+    parsed values. Those named in ``first`` lead, in that order; others follow by
+    first appearance (page, document, feature, key position).
     """
     if source is not None:
         pages = pages.filter(F.col("source") == source)
@@ -152,6 +155,7 @@ def flatten_feature_pages(pages: DataFrame, source: str | None = "port_transits"
                   .select("doc_id", "page", "_fi", F.posexplode(F.map_keys("_fe.attributes")).alias("_kp", "_k"))
                   .groupBy("_k").agg(F.min(F.struct("page", "doc_id", "_fi", "_kp")).alias("_first")))
     schema_rows = kinds.join(first_seen, "_k", "left").orderBy("_first", "_k").collect()
+    schema_rows.sort(key=lambda r: first.index(r["_k"]) if r["_k"] in first else len(first))
 
     attrs = []
     for row in schema_rows:

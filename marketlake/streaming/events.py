@@ -4,8 +4,7 @@ Two chained streaming queries, each restartable from its own checkpoint:
 
 1. ``ingest_events`` reads landed event files, drops re-sent copies of an
    ``event_id`` (state kept for as long as an event may still arrive: four days
-   of event time), and appends the events to a Parquet table partitioned by
-   event date. The file sink's commit log makes each micro-batch land once,
+   of event time), and appends the events to a Parquet table. The file sink's commit log makes each micro-batch land once,
    even when a run is stopped and restarted.
 2. ``stream_sessions`` reads that table as a stream and builds per-user sessions
    with an event-time session window. Late events (up to four days) merge into
@@ -93,6 +92,9 @@ def stream_sessions(spark: SparkSession, table_path: str, sessions_path: str, ch
     A gap of exactly ``gap_minutes`` continues a session: the window gap is one
     microsecond longer, the resolution of the timestamps.
     """
+    # Each task merges the events it has read into sessions before they are dealt by user,
+    # so that a user who sends very many arrives as a few sessions.
+    spark.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
     gap = f"{gap_minutes} minutes 1 microsecond"
     events = (spark.readStream.schema(INGESTED_SCHEMA).parquet(table_path)
               .withColumn("_event_time", _event_time())

@@ -6,6 +6,7 @@ import datetime as dt
 import os
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from marketlake.operators import detectors, finance, fleet, sessions
@@ -64,15 +65,27 @@ def _order_frame(spark, rows):
     return spark.createDataFrame(rows, ORDER_SCHEMA)
 
 
-def test_busy_intervals_merge_overlaps(spark):
+def test_busy_and_shift_minutes_count_overlaps_once(spark):
     # Made-up deliveries of driver 9: two overlapping, one separate; busy from assignment (+3 min).
     orders = _order_frame(spark, [_delivery(1, 9, 0, 30), _delivery(2, 9, 10, 40), _delivery(3, 9, 120, 20)])
-    got = sorted((r["busy_from"], r["busy_to"], r["deliveries"]) for r in fleet.busy_intervals(orders).collect())
-    assert got == [(T0 + dt.timedelta(minutes=3), T0 + dt.timedelta(minutes=50), 2),
-                   (T0 + dt.timedelta(minutes=123), T0 + dt.timedelta(minutes=140), 1)]
-    util = fleet.fleet_utilization(orders).collect()
-    assert sum(r["busy_minutes"] for r in util) == 47 + 17
-    assert all(0 < r["utilization"] <= 1 for r in util)
+    shifts = spark.createDataFrame([(9, 1, T0, T0 + dt.timedelta(minutes=90)), (9, 2, T0 + dt.timedelta(minutes=60), T0 + dt.timedelta(minutes=100)),
+                                    (9, 1, T0, None), (None, 1, T0, T0 + dt.timedelta(minutes=5))], "driver_id long, zone_id long, started_at timestamp_ntz, ended_at timestamp_ntz")
+    util = fleet.fleet_utilization(orders, shifts).collect()
+    assert sum(r["busy_minutes"] for r in util) == pytest.approx(47 + 17)
+    assert sum(r["shift_minutes"] for r in util) == pytest.approx(100)
+    assert all(r["utilization"] is None or 0 <= r["utilization"] <= 1 for r in util)
+
+
+def test_driver_pay_splits_shifts_at_monday(spark):
+    # Driver 4 works from Sunday 23:00 to Monday 02:00, an overlapping shift within; one order on Monday.
+    monday = dt.datetime(2024, 5, 13)
+    rows = [(*_delivery(1, 4, 0, 20)[:5], monday, *_delivery(1, 4, 0, 20)[6:])]
+    hour = dt.timedelta(hours=1)
+    shifts = spark.createDataFrame([(4, monday - hour, monday + 2 * hour), (4, monday - hour / 2, monday + hour), (4, monday, monday)],
+                                   "driver_id long, started_at timestamp_ntz, ended_at timestamp_ntz")
+    got = sorted(map(tuple, fleet.driver_pay(_order_frame(spark, rows), shifts).collect()))
+    assert got == [(4, dt.date(2024, 5, 6), 0, Decimal("0.00"), Decimal("0.00"), 1.0, Decimal("2.00"), Decimal("2.00")),
+                   (4, dt.date(2024, 5, 13), 1, Decimal("0.80"), Decimal("1.00"), 2.0, Decimal("4.00"), Decimal("5.80"))]
 
 
 def _diners_and_orders(spark, burst: bool):
@@ -112,27 +125,29 @@ def test_refund_clusters_quiet_on_flat_control(spark):
     assert detectors.refund_clusters(d, o).count() == 0
 
 
-def test_invoice_aging_bands(spark):
+def test_invoices_follow_their_payments(spark):
     co = spark.createDataFrame([
-        (1, 10, dt.date(2025, 12, 5), Decimal("100.00"), "delivered"),
-        (2, 10, dt.date(2025, 11, 5), Decimal("50.00"), "delivered"),
-        (3, 11, dt.date(2025, 8, 5), Decimal("70.00"), "delivered"),
-        (4, 11, dt.date(2025, 8, 6), Decimal("70.00"), "cancelled"),
+        (1, 10, dt.date(2025, 12, 5), Decimal("100.00"), "delivered"), (2, 10, dt.date(2025, 11, 5), Decimal("50.00"), "delivered"),
+        (3, 11, dt.date(2025, 8, 5), Decimal("70.00"), "delivered"), (4, 11, dt.date(2025, 8, 6), Decimal("70.00"), "cancelled"),
+        (5, 12, dt.date(2025, 9, 1), Decimal("80.00"), "delivered"), (6, 13, dt.date(2025, 9, 1), Decimal("80.00"), "delivered"),
+        (7, 14, dt.date(2025, 10, 31), Decimal("80.00"), "delivered"), (8, 15, dt.date(2025, 10, 1), Decimal("80.00"), "delivered"),
     ], "catering_order_id long, account_id long, order_date date, total decimal(18,2), status string")
-    inv = finance.invoice_status(co, "2026-01-01")
-    got = {r["month"]: r["status"] for r in inv.collect()}
-    assert got == {dt.date(2025, 12, 1): "pending", dt.date(2025, 11, 1): "overdue", dt.date(2025, 8, 1): "overdue"}
+    # In full and late; in two parts, the second on two days; in part only; after the report day.
+    payments = spark.createDataFrame([
+        (12, dt.date(2025, 9, 1), dt.date(2025, 12, 24), Decimal("80.00")),
+        (13, dt.date(2025, 9, 1), dt.date(2025, 10, 4), Decimal("50.00")), (13, dt.date(2025, 9, 1), dt.date(2025, 10, 9), Decimal("10.00")),
+        (13, dt.date(2025, 9, 1), dt.date(2025, 10, 9), Decimal("20.00")), (13, dt.date(2025, 9, 1), dt.date(2025, 10, 20), Decimal("5.00")),
+        (14, dt.date(2025, 10, 1), dt.date(2025, 11, 2), Decimal("79.99")), (15, dt.date(2025, 10, 1), dt.date(2026, 1, 2), Decimal("80.00")),
+        (99, dt.date(2025, 10, 1), dt.date(2025, 11, 2), Decimal("1.00")),
+    ], "account_id long, month date, date date, amount decimal(18,2)")
+    inv = finance.invoice_status(co, payments, "2026-01-01")
+    got = {(r["account_id"], r["month"].month): (r["issued_date"], r["paid_date"], r["status"]) for r in inv.collect()}
+    first = {m: dt.date(2025, m + 1, 1) for m in range(8, 12)} | {12: dt.date(2026, 1, 1)}
+    assert got == {(10, 12): (first[12], None, "pending"), (10, 11): (first[11], None, "overdue"),
+                   (11, 8): (first[8], None, "overdue"), (12, 9): (first[9], dt.date(2025, 12, 24), "paid"), (13, 9): (first[9], dt.date(2025, 10, 9), "paid"),
+                   (14, 10): (first[10], None, "overdue"), (15, 10): (first[10], None, "overdue")}
     aging = {r["band"]: (r["invoices"], r["amount"]) for r in finance.invoice_aging(inv, "2026-01-01").collect()}
-    assert aging == {"0-29": (1, Decimal("100.00")), "30-59": (1, Decimal("50.00")), "90+": (1, Decimal("70.00"))}
-
-
-def test_busy_intervals_merge_across_midnight(spark):
-    # Made-up deliveries of driver 4: one assigned before midnight, one after, overlapping.
-    late = dt.datetime(2024, 5, 6, 23, 40)
-    rows = [_delivery(1, 4, 0, 40), _delivery(2, 4, 30, 30)]
-    rows = [(r[0], r[1], r[2], r[3], r[4], late + dt.timedelta(minutes=(0 if r[0] == 1 else 30)), *r[6:]) for r in rows]
-    got = [(r["busy_from"], r["busy_to"], r["deliveries"]) for r in fleet.busy_intervals(_order_frame(spark, rows)).collect()]
-    assert got == [(late + dt.timedelta(minutes=3), late + dt.timedelta(minutes=60), 2)]
+    assert aging == {"0-29": (1, Decimal("100.00")), "30-59": (1, Decimal("50.00")), "60-89": (2, Decimal("160.00")), "90+": (1, Decimal("70.00"))}
 
 
 def _payment_orders(spark, outage: bool):

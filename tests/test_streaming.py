@@ -87,17 +87,32 @@ def test_order_merge_is_split_and_replay_invariant(spark, odd_dir, tmp_path):
     # Newer half first, then the older half twice.
     landing = str(tmp_path / "landing")
     _land(halves[1], landing, "b1")
-    of.append_order_feed(spark, landing, str(tmp_path / "log"), str(tmp_path / "_log"))
+    of.merge_order_feed(spark, landing, str(tmp_path / "orders"), str(tmp_path / "_progress"))
     _land(halves[0], landing, "b2")
     _land(halves[0], landing, "b3")
-    of.append_order_feed(spark, landing, str(tmp_path / "log"), str(tmp_path / "_log"))
-    got = of.merge_versions(spark, str(tmp_path / "log"))
+    of.merge_order_feed(spark, landing, str(tmp_path / "orders"), str(tmp_path / "_progress"))
+    got = of.read_orders(spark, str(tmp_path / "orders"))
     assert _rows(got) == expected
     # Upserting batch by batch gives the same table.
     step = of.merge_batch(of.merge_batch(None, halves[0]), halves[1])
     assert _rows(of.merge_batch(step, halves[1])) == expected
 
 
+def test_a_small_batch_writes_only_its_days(spark, odd_dir, tmp_path):
+    feed = spark.read.parquet(os.path.join(odd_dir, "food_orders.parquet")).select(*of.ORDER_COLUMNS).filter("created_at IS NOT NULL")
+    landing, table = str(tmp_path / "landing"), tmp_path / "orders"
+    assert of.read_orders(spark, str(table)).count() == 0
+    _land(feed, landing, "b1")
+    of.merge_order_feed(spark, landing, str(table), str(tmp_path / "_progress"))
+    days = {p.name for p in table.iterdir() if p.is_dir()}
+    day = feed.groupBy(F.to_date("created_at").alias("day")).count().orderBy(F.desc("count")).first().day
+    later = feed.filter(F.to_date("created_at") == day).withColumn("status", F.lit("refunded")).withColumn("updated_at", F.lit(dt.datetime(2026, 1, 1)))
+    _land(later, landing, "b2")
+    of.merge_order_feed(spark, landing, str(table), str(tmp_path / "_progress"))
+    assert [d for d in days if len(list((table / d).glob("batch=*"))) > 1] == [f"order_day={day}"]
+    assert _rows(of.read_orders(spark, str(table))) == _rows(of.merge_batch(None, feed.unionByName(later)))
+
+
 def test_jobs_read_only_new_files(spark, odd_dir, tmp_path):
     landing = str(tmp_path / "landing")
     jobs = {"app_events": (stream_jobs.session_stream, "received_at"), "food_orders": (stream_jobs.current_orders, "updated_at")}

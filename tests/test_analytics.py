@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from marketlake.operators import detectors, finance, fleet, sessions
+from marketlake.operators import detectors, finance, fleet, marketing, sampling, sessions
 from marketlake.operators.versions import current_orders
+from marketlake.plans import quality_jobs
 
 T0 = dt.datetime(2024, 5, 6, 12, 0, 0)
 
@@ -194,3 +196,48 @@ def test_event_payloads_that_are_not_json(spark):
     texts = [None, "{}", '{"query": "x"} ', "{'query': 'x'}", '{"query": "x"} junk', '{"query": "x']
     events = spark.createDataFrame([(i, "search", t) for i, t in enumerate(texts)], "event_id long, event_name string, properties string")
     assert [r.parsable for r in sorted(sessions.event_properties(events).collect(), key=lambda r: r.event_id)] == [True, True, True, False, False, False]
+
+
+def test_payloads_are_parsable_only_as_one_whole_object(spark):
+    # Made-up payloads: white space around an object is fine, anything else after it is not.
+    texts = {' {"query":"x"}\n': True, '\t{"query":"x"}\r\n ': True, '{"query":"x"} junk}': False, '{"query":"x"},{"query":"y"}': False, '{"query":"x"}}': False,
+             '{"query":"x"': False, '"x"': False, "[]": False, "": False, "{}": True, '{"query":"a}b]"}': True}
+    rows = [(i, "search", text) for i, text in enumerate([*texts, None])]
+    got = {r.event_id: (r.parsable, r.query) for r in sessions.event_properties(spark.createDataFrame(rows, "event_id long, event_name string, properties string")).collect()}
+    assert [got[i][0] for i in range(len(rows))] == [*texts.values(), True]
+    assert [got[i][1] for i in range(len(rows))] == ["x", "x"] + [None] * 8 + ["a}b]", None]
+
+
+def test_jittered_homes_are_near_and_unbiased(spark):
+    homes = spark.range(20_000).select(F.col("id").alias("user_id"), F.lit(37.5).alias("lat"), F.lit(-122.25).alias("lng"))
+    moved = sampling.jitter_locations(homes, "user_id", sigma=0.005)
+    found = moved.agg(F.avg("lat") - 37.5, F.stddev("lat"), F.avg("lng") + 122.25, F.stddev("lng"), F.max(F.abs(F.col("lat") - 37.5)), F.corr("lat", "lng")).first()
+    assert abs(found[0]) < 2e-4 and abs(found[2]) < 2e-4 and found[4] <= 0.03 and abs(found[5]) < 0.03
+    assert found[1] == pytest.approx(0.005, rel=0.03) and found[3] == pytest.approx(0.005, rel=0.03)
+
+
+def test_activity_weights_of_made_up_diners(spark):
+    # Two students, the second from a channel of lower value; one diner signs up at the cutoff itself.
+    signup, cutoff = dt.datetime(2024, 1, 10), "2024-03-06 00:00:00"
+    diners = spark.createDataFrame([(1, "student", "google", signup), (2, "student", "meta", signup), (3, "student", "google", dt.datetime(2024, 3, 6))],
+                                   "user_id long, segment string, acquisition_channel string, created_at timestamp_ntz")
+    orders = spark.createDataFrame([(1, 1, dt.datetime(2024, 1, 17, 12)), (2, 2, dt.datetime(2024, 2, 7, 12)), (3, 1, dt.datetime(2024, 3, 6))], "order_id long, user_id long, created_at timestamp_ntz")
+    got = {r.user_id: (r.raw_weight, r.weight) for r in marketing.activity_weights(diners, orders, cutoff).collect()}
+    # Active in 2 of 4 member months, one order each, all on Wednesdays; 56 days of tenure.
+    raw = 0.5 * 1 * (1 + 56 / 180) * 7
+    assert set(got) == {1, 2} and got[1][0] == pytest.approx(raw) and got[2][0] == pytest.approx(raw * 0.75 ** 0.5)
+    assert got[1][1] == pytest.approx(1 / (1 + 0.75 ** 0.5))
+
+
+def test_table_summary_counts_stored_rows(spark, small_dir):
+    got = {r["table"]: r["rows"] for r in quality_jobs.table_summary(spark, small_dir).collect()}
+    assert got and all(rows == spark.read.parquet(f"{small_dir}/{name}.parquet").count() for name, rows in got.items())
+
+
+def test_samples_take_the_smallest_draws(spark):
+    rows = spark.range(5_000).select(F.col("id").alias("user_id"), (F.col("id") % 7).alias("n"))
+    ranked = sorted((int(hashlib.md5(f"42:{i}".encode()).hexdigest()[:16], 16), i) for i in range(5_000))
+    assert {r.user_id for r in sampling.sample_exact(rows, 0.1, "user_id").collect()} == {i for _, i in ranked[:500]}
+    labels = {r.user_id: r.label for r in sampling.quota_assign(rows, {"a": 0.1, "b": 0.25, "none": 0.0}, "rest", "user_id").collect()}
+    assert labels == {i: "a" if k < 500 else "b" if k < 1750 else "rest" for k, (_, i) in enumerate(ranked)}
+    assert sampling.sample_exact(rows.limit(0), 0.5, "user_id").count() == 0

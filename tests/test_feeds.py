@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 
@@ -96,3 +97,44 @@ def test_column_type_votes():
     assert feeds.column_type(["BIGINT", "STRING"]) == "string"
     assert feeds.column_type(["DECIMAL(23,0)"]) == "double"
     assert feeds.column_type(["VOID"]) == "string"
+
+
+def _price_history(docs):
+    """The same history from plain dictionaries."""
+    seen = {}
+    for doc in sorted(docs, key=lambda d: (d.fetched_at, d.doc_id)):
+        try:
+            body = json.loads(doc.body)
+        except ValueError:
+            continue
+        for provider, entry in body.items() if isinstance(body, dict) else ():
+            for model, value in ((entry.get("models") or {}) if isinstance(entry, dict) else {}).items():
+                cost = value.get("cost") or {}
+                versions = seen.setdefault((provider, model), [])
+                if not versions or versions[-1][0] != (cost.get("input"), cost.get("output")):
+                    if versions:
+                        versions[-1][2] = doc.fetched_at
+                    versions.append([(cost.get("input"), cost.get("output")), doc.fetched_at, None, 0])
+                versions[-1][3] += 1
+    return sorted(((*key, i, *v[0], *v[1:]) for key, versions in seen.items() for i, v in enumerate(versions, 1)), key=lambda r: r[:3])
+
+
+def test_model_price_history(spark, odd_dir):
+    def doc(i, day, models, source="model_catalog"):
+        body = models if isinstance(models, str) else json.dumps({"p": {"models": models}, "none": {}, "q": {"name": "Q", "models": {"m": {"cost": {"input": 1.0}}}}})
+        return (i, source, 0, dt.datetime(2025, 1, day), body)
+    # Made-up fetches: a price that returns, one that turns null, two at the same time, one cut off, one without the model.
+    rows = [doc(5, 1, {"m": {"cost": {"input": 1, "output": 2}}}), doc(4, 2, {"m": {"cost": {"input": 1.0, "output": 2.0}}}), doc(7, 3, {"m": {"cost": {"input": 3, "output": 2}}}),
+            doc(6, 3, {"m": {}}), doc(8, 4, '{"p": {"models": {"m": {"cost"'), doc(9, 5, {"M": {}}), doc(10, 6, {"m": {"cost": {"input": 1, "output": 2}}}), doc(11, 7, {"m": {}}, "other")]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, page int, fetched_at timestamp_ntz, body string")
+    got = sorted(map(tuple, feeds.model_price_history(docs).collect()), key=lambda r: r[:3])
+    assert got == _price_history([r for r in docs.collect() if r.source == "model_catalog"])
+    assert [r[3:5] for r in got if r[:2] == ("p", "m")] == [(1, 2), (None, None), (3, 2), (1, 2)]
+    given = spark.read.parquet(f"{odd_dir}/feed_docs.parquet").filter("source = 'model_catalog' AND body IS NOT NULL AND fetched_at IS NOT NULL")
+    assert sorted(map(tuple, feeds.model_price_history(given).collect()), key=lambda r: r[:3]) == _price_history(given.collect())
+
+
+def test_port_columns_lead_in_their_known_order(spark, small_dir):
+    flat = feeds.flatten_feature_pages(spark.read.parquet(f"{small_dir}/feed_docs.parquet"))
+    known = [c for c in flat.columns if c in feeds.PORT_ATTRIBUTES]
+    assert flat.columns[:3 + len(known)] == ["doc_id", "page", "feature_index", *[c for c in feeds.PORT_ATTRIBUTES if c in known]]

@@ -13,8 +13,10 @@ first keeps the lists of documents per shingle short, however common a passage i
    A bitmap of each set (the parity of its shingles per bit) bounds from below in how many
    shingles two sets differ, and rules most others out.
 4. Since only the components of the links are asked for, each list is first compared
-   with one member, and then with another. What that joins into a component is not compared again,
-   so a large group of near copies takes about as many comparisons as it has members.
+   with one member, and then with another. In lists that still have many pairs between
+   components, each group is compared with a few likely partners, as long as that joins most
+   of them. What is in one component is not compared again, so a large group of near copies
+   takes about as many comparisons as it has members.
 """
 
 from __future__ import annotations
@@ -23,13 +25,13 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlake.llm.components import components
 from marketlake.llm.counters import counted
 from marketlake.llm.ids import sent_if_few
-from marketlake.llm.words import Texts, lists, mix, sequence_hash, shingles, texts_of
+from marketlake.llm.words import Texts, lists, mix, released, sequence_hash, shingles, texts_of
 from marketlake.session import stored
 
 SHINGLE_WORDS = 5
@@ -37,6 +39,8 @@ MIN_PERCENT = 80
 
 # Counters of the frequency table: 8 MB in all whatever the corpus.
 _COUNTERS = 1 << 20
+# Leaders of a list, and partners that a group is compared with at a time.
+_PARTNERS = 4
 _BITS = ["bits0", "bits1", "bits2", "bits3"]
 
 
@@ -117,7 +121,7 @@ def _prefixes(words: int, percent: int, frequency: np.ndarray) -> Callable:
     sent = SparkSession.getActiveSession().sparkContext.broadcast(frequency)
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in released(batches):
             for t in texts_of(batch.column("text")):
                 hashes, offsets = _sets(t, words, sent.value)
                 n = np.diff(offsets)
@@ -142,6 +146,19 @@ def _links(docs: DataFrame, sets: DataFrame, nodes: DataFrame, words: int, perce
     leads = members.groupBy("group").agg(F.min(F.struct("node", "n", "first_id")).alias("v"))
     u = members.select("group", F.struct("node", "n", "first_id").alias("u"))
 
+    def compared(near: DataFrame) -> DataFrame:
+        """The links between all nodes of each group and the first node of the group it is ``near`` to (group, lead)."""
+        return _verified(docs, near.join(u, "group").join(leads.withColumnRenamed("group", "lead"), "lead").select("u", "v"), words, percent)
+
+    def settled(links: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Where the links so far put each node and group, and the lists whose members are not all in one component."""
+        placed = stored(nodes.join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node")), "shingle_placed")
+        state = placed.groupBy("group").agg(F.min("root").alias("low"), F.max("root").alias("high"),
+                                            *(F.when(F.count(F.lit(1)) == 1, F.min(b)).alias(b) for b in _BITS))
+        placed_lists = listed.join(state, "group")
+        undecided = placed_lists.groupBy("shingle").agg(F.min("low").alias("a"), F.max("high").alias("b")).filter("a < b").select("shingle")
+        return placed, state, stored(placed_lists.join(undecided, "shingle"), "open_lists")
+
     # Each node with the first node of its group, and of the group that leads most of its lists.
     links, still_open = None, listed
     for leader in (F.min("group"), F.max("group")):
@@ -149,19 +166,21 @@ def _links(docs: DataFrame, sets: DataFrame, nodes: DataFrame, words: int, perce
         near = (still_open.join(leaders, "shingle").filter("group != lead").groupBy("group", "lead").agg(F.count(F.lit(1)).alias("lists"))
                           .groupBy("group").agg(F.max_by("lead", F.struct("lists", "lead")).alias("lead"))
                 .union(leads.select("group", F.col("group").alias("lead"))))
-        found = _verified(docs, near.join(u, "group").join(leads.withColumnRenamed("group", "lead"), "lead").select("u", "v"), words, percent)
+        found = compared(near)
         links = found if links is None else links.union(found)
-        placed = stored(nodes.join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node")), "shingle_placed")
-        state = placed.groupBy("group").agg(F.min("root").alias("low"), F.max("root").alias("high"),
-                                            *(F.when(F.count(F.lit(1)) == 1, F.min(b)).alias(b) for b in _BITS))
-        placed_lists = listed.join(state, "group")
-        undecided = placed_lists.groupBy("shingle").agg(F.min("low").alias("a"), F.max("high").alias("b")).filter("a < b").select("shingle")
-        still_open = stored(placed_lists.join(undecided, "shingle"), "open_lists")
+        placed, state, still_open = settled(links)
+
+    # Large groups of near copies that are not all like one leader: each with a few that may well be
+    # like it, again and again while that settles a fifth of the pairs left.
+    before, left, turn = None, _pairs_left(still_open), 0
+    while left > still_open.count() and (before is None or 5 * left < 4 * before):
+        links = links.union(compared(_likely_partners(still_open, percent, turn)))
+        placed, state, still_open = settled(links)
+        before, left, turn = left, _pairs_left(still_open), turn + 1
 
     # All other candidates, but for those in one component by now.
     a, b = still_open.alias("a"), still_open.alias("b")
-    joined = (F.col("a.low") == F.col("a.high")) & (F.col("b.low") == F.col("b.high")) & (F.col("a.low") == F.col("b.low"))
-    pairs = (a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.group") < F.col("b.group")) & ~joined & _reachable(percent))
+    pairs = (a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.group") < F.col("b.group")) & _apart() & _reachable(percent))
              .select(F.col("a.group").alias("group"), F.col("b.group").alias("other")).distinct()
              .union(state.filter("low < high").select("group", F.col("group").alias("other"))))
     u = placed.select("group", F.struct("node", "n", "first_id").alias("u"), F.col("root").alias("u_root"))
@@ -170,6 +189,32 @@ def _links(docs: DataFrame, sets: DataFrame, nodes: DataFrame, words: int, perce
     return links.union(_verified(docs, rest, words, percent))
 
 
+def _pairs_left(lists_: DataFrame) -> int:
+    """About how many pairs of groups share a list and are not in one component yet."""
+    by_root = lists_.groupBy("shingle", "low").agg(F.count(F.lit(1)).cast("double").alias("k"))
+    per_list = by_root.groupBy("shingle").agg(((F.sum("k") * F.sum("k") - F.sum(F.col("k") * F.col("k"))) / 2).alias("pairs"))
+    return int(per_list.agg(F.sum("pairs")).first()[0] or 0)
+
+
+def _likely_partners(lists_: DataFrame, percent: int, turn: int) -> DataFrame:
+    """For each group a few of other components that may be similar enough: group, lead.
+
+    Every list has a few leaders of its own, others at each ``turn``; of those that the sizes,
+    positions and bitmaps allow, a group takes the ones it meets most often.
+    """
+    chosen = F.row_number().over(Window.partitionBy("shingle").orderBy(F.xxhash64("shingle", "group", F.lit(turn)), "group"))
+    a, b = lists_.alias("a"), lists_.withColumn("place", chosen).filter(F.col("place") <= _PARTNERS).alias("b")
+    met = (a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.group") != F.col("b.group")) & _apart() & _reachable(percent))
+           .groupBy(F.col("a.group").alias("group"), F.col("b.group").alias("lead")).agg(F.count(F.lit(1)).alias("lists")))
+    most = F.row_number().over(Window.partitionBy("group").orderBy(F.desc("lists"), "lead"))
+    return met.withColumn("place", most).filter(F.col("place") <= _PARTNERS).select("group", "lead")
+
+
+def _apart() -> Column:
+    """Whether two groups are not in one component yet."""
+    return ~((F.col("a.low") == F.col("a.high")) & (F.col("b.low") == F.col("b.high")) & (F.col("a.low") == F.col("b.low")))
+
+
 def _reachable(percent: int) -> Column:
     """Whether two sets with a common shingle at these places of their orders, and these bitmaps, can be similar enough."""
     n, m = F.col("a.n"), F.col("b.n")
@@ -194,7 +239,7 @@ def _verified(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> Da
 
 def _full_sets(words: int) -> Callable:
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in released(batches):
             for t in texts_of(batch.column("text")):
                 hashes, offsets = _sets(t, words)
                 yield pa.RecordBatch.from_arrays([_node(hashes, offsets), lists(hashes, offsets)], ["node", "shingles"])
@@ -203,7 +248,7 @@ def _full_sets(words: int) -> Callable:
 
 def _similar(percent: int) -> Callable:
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in released(batches):
             keep = []
             for a, b in zip(batch.column("u_set"), batch.column("v_set")):
                 a, b = a.values.to_numpy(), b.values.to_numpy()

@@ -16,14 +16,13 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from marketlake.llm.ids import sent_if_few
-from marketlake.llm.words import IS_SPACE, lists, mix, sequence_hash, shingles, texts_of
+from marketlake.llm.words import IS_SPACE, lists, mix, released, sequence_hash, shingles, texts_of
 from marketlake.session import stored
 
 WINDOW_WORDS = 5
@@ -56,7 +55,7 @@ def features(docs: DataFrame) -> DataFrame:
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = ["doc_id", "host", "content", "version", *FEATURES, "lines", "line_words"]
-    for batch in batches:
+    for batch in released(batches):
         for t in texts_of(batch.column("text")):
             rows = batch.slice(t.lo, t.hi - t.lo)
             n_words = np.diff(t.first)
@@ -171,7 +170,7 @@ def _shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in released(batches):
         for t in texts_of(batch.column("text")):
             hashes, offsets = shingles(t.word_hashes(fold=True), t.first, WINDOW_WORDS)
             sets = [np.unique(hashes[lo:hi]) for lo, hi in zip(offsets, offsets[1:])]
@@ -199,7 +198,7 @@ def _different(enough: int) -> Callable:
 
 
 def _copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in released(batches):
         same = [_copy(a.values.to_numpy(), b.values.to_numpy()) for a, b in zip(batch.column("shingles"), batch.column("other_shingles"))]
         yield batch.select(["version", "other"]).filter(pa.array(same, pa.bool_()))
 
@@ -211,15 +210,17 @@ def clean(docs: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
     """
     verdicts = judge(docs, max_documents).filter("kept").groupBy("content").agg(F.first("furniture").alias("furniture"))
     rows = docs.select(F.struct("*").alias("doc"), F.xxhash64("doc_id", "source", "text").alias("content"))
-    doc = F.col("doc").withField("text", _without_lines("doc.text", "furniture"))
+    # Texts that stay as they are don't leave the JVM.
+    changed = F.when(F.size("furniture") > 0, F.col("doc.text"))
+    doc = F.col("doc").withField("text", F.coalesce(_without_lines(changed, "furniture"), "doc.text"))
     if "n_chars" in docs.columns:
         doc = doc.withField("n_chars", F.length(doc.getField("text")).cast(docs.schema["n_chars"].dataType))
     return rows.join(verdicts, "content").select(doc.alias("doc")).select("doc.*")
 
 
-@F.pandas_udf(StringType())
-def _without_lines(text: pd.Series, furniture: pd.Series) -> pd.Series:
-    return pd.Series([_rewrite(t, set(gone)) if len(gone) else t for t, gone in zip(text, furniture)], dtype=object)
+@F.arrow_udf(StringType())
+def _without_lines(text: pa.Array, furniture: pa.Array) -> pa.Array:
+    return pa.array((_rewrite(t.as_py(), set(gone.as_py())) if t.is_valid else None for t, gone in zip(text, furniture)), pa.string())
 
 
 def _rewrite(text: str, gone: set[int]) -> str:

@@ -20,7 +20,6 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
@@ -28,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from marketlake.llm.ids import sent_if_few
-from marketlake.llm.words import Texts, sequence_hash, texts_of
+from marketlake.llm.words import Texts, released, sequence_hash, texts_of
 from marketlake.session import stored
 
 MIN_WORDS = 50
@@ -95,7 +94,7 @@ def _shared_runs(docs: DataFrame, mixed: DataFrame, min_words: int) -> DataFrame
 
 def _runs(min_words: int) -> Callable:
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in released(batches):
             for t in texts_of(batch.column("text")):
                 rows = batch.slice(t.lo, t.hi - t.lo)
                 places = rows.column("places")
@@ -130,19 +129,19 @@ def without_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     return rows.filter("cuts IS NULL").select("doc").union(cut).select("doc.*")
 
 
-@F.pandas_udf(StringType())
-def _cut(text: pd.Series, first: pd.Series, end: pd.Series) -> pd.Series:
+@F.arrow_udf(StringType())
+def _cut(text: pa.Array, first: pa.Array, end: pa.Array) -> pa.Array:
     """The texts without the words from each first to its end; blank if no word is left."""
-    out = []
-    for value, lows, highs in zip(text, first, end):
+    def cut(value: pa.Scalar, lows: list[int], highs: list[int]) -> bytes:
         t = next(texts_of(pa.array([value])))
         kept, at = [], 0
         for lo, hi in zip(lows, highs):
             kept.append(t.data[at:t.starts[lo]].tobytes())
             at = t.starts[hi] if hi < len(t.starts) else len(t.data)
         left = b"".join([*kept, t.data[at:].tobytes()])
-        out.append(left.decode() if left.strip() else "")
-    return pd.Series(out, dtype=object)
+        return left if left.strip() else b""
+
+    return pa.array((cut(value, lows.as_py(), highs.as_py()) for value, lows, highs in zip(text, first, end)), pa.binary()).cast(pa.string())
 
 
 def _joined(matches: DataFrame) -> DataFrame:
@@ -156,14 +155,14 @@ def _joined(matches: DataFrame) -> DataFrame:
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in released(batches):
         words = [np.diff(t.first) for t in texts_of(batch.column("text"))]
         yield batch.drop_columns("text").append_column("words", pa.array(np.concatenate([np.zeros(0, np.int64), *words]).astype(np.int32)))
 
 
 def _suffixes(min_words: int) -> Callable:
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in released(batches):
             for t in texts_of(batch.column("text")):
                 words = t.word_hashes(fold=False)
                 at = _chosen(t, words, min_words)
@@ -213,7 +212,7 @@ def _neighbours(min_words: int, edges: bool) -> Callable:
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
-        for batch in batches:
+        for batch in released(batches):
             if not batch.num_rows:
                 continue
             if edges and held is None:

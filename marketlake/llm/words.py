@@ -8,6 +8,7 @@ machine and in every run.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -57,6 +58,20 @@ def sequence_hash(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
     return mix((sums[ends] - sums[starts]) * _power("down", _ODD_INVERSE, len(codes) + 1)[starts])
 
 
+def released(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches, with the memory that the work on each has freed handed back to the system.
+
+    A Python worker lives on after its task; what its allocators kept would be missing for the next.
+    """
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    for batch in batches:
+        yield batch
+        del batch
+        pa.default_memory_pool().release_unused()
+        if trim:
+            trim(0)
+
+
 class Texts(NamedTuple):
     """Some texts of a batch: rows lo to hi, their bytes, where each begins, and their words."""
 

@@ -94,13 +94,22 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
     Cuts the lineage: later actions read the stored rows instead of recomputing them,
     and the copy outlives any executor. The file system removes the copy when the
-    application ends.
+    application ends; ``discard`` does so earlier.
     """
     spark = df.sparkSession
     path = job_folder(spark, name)
     df.write.parquet(path)
     remove_at_exit(spark, path)
-    return spark.read.schema(df.schema).parquet(path)
+    copy = spark.read.schema(df.schema).parquet(path)
+    copy.stored_at = path
+    return copy
+
+
+def discard(*copies: DataFrame) -> None:
+    """Remove tables that ``stored`` returned, once nothing that is still to be computed reads them."""
+    for copy in copies:
+        target = copy.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(copy.stored_at)
+        target.getFileSystem(copy.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
 
 
 def remove_at_exit(spark: SparkSession, path: str) -> None:

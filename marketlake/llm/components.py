@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.session import stored
+from marketlake.session import discard, stored
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -25,7 +25,8 @@ def components(edges: DataFrame) -> DataFrame:
         larger = both.join(least, "u").filter("v > u").select(F.col("v").alias("u"), F.col("least").alias("v")).distinct()
         least = larger.groupBy("u").agg(F.min("v").alias("least"))
         smaller = larger.join(least, "u").filter("v != least").select(F.col("v").alias("u"), "least")
-        held = stored(smaller.union(least).distinct().toDF("u", "v"), "components")
+        last, held = held, stored(smaller.union(least).distinct().toDF("u", "v"), "components")
+        discard(last)
         after = _digest(held)
         if after == before:
             return held.toDF("node", "root")

@@ -32,7 +32,7 @@ from marketlake.llm.components import components
 from marketlake.llm.counters import counted
 from marketlake.llm.ids import sent_if_few
 from marketlake.llm.words import Texts, lists, mix, released, sequence_hash, shingles, texts_of
-from marketlake.session import stored
+from marketlake.session import discard, stored
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
@@ -174,8 +174,9 @@ def _links(docs: DataFrame, sets: DataFrame, nodes: DataFrame, words: int, perce
     # like it, again and again while that settles a fifth of the pairs left.
     before, left, turn = None, _pairs_left(still_open), 0
     while left > still_open.count() and (before is None or 5 * left < 4 * before):
-        links = links.union(compared(_likely_partners(still_open, percent, turn)))
+        links, last = links.union(compared(_likely_partners(still_open, percent, turn))), (placed, still_open)
         placed, state, still_open = settled(links)
+        discard(*last)
         before, left, turn = left, _pairs_left(still_open), turn + 1
 
     # All other candidates, but for those in one component by now.
@@ -234,7 +235,9 @@ def _verified(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> Da
                   .mapInArrow(_full_sets(words), "node long, shingles array<long>"), "shingle_sets")
     both = (pairs.select(F.col("u.node").alias("u"), F.col("v.node").alias("v"))
             .join(sets.toDF("v", "v_set"), "v").join(sets.toDF("u", "u_set"), "u"))
-    return stored(both.mapInArrow(_similar(percent), "u long, v long"), "shingle_links")
+    links = stored(both.mapInArrow(_similar(percent), "u long, v long"), "shingle_links")
+    discard(pairs, wanted, sets)
+    return links
 
 
 def _full_sets(words: int) -> Callable:

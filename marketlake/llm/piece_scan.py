@@ -5,8 +5,10 @@ and only if, every two adjacent pieces are the encoding of theirs. A giant docum
 into chunks at several candidate places per boundary. Each chunk yields a transfer matrix:
 for a start and an end place, the first and last piece of the text between them. A
 path through all chunks scores 0 where the pieces that meet at a boundary pass the
-test and minus infinity where they don't; the best path gives the cuts, and every chunk is
-then encoded on its own. The ids equal those of encoding the document whole.
+test and minus infinity where they don't. The matrices of neighbouring chunks are combined,
+then those of neighbouring groups, until one spans the document; each remembers the places
+between its parts. These are handed back down, level by level, so that every chunk learns
+where it begins and ends and is encoded on its own. The ids equal those of encoding the document whole.
 
 No piece holds a space after another character, so a place before a space is always a
 cut: such a boundary has one candidate, and the matrix of a chunk between two of them needs
@@ -34,6 +36,8 @@ CHUNK_CHARS = 32_768
 # A boundary looks this far for a space before it takes several candidates.
 _LOOK_CHARS = 1_024
 _BATCH_TEXTS = 256
+# Neighbouring matrices that one step combines.
+_FAN_IN = 16
 _PIECES = "array<int>"
 
 
@@ -128,8 +132,48 @@ def _encode_texts(model) -> Callable:
     return encode
 
 
+def _best_cuts(matrices: DataFrame, model) -> DataFrame:
+    """For each chunk (giant, node) the candidate places, start and end, that the best path through its text takes.
+
+    Between two places there is one encoding at most, so a matrix has one entry for each pair
+    of candidates, however much text it spans.
+    """
+    def combine(parts: pd.DataFrame) -> pd.DataFrame:
+        meets = lru_cache(maxsize=None)(_loaded(model.value).meets)
+        spans: dict = {}
+        for n, (_, part) in enumerate(parts.sort_values("node").groupby("node")):
+            entries = list(part[["start", "end", "first", "last"]].itertuples(index=False))
+            if not n:
+                spans = {(e.start, e.end): (e.first, e.last, []) for e in entries}
+                continue
+            wider: dict = {}
+            for (start, place), (first, last, between) in spans.items():
+                for e in entries:
+                    if e.start == place and (start, e.end) not in wider and meets(last, e.first):
+                        wider[start, e.end] = (first, e.last, [*between, place])
+            spans = wider
+        return pd.DataFrame([(parts["giant"].iloc[0], parts["node"].iloc[0] // _FAN_IN, *ends, *found) for ends, found in spans.items()],
+                            columns=["giant", "node", "start", "end", "first", "last", "between"])
+
+    levels, top = [], matrices.agg(F.max("node")).first()[0] or 0
+    while top or not levels:
+        below = levels[-1] if levels else matrices
+        levels.append(stored(below.groupBy("giant", F.floor(F.col("node") / _FAN_IN)).applyInPandas(
+            combine, "giant long, node int, start int, end int, first int, last int, between array<int>"), "giant_spans"))
+        top //= _FAN_IN
+    # A whole text has one place to start and one to end.
+    chosen = levels[-1].select("giant", "node", "start", "end")
+    for level in reversed(levels):
+        places = F.concat(F.array("start"), "between", F.array("end"))
+        parts = chosen.join(level, ["giant", "node", "start", "end"]).select("giant", "node", places.alias("places"))
+        chosen = (parts.select("giant", "node", "places", F.explode(F.sequence(F.lit(0), F.size("places") - 2)).alias("part"))
+                  .select("giant", (F.col("node") * _FAN_IN + F.col("part")).alias("node"), F.get("places", F.col("part")).alias("start"),
+                          F.get("places", F.col("part") + 1).alias("end")))
+    return chosen
+
+
 def _encode_giants(rows: DataFrame, model, chunk_chars: int) -> DataFrame:
-    """Chunks of the giant texts spread over tasks: matrices, best path, and each chunk encoded on its own."""
+    """Chunks of the giant texts spread over tasks: matrices, the best cuts, and each chunk encoded on its own."""
     def chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pieces = _loaded(model.value)
         for batch in batches:
@@ -147,20 +191,7 @@ def _encode_giants(rows: DataFrame, model, chunk_chars: int) -> DataFrame:
                      for giant, chunk, starts, ends, text in batch.itertuples(index=False)
                      for i, a in enumerate(starts) for j, b in enumerate(ends)
                      for ids in [(pieces.inner if chunk else pieces.model.encode)(text[a:b])]]
-            yield pd.DataFrame(found, columns=["giant", "chunk", "start", "end", "first", "last"])
-
-    def best_path(matrices: pd.DataFrame) -> pd.DataFrame:
-        pieces = _loaded(model.value)
-        steps = [list(m[["start", "end", "first", "last"]].itertuples(index=False)) for _, m in matrices.sort_values("chunk").groupby("chunk")]
-        reached: list[dict] = [{(s.end, s.last): (s, None) for s in steps[0]}]
-        for step in steps[1:]:
-            reached.append({(s.end, s.last): (s, before) for s in step for before in reached[-1]
-                            if before[0] == s.start and pieces.meets(before[1], s.first)})
-        path, state = [], next(iter(reached[-1]))
-        for level in reversed(reached):
-            step, state = level[state]
-            path.append((step.start, step.end))
-        return pd.DataFrame({"giant": matrices["giant"].iloc[0], "chunk": sorted(set(matrices["chunk"])), "start": [a for a, _ in path[::-1]], "end": [b for _, b in path[::-1]]})
+            yield pd.DataFrame(found, columns=["giant", "node", "start", "end", "first", "last"])
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pieces = _loaded(model.value)
@@ -173,10 +204,10 @@ def _encode_giants(rows: DataFrame, model, chunk_chars: int) -> DataFrame:
         chunks, "doc_id long, giant long, chunk int, starts array<int>, ends array<int>, text string"), "giant_chunks")
     # Only texts with a boundary that has several candidates need matrices.
     open_texts = cut.filter("size(starts) > 1").select("giant").distinct()
-    paths = (cut.join(open_texts, "giant", "left_semi").select("giant", "chunk", "starts", "ends", "text").repartition("giant", "chunk")
-             .mapInPandas(transfers, "giant long, chunk int, start int, end int, first int, last int")
-             .groupBy("giant").applyInPandas(best_path, "giant long, chunk int, start int, end int"))
-    chosen = cut.join(paths, ["giant", "chunk"], "left").select(
+    open_chunks = cut.join(open_texts, "giant", "left_semi").select("giant", "chunk", "starts", "ends", "text")
+    matrices = stored(open_chunks.repartition("giant", "chunk").mapInPandas(transfers, "giant long, node int, start int, end int, first int, last int"), "giant_matrices")
+    paths = _best_cuts(matrices, model)
+    chosen = cut.join(paths.withColumnRenamed("node", "chunk"), ["giant", "chunk"], "left").select(
         "doc_id", "giant", "chunk", "text", F.coalesce(F.get("starts", "start"), F.lit(0)).alias("begin"),
         F.coalesce(F.get("ends", "end"), F.element_at("ends", 1)).alias("stop"))
     done = chosen.mapInPandas(encode, f"doc_id long, giant long, chunk int, pieces {_PIECES}")

@@ -21,7 +21,7 @@ def test_giant_texts_have_the_ids_of_whole_texts(spark):
     rng = random.Random(3)
     spaced = " ".join("".join(rng.choices("etaoin shrdlu,.\n", k=rng.randrange(1, 12))) for _ in range(3000))
     solid = "".join(rng.choices(["the", "ing", "a", "tion", "é", "漢", "字", "0", "x", "er", "①"], k=9000))
-    texts = [spaced, solid, "a" * 9000, solid[:7000] + " " * 4000 + spaced, " " * 9000, "漢" * 5000, "short", "", None, " lead", "a  b "]
+    texts = [spaced, solid * 5, "a" * 9000, solid[:7000] + " " * 4000 + spaced, " " * 9000, "漢" * 5000, "short", "", None, " lead", "a  b "]
     docs = documents(spark, [(i, t, "s", 0) for i, t in enumerate(texts)] + [(None, spaced, None, None), (0, spaced, "s", 0)],
                      pieces="string", giant="int", chunk="int")
     whole = sentencepiece.SentencePieceProcessor(model_file=piece_scan.model_path())

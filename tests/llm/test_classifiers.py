@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
+from itertools import combinations
+
+import pytest
 
 from marketlake.llm import importance_sampling, jobs, license_scan, url_rules
 from tests.llm.rows import documents
@@ -53,6 +57,43 @@ def test_urls_and_explicit_rules(spark, sf_dir):
     assert url_rules.judge(pages.limit(0)).count() == 0
 
 
+def test_mined_rules_equal_a_plain_count(spark):
+    rng = random.Random(5)
+    urls = []
+    for i in range(1500):
+        host = rng.choice(["a.com", "b.com", "example.com", "net", "x.net", "c.org", "d.org"])
+        start = rng.choice(["en/", "es/", "fr/", ""])
+        urls.append(f"http://{host}/{start}" + "/".join(rng.choices(["shop", "news", "ads", "blog", "cheap"], k=rng.randrange(4))))
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = url_rules.judge(pages, min_support=0.02, min_confidence=0.8).collect()
+
+    def parts(r):
+        return sorted({f"host:{x}" for x in r.host.split(".")} | {f"path:{x}" for x in r.path.split("/") if x})
+
+    judged = [(parts(r), r.verdict) for r in got if r.rule]
+    held, blocked = Counter(), Counter()
+    for tokens, verdict in judged:
+        for n in (1, 2, 3):
+            for some in combinations(tokens, n):
+                held[some] += 1
+                blocked[some] += verdict == "block"
+    for r in got:
+        if not r.rule:
+            sure = [(max(b, n - b) / n, "block" if 2 * b > n else "allow") for k in (1, 2, 3) for some in combinations(parts(r), k)
+                    for n, b in [(held[some], blocked[some])] if max(b, n - b) >= 0.02 * len(judged) and max(b, n - b) >= 0.8 * n]
+            best = max((c for c, _ in sure), default=None)
+            assert r.confidence == pytest.approx(best) if sure else r.confidence is None
+            assert (r.confidence, r.verdict) in [(pytest.approx(c), v) for c, v in sure] if sure else r.verdict == "allow"
+
+
+def test_long_urls_are_judged(spark):
+    path = "/".join(f"part{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(300))
+    urls = ([f"http://x{i}.com/{path}" for i in range(30)] + [f"http://a.net/es/{path}" for _ in range(30)] + [f"http://b.net/es/solo{path}"]
+            + [f"http://c.org/{path}", f"http://c.org/es/{path}", "http://c.org/" + "a/b" * 50_000] + [f"http://y.com/{i}" for i in range(40)])
+    got = {r.page_id: r.verdict for r in url_rules.judge(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")).collect()}
+    assert [got[i] for i in range(61, 64)] == ["allow", "block", "allow"]
+
+
 def test_licences_of_the_sample_and_odd_rows(spark, sf_dir):
     want = Counter()
     for r in spark.read.parquet(f"{sf_dir}/documents.parquet").collect():

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlake.llm import (collocations, importance_sampling, language_id, license_scan, line_quality, merkle_manifest, neighbour_graph, piece_scan, shard_table, shingle_join,
                             source_mix, sparse_suffixes, url_rules)
+from marketlake.session import job_folder, remove_at_exit
 from marketlake.sources.tables import read_table
 
 
@@ -26,9 +27,12 @@ def source_mix_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shard of every document; documents without an id are spread by source and length."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "n_chars")
-    return shard_table.placed(docs, "doc_id", shard_table.shard_names(), spread=("source", "n_chars")).select("doc_id", "shard")
+    """Writes every document to its shard and returns which one that is; documents without an id are spread by source and text."""
+    placed = shard_table.placed(read_table(spark, data_dir, "documents"), "doc_id", shard_table.shard_names(), spread=("source", "text"))
+    folder = job_folder(spark, "document_shards")
+    written = shard_table.write_shards(placed, folder)
+    remove_at_exit(spark, folder)
+    return written.select("doc_id", "shard")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,7 +59,11 @@ def shard_names(n: int = SHARDS) -> list[str]:
     return [f"shard-{i:05d}" for i in range(n)]
 
 
-def write_shards(rows: DataFrame, path: str, files_per_shard: int = 1) -> None:
-    """Write placed rows as one Parquet folder per shard, ``shard=NAME`` below ``path``, which must not exist."""
-    dealt = F.pmod(F.xxhash64(*[c for c in rows.columns if c != "shard"]), F.lit(files_per_shard))
-    rows.repartition("shard", dealt).write.partitionBy("shard").parquet(path)
+def write_shards(rows: DataFrame, path: str) -> DataFrame:
+    """Write placed rows as one Parquet folder per shard, ``shard=NAME`` below ``path``, which must not exist, and read them back.
+
+    Rows are gathered by shard; adaptive execution splits a large shard over several tasks,
+    each with a file of its own, so no task grows with the data.
+    """
+    rows.hint("rebalance", "shard").write.partitionBy("shard").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)

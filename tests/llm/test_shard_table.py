@@ -23,10 +23,12 @@ def test_table_is_even_and_stable():
 
 
 def test_every_document_is_placed_evenly(spark, sf_dir):
-    got = jobs.document_shards(spark, sf_dir)
-    assert "Python" not in got._jdf.queryExecution().toString()
-    rows = got.collect()
-    assert len({r.doc_id for r in rows}) == len(rows) == spark.read.parquet(f"{sf_dir}/documents.parquet").count()
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    assert "Python" not in shard_table.placed(docs, "doc_id", shard_table.shard_names())._jdf.queryExecution().toString()
+    rows = jobs.document_shards(spark, sf_dir).collect()
+    table = shard_table.fill_table(shard_table.shard_names())
+    slots = docs.selectExpr("doc_id", f"pmod(xxhash64(doc_id), {len(table)}) AS slot").collect()
+    assert sorted(rows) == sorted((r.doc_id, f"shard-{table[r.slot]:05d}") for r in slots)
     assert len({r.shard for r in rows}) > 120
 
 
@@ -38,6 +40,8 @@ def test_odd_rows_and_files(spark, tmp_path):
     shares = Counter(r.shard for r in got.collect())
     assert set(shares) == {"a", "b", "c"} and max(shares.values()) < 250
     assert len({r.shard for r in got.filter("doc_id = 7").collect()}) == 1
-    shard_table.write_shards(got, str(tmp_path / "out"), files_per_shard=2)
+    back = shard_table.write_shards(got, str(tmp_path / "out"))
+    assert back.columns == got.columns and Counter(back.collect()) == Counter(got.collect())
     assert Counter(r.shard for r in spark.read.parquet(str(tmp_path / "out")).collect()) == shares
+    assert shard_table.write_shards(got.limit(0), str(tmp_path / "none")).count() == 0
     assert shard_table.placed(docs.limit(0), "doc_id", ["a"]).count() == 0

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.operators import consumers, profiles
+from marketlake.operators import consumers, profiles, release
 from marketlake.plans.common import orders_now, table
+from marketlake.session import job_folder
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,3 +72,9 @@ def diner_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One wide row per diner from orders, passes, app use, messages, reviews and support."""
     return profiles.diner_profile(table(spark, data_dir, "diners"), orders_now(spark, data_dir), table(spark, data_dir, "user_subscriptions"),
                                   table(spark, data_dir, "app_events"), table(spark, data_dir, "customer_contacts"), as_of="2026-01-01")
+
+
+def anonymized_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Diners and their orders published under pseudonyms, in groups of at least five; a new secret per run."""
+    return release.anonymized_release(table(spark, data_dir, "diners"), table(spark, data_dir, "zones"), orders_now(spark, data_dir),
+                                      secrets.token_hex(32), job_folder(spark, "anonymized_release"))

@@ -21,3 +21,8 @@ def port_feed_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prices of every model of the landed catalog documents, one row per period in which they stayed the same."""
     return feeds.model_price_history(table(spark, data_dir, "feed_docs"))
+
+
+def port_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ships and cargo capacity per port, year and vessel type, from the newest usable fetch of each page."""
+    return feeds.port_traffic(table(spark, data_dir, "feed_docs"))

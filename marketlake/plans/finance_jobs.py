@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.operators import build, finance
+from marketlake.operators import build, finance, passes, settlements
 from marketlake.operators.revenue import month_range
 from marketlake.plans.common import of_kind, orders_now, table
 
@@ -93,3 +93,13 @@ def department_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headcount and payroll by department at each month end, up to the last month with any record but budgets."""
     _, last = month_range((table(spark, data_dir, "company_records").filter("kind != 'budget'"), "date"))
     return finance.department_costs(_employees(spark, data_dir), None, last)
+
+
+def restaurant_settlements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly payout statement per restaurant, later refunds taken back and debts carried forward."""
+    return settlements.restaurant_settlements(table(spark, data_dir, "food_orders"))
+
+
+def pass_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Income of delivery passes against fees waived and discounts given, by plan and month."""
+    return passes.pass_profit(orders_now(spark, data_dir), table(spark, data_dir, "user_subscriptions"), table(spark, data_dir, "subscription_plans"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.operators import baskets, merchants, ordering, pricing, quality
+from marketlake.operators import baskets, merchants, ordering, pricing, quality, suggestions
 from marketlake.operators import promotions as promo
 from marketlake.plans.common import orders_now, table
 
@@ -127,3 +127,8 @@ def restaurant_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products on the same completed orders, with support, confidence and lift."""
     return baskets.product_pairs(orders_now(spark, data_dir), table(spark, data_dir, "order_lines"))
+
+
+def restaurant_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten restaurants for every diner that they have not tried and that diners of the same taste order from."""
+    return suggestions.restaurant_suggestions(orders_now(spark, data_dir), table(spark, data_dir, "restaurants"))

@@ -10,10 +10,12 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketlake.operators.versions import latest_version
+
 # A model entry of the model catalog, as far as the flat table uses it.
 MODEL_SCHEMA = T.StructType([
     T.StructField("id", T.StringType()),
@@ -164,3 +166,34 @@ def flatten_feature_pages(pages: DataFrame, source: str | None = "port_transits"
         value = F.col("_a").getItem(name)
         attrs.append(F.try_variant_get(value, "$", typ).alias(name))
     return features.select("doc_id", "page", F.col("feature_index").cast("int"), *attrs)
+
+
+def port_traffic(docs: DataFrame, source: str | None = "port_transits") -> DataFrame:
+    """Ships and cargo capacity per port, year and vessel type, from the newest usable fetch of each page.
+
+    A fetch is usable if its body is a JSON object with features; of a page's usable ones
+    the latest counts, then the highest ``doc_id``. The vessel types are those that the
+    attributes name (``vessel_count_<type>``, with an optional ``capacity_<type>_dwt``). A
+    feature without a count for a type says nothing about that type. ``share`` is a type's
+    part of all vessels of its port and year, null if there are none.
+    """
+    if source is not None:
+        docs = docs.filter(F.col("source") == source)
+    features = F.try_variant_get(F.try_parse_json("body"), "$.features", "array<variant>")
+    usable = docs.select("page", "fetched_at", "doc_id", features.alias("features")).filter(F.size("features") > 0)
+    newest = latest_version(usable, "page", "fetched_at", ["doc_id"])
+    attributes = (newest.select(F.explode("features").alias("feature"))
+                  .select(F.try_variant_get("feature", "$.attributes", "map<string,variant>").alias("a")))
+
+    def value(key: Column, kind: str) -> Column:
+        return F.try_variant_get(F.try_element_at("a", key), "$", kind)
+
+    named = attributes.select(value(F.lit("portname"), "string").alias("portname"), value(F.lit("year"), "bigint").alias("year"), "a", F.explode(F.map_keys("a")).alias("key"))
+    counts = (named.withColumn("vessel_type", F.regexp_extract("key", "^vessel_count_(.+)$", 1)).filter(F.col("vessel_type") != "")
+              .select("portname", "year", "vessel_type", value(F.col("key"), "bigint").alias("vessels"),
+                      value(F.concat(F.lit("capacity_"), F.col("vessel_type"), F.lit("_dwt")), "double").alias("capacity"))
+              .filter(F.col("vessels").isNotNull()))
+    per_type = (counts.groupBy("portname", "year", "vessel_type")
+                .agg(F.count(F.lit(1)).alias("reports"), F.sum("vessels").alias("vessels"), F.sum("capacity").alias("capacity_dwt")))
+    all_types = F.sum("vessels").over(Window.partitionBy("portname", "year"))
+    return per_type.withColumn("share", F.try_divide(F.col("vessels").cast("double"), all_types.cast("double")))

@@ -1,23 +1,25 @@
 """Finding licence notices in texts.
 
-Punctuation at the edges of words does not count. A short notice is found as it stands, word
-by word: one other word in it can name another licence. For the longer ones
-each text is covered with overlapping windows. A notice of up to n word pairs lies wholly in
-some window of 2n, of which it is at least a quarter; each of BANDS minimum hashes then
-agrees with the notice's with that chance or more, so that a notice is missed with a chance of
-at most 0.75 ** 48, one in a million. Windows that agree in one hash are compared with the
-notice exactly: the share of its word pairs that the window holds decides.
+Punctuation at the edges of words does not count. Each text is covered with overlapping
+windows. A notice of up to n word pairs, n a power of two, lies wholly in some window of 2n,
+of which it is over a quarter; each of BANDS minimum hashes then agrees with the notice's
+with that chance or more, so that a whole notice is missed with a chance of at most
+0.75 ** 48, one in a million, and one of which a fifth has changed with four in 100,000.
+Windows that agree in one hash are compared with the notice exactly. Of a long notice the
+share of its word pairs that the window holds decides. A short one must be there word by
+word: one other word in it can name another licence.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from marketlake.llm.words import Texts, mix, sequence_hash, shingles, texts_of
+from marketlake.llm.words import Texts, mix, shingles, texts_of
 
 BANDS = 48
 MIN_CONTAINED = 0.8
@@ -119,53 +121,96 @@ def licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES, min_containe
     return docs.select("doc_id", "text").mapInArrow(_scan(notices, min_contained), "doc_id long, license string, contained double, first_word long")
 
 
+class _Notice(NamedTuple):
+    name: str
+    pairs: np.ndarray  # hashes of its word pairs, in order
+    short: bool
+
+
 def _scan(notices: Mapping[str, str], min_contained: float) -> Callable:
-    by_size: dict[int, list[tuple[str, np.ndarray]]] = {}
-    short: dict[int, dict[int, str]] = {}
+    by_size: dict[int, list[_Notice]] = {}
     for name, phrases in notices.items():
         for t in texts_of(pa.array(phrases.split("\n"))):
             words, first, _ = _bare_words(t)
             pairs, offsets = shingles(words, first, 2, short=False)
-            for lo, hi, begin, end in zip(offsets, offsets[1:], first, first[1:]):
+            for lo, hi in zip(offsets, offsets[1:]):
                 if lo == hi:
                     raise ValueError(f"a notice of {name} has fewer than two words")
-                if end - begin <= SHORT_WORDS:
-                    short.setdefault(int(end - begin), {})[int(sequence_hash(words, np.array([begin]), np.array([end]))[0])] = name
-                    continue
-                by_size.setdefault(1 << max(1, int(hi - lo - 1).bit_length()), []).append((name, np.unique(pairs[lo:hi])))
-    lookup = {n: np.array([[(pairs * seed).min() for seed in _SEEDS] for _, pairs in group]) for n, group in by_size.items()}
+                by_size.setdefault(1 << int(hi - lo - 1).bit_length(), []).append(_Notice(name, pairs[lo:hi], hi - lo < SHORT_WORDS))
+    least = {n: np.array([[(notice.pairs * seed).min() for seed in _SEEDS] for notice in group]) for n, group in by_size.items()}
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found: dict[tuple[int, str], tuple[float, int]] = {}
+            found: dict[tuple[int, str], tuple[float, int]] = {}  # the greatest share, and minus the first word's place
             for t in texts_of(batch.column("text")):
                 words, first, place = _bare_words(t)
-                for k, names in short.items():
-                    runs, offsets = shingles(words, first, k, short=False)
-                    for at in np.flatnonzero(np.isin(runs, np.array(list(names), dtype=np.uint64))):
-                        i = int(np.searchsorted(offsets, at, "right")) - 1
-                        begin, key = int(place[first[i] + at - offsets[i]]), (t.lo + i, names[int(runs[at])])
-                        found[key] = (1.0, min(begin, found.get(key, (1.0, begin))[1]))
                 pairs, offsets = shingles(words, first, 2, short=False)
-                for n, group in by_size.items():
-                    for notice, begin in _candidates(pairs, lookup[n], n):
-                        name, wanted = group[notice]
-                        text = int(np.searchsorted(offsets, begin, "right")) - 1
-                        last = int(np.searchsorted(offsets, min(begin + 2 * n, len(pairs)) - 1, "right")) - 1
-                        for i in range(text, last + 1):  # a window may reach into the next texts
-                            lo, hi = max(begin, offsets[i]), min(begin + 2 * n, offsets[i + 1])
-                            share = np.isin(wanted, pairs[lo:hi]).mean() if lo < hi else 0.0
-                            key = (t.lo + i, name)
-                            if share >= min_contained and share > found.get(key, (0.0, 0))[0]:
-                                found[key] = (float(share), int(place[first[i] + lo - offsets[i]]))
+                for n, which, begins in _candidates(pairs, least):
+                    notice = by_size[n][which]
+                    match = _whole if notice.short else _shares
+                    for text, at, share in match(notice.pairs, pairs, offsets, begins, 2 * n):
+                        key, seen = (t.lo + text, notice.name), (share, -int(place[first[text] + at - offsets[text]]))
+                        if share >= min_contained and seen > found.get(key, (0.0, 0)):
+                            found[key] = seen
             rows = sorted(found)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array([i for i, _ in rows], pa.int64())), pa.array([name for _, name in rows], pa.string()),
-                 pa.array([found[r][0] for r in rows], pa.float64()), pa.array([found[r][1] for r in rows], pa.int64())],
+                 pa.array([found[r][0] for r in rows], pa.float64()), pa.array([-found[r][1] for r in rows], pa.int64())],
                 ["doc_id", "license", "contained", "first_word"])
     return scan
 
 
+def _candidates(pairs: np.ndarray, least: Mapping[int, np.ndarray]) -> Iterator[tuple[int, int, np.ndarray]]:
+    """(n, notice, begins): the windows of 2n word pairs, one every n, that agree with a notice in a minimum hash.
+
+    The minima of twice as long blocks come from those of the shorter ones.
+    """
+    if not len(pairs):
+        return
+    found: dict[int, list[np.ndarray]] = {n: [] for n in least}
+    for band, seed in enumerate(_SEEDS):
+        blocks, n = pairs * seed, 1
+        while n <= max(least):
+            if n in least:
+                wanted = least[n][:, band]
+                marked = np.zeros(4096, dtype=bool)
+                marked[wanted & np.uint64(4095)] = True
+                windows = np.minimum(blocks, np.append(blocks[1:], blocks[-1]))
+                near = np.flatnonzero(marked[windows & np.uint64(4095)])
+                notice, at = np.nonzero(wanted[:, None] == windows[near])
+                found[n].append(notice * len(pairs) + near[at] * n)
+            blocks = np.minimum(blocks[::2], np.append(blocks[1::2], blocks[-1])[:(len(blocks) + 1) // 2])
+            n *= 2
+    for n, codes in found.items():
+        notices, begins = np.divmod(np.unique(np.concatenate(codes)), len(pairs))
+        for notice in np.unique(notices):
+            yield n, int(notice), begins[notices == notice]
+
+
+def _whole(wanted: np.ndarray, pairs: np.ndarray, offsets: np.ndarray, begins: np.ndarray, width: int) -> Iterator[tuple[int, int, float]]:
+    """(text, place, 1.0) wherever the notice stands word by word in one of the windows."""
+    at = np.unique(begins[:, None] + np.arange(width))
+    at = at[at <= len(pairs) - len(wanted)]
+    for i, pair in enumerate(wanted):
+        at = at[pairs[at + i] == pair]
+    texts = np.searchsorted(offsets, at, "right") - 1
+    for text, place in zip(texts, at):
+        if place + len(wanted) <= offsets[text + 1]:
+            yield int(text), int(place), 1.0
+
+
+def _shares(wanted: np.ndarray, pairs: np.ndarray, offsets: np.ndarray, begins: np.ndarray, width: int) -> Iterator[tuple[int, int, float]]:
+    """(text, place, share) for each window: how much of the notice's word pairs it holds."""
+    wanted = np.unique(wanted)
+    for begin in begins:
+        end = min(begin + width, len(pairs))
+        text, last = np.searchsorted(offsets, [begin, end - 1], "right") - 1
+        for i in range(text, last + 1):  # a window may reach into the next texts
+            lo, hi = max(begin, offsets[i]), min(end, offsets[i + 1])
+            if lo < hi:
+                yield i, int(lo), float(np.isin(wanted, pairs[lo:hi]).mean())
+
+
 def _bare_words(t: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of the words without punctuation at their edges, where each text's begin, and each word's place in its text.
 
@@ -182,17 +227,3 @@ def _bare_words(t: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     first = np.searchsorted(kept, t.first)
     bare = t._replace(starts=at[lo[kept]], ends=at[hi[kept] - 1] + 1, first=first)
     return bare.word_hashes(fold=True), first, kept - np.repeat(t.first[:-1], np.diff(first))
-
-
-def _candidates(pairs: np.ndarray, lookup: np.ndarray, n: int) -> set[tuple[int, int]]:
-    """(notice, begin) of the windows of 2n word pairs, one every n, that agree with a notice in a minimum hash."""
-    found: set[tuple[int, int]] = set()
-    if not len(pairs):
-        return found
-    blocks = np.arange(0, len(pairs), n)
-    for band, seed in enumerate(_SEEDS):
-        least = np.minimum.reduceat(pairs * seed, blocks)
-        least[:-1] = np.minimum(least[:-1], least[1:])
-        for notice, value in enumerate(lookup[:, band]):
-            found.update((notice, int(blocks[i])) for i in np.flatnonzero(least == value))
-    return found

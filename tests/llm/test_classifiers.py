@@ -124,3 +124,23 @@ def test_licences_in_other_wordings(spark):
     got = license_scan.licenses(documents(spark, [(i, text, "s", 1) for i, (_, text) in enumerate(rows)])).collect()
     assert sorted((r.doc_id, r.license) for r in got) == [(i, name) for i, (name, _) in enumerate(rows) if name]
     assert {r.first_word for r in got if r.doc_id == 1} == {4}
+
+
+def test_whole_licence_texts_are_templates(spark):
+    """A licence of 400 words is found with every twentieth word changed, not with every second one, and also within a very long text."""
+    words = [f"term{i % 250}x{i % 7}" for i in range(400)]
+    changed = {share: " ".join("other" if i % share == 0 else w for i, w in enumerate(words)) for share in (20, 2)}
+    long = " ".join(f"w{i}" for i in range(300_000))
+    texts = [" ".join(words), changed[20], changed[2], f"{long} {changed[20]} {long}", " ".join(words[:150])]
+    docs = documents(spark, [(i, text, "s", 1) for i, text in enumerate(texts)])
+    got = {r.doc_id: r for r in license_scan.licenses(docs, {"made-up": " ".join(words)}).collect()}
+    assert set(got) == {0, 1, 3} and got[0].contained == 1.0
+    assert 300_000 - 512 <= got[3].first_word <= 300_000
+
+
+def test_every_notice_is_found_anywhere(spark):
+    """Each notice at each of 40 places among other words, against a search for its words."""
+    notices = [(name, line) for name, lines in license_scan.NOTICES.items() for line in lines.split("\n")]
+    rows = [(i * 100 + k, " ".join(["x"] * k + [line] + [f"y{j}" for j in range(9)]), name) for i, (name, line) in enumerate(notices) for k in range(40)]
+    got = {(r.doc_id, r.license) for r in license_scan.licenses(documents(spark, [(i, text, "s", 1) for i, text, _ in rows])).collect()}
+    assert {(i, name) for i, _, name in rows} <= got

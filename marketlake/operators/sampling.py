@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from decimal import Decimal
+from functools import reduce
 from itertools import accumulate
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,24 +28,36 @@ def _key_col(key) -> Column:
     return F.col(key) if isinstance(key, str) else key
 
 
-def _placed(drawn: DataFrame, draw: str, key: str, cuts: Callable[[Column], list[Column]], group: list[str]) -> DataFrame:
-    """Each row's place (from 1) in its group by (draw, key), as exact as the cutoffs need, and the cutoffs.
+def _shared_out(drawn: DataFrame, draw: str, key: str, cuts: Callable[[Column], list[Column]], group: list[str]) -> DataFrame:
+    """Each row with the number of cutoffs it lies behind, in column ``_share``, by its group's order of (draw, key).
 
-    ``cuts`` gives the places after which a row may be treated otherwise, ascending, from the
-    number of rows in the group. They are in column ``_cuts``, the place in ``_place``. Rows are
-    summed up by leading digits of the draw, to 4,096 counts a group. Where no cutoff falls
-    among the rows of such a bucket, they all take its first place; the others are ranked.
+    ``cuts`` gives the places after which a row is treated otherwise, ascending, from the
+    number of rows in the group. Rows are summed up by leading digits of the draw, to 4,096
+    counts a group; of these only the buckets that a cutoff falls in are kept, one row a
+    group. Rows of other buckets lie before or behind a cutoff as a whole; only those in a
+    bucket that a cutoff divides are ranked.
     """
-    drawn = drawn.withColumn("_bucket", F.expr(f"`{draw}` DIV {1 << (64 - BUCKET_BITS)}"))
-    upto = Window.partitionBy(*group).orderBy("_bucket")
-    counts = stored(drawn.groupBy(*group, "_bucket").agg(F.count(F.lit(1)).alias("_n")), "draw_counts")
-    counts = (counts.withColumn("_before", F.sum("_n").over(upto) - F.col("_n"))
-              .withColumn("_cuts", F.array(*[c.cast("long") for c in cuts(F.sum("_n").over(Window.partitionBy(*group)))]))
-              .withColumn("_cut", F.expr("exists(_cuts, c -> _before < c AND c < _before + _n)")).drop("_n"))
-    placed = drawn.join(counts, [*group, "_bucket"])
-    whole = placed.filter(~F.col("_cut")).withColumn("_place", F.col("_before") + 1)
-    ranked = placed.filter("_cut").withColumn("_place", F.col("_before") + F.row_number().over(Window.partitionBy(*group, "_bucket").orderBy(draw, key)))
-    return whole.unionByName(ranked).drop("_bucket", "_before", "_cut")
+    # Rows without a draw come first: they take places, but are never drawn.
+    drawn = drawn.withColumn("_bucket", F.coalesce(F.expr(f"`{draw}` DIV {1 << (64 - BUCKET_BITS)}"), F.lit(-1)))
+    ordered = Window.partitionBy(*group).orderBy("_bucket")
+    total = F.sum("_n").over(Window.partitionBy(*group))
+    counts = (drawn.groupBy(*group, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+              .withColumn("_before", F.sum("_n").over(ordered) - F.col("_n"))
+              .withColumn("_cuts", F.array(*[F.least(c.cast("long"), total) for c in cuts(total)])))
+    # A cutoff's bucket holds the last row before it; ``inside`` of the bucket's rows lie before it.
+    divided = [F.max(F.when((F.col("_before") < F.col("_cuts")[i]) & (F.col("_cuts")[i] <= F.col("_before") + F.col("_n")),
+                            F.struct(F.col("_bucket").alias("bucket"), (F.col("_cuts")[i] - F.col("_before")).alias("inside"),
+                                     (F.col("_cuts")[i] < F.col("_before") + F.col("_n")).alias("ranked"))))
+               for i in range(len(cuts(F.lit(0))))]
+    found = stored(counts.groupBy(*group).agg(F.array(*divided).alias("_at")), "draw_cutoffs")
+    placed = (drawn.join(found, group) if group else drawn.crossJoin(found)).filter("_bucket >= 0")
+    at = [F.col("_at")[i] for i in range(len(divided))]
+    ranked = (F.coalesce(c["ranked"] & (c["bucket"] == F.col("_bucket")), F.lit(False)) for c in at)
+    placed = placed.withColumn("_ranked", reduce(or_, ranked, F.lit(False)))
+    place = F.row_number().over(Window.partitionBy(*group, "_bucket").orderBy(draw, key))
+    rows = placed.filter(~F.col("_ranked")).withColumn("_place", F.lit(0)).unionByName(placed.filter("_ranked").withColumn("_place", place))
+    behind = [c.isNull() | (F.col("_bucket") > c["bucket"]) | (F.col("_bucket") == c["bucket"]) & (F.col("_place") > c["inside"]) for c in at]
+    return rows.withColumn("_share", sum((b.cast("int") for b in behind), F.lit(0))).drop("_bucket", "_at", "_ranked", "_place")
 
 
 def sample_exact(df: DataFrame, fraction: float, key: str, seed: int = 42, draw_col: str = "u") -> DataFrame:
@@ -52,8 +66,8 @@ def sample_exact(df: DataFrame, fraction: float, key: str, seed: int = 42, draw_
     Ties on the draw go to the lower key.
     """
     drawn = df.withColumn(draw_col, hash_draw(_key_col(key), seed))
-    placed = _placed(drawn, draw_col, key, lambda n: [F.floor(n * F.lit(fraction))], [])
-    return placed.filter(F.col("_place") <= F.col("_cuts")[0]).select(*drawn.columns)
+    shared = _shared_out(drawn, draw_col, key, lambda n: [F.floor(n * F.lit(fraction))], [])
+    return shared.filter("_share = 0").select(*drawn.columns)
 
 
 def sample_by_probability(df: DataFrame, p: Column, key: str, seed: int = 42, p_col: str = "p") -> DataFrame:
@@ -82,8 +96,8 @@ def sample_per_period(members: DataFrame, key: str, joined_col: str, first_perio
                 .filter(F.col(joined_col) < F.col("period_start").cast("timestamp_ntz")))
     expanded = expanded.withColumn("_u", hash_draw(F.concat(F.date_format("period_start", "yyyy-MM-dd"), F.lit(":"),
                                                             F.col(key).cast("string")), seed))
-    placed = _placed(expanded, "_u", key, lambda n: [F.least(n, F.greatest(F.lit(minimum), F.floor(n * F.lit(rate))))], ["period_start"])
-    return placed.filter(F.col("_place") <= F.col("_cuts")[0]).select("period_start", key)
+    shared = _shared_out(expanded, "_u", key, lambda n: [F.least(n, F.greatest(F.lit(minimum), F.floor(n * F.lit(rate))))], ["period_start"])
+    return shared.filter("_share = 0").select("period_start", key)
 
 
 def weighted_assign(df: DataFrame, choices: dict, key: str, seed: int = 42, label_col: str = "label") -> DataFrame:
@@ -143,11 +157,11 @@ def quota_assign(df: DataFrame, shares: dict, fallback: str, key: str, seed: int
     def upto(n: Column) -> list[Column]:
         return list(accumulate(F.floor(n * F.lit(float(share))) for share in shares.values()))
 
-    placed = _placed(drawn, "_u", key, upto, [])
+    shared = _shared_out(drawn, "_u", key, upto, [])
     label = F.lit(fallback)
-    for i, name in reversed(list(enumerate(shares))):
-        label = F.when(F.col("_place") <= F.col("_cuts")[i], F.lit(name)).otherwise(label)
-    return placed.withColumn(label_col, label).select(*df.columns, label_col)
+    for i, name in enumerate(shares):
+        label = F.when(F.col("_share") == i, F.lit(name)).otherwise(label)
+    return shared.withColumn(label_col, label).select(*df.columns, label_col)
 
 
 def apportion(parts: DataFrame, by: str, item: str, weight: str, amount: str) -> DataFrame:

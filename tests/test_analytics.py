@@ -241,3 +241,18 @@ def test_samples_take_the_smallest_draws(spark):
     labels = {r.user_id: r.label for r in sampling.quota_assign(rows, {"a": 0.1, "b": 0.25, "none": 0.0}, "rest", "user_id").collect()}
     assert labels == {i: "a" if k < 500 else "b" if k < 1750 else "rest" for k, (_, i) in enumerate(ranked)}
     assert sampling.sample_exact(rows.limit(0), 0.5, "user_id").count() == 0
+
+
+def test_cutoffs_of_a_sample_take_one_row_per_period(spark, monkeypatch):
+    """What is sent to all tasks does not grow with the members."""
+    kept = []
+    monkeypatch.setattr(sampling, "stored", lambda df, name: kept.append(df) or df)
+    members = spark.range(3000).select(F.col("id").alias("user_id"), F.expr("timestamp_ntz'2024-01-01 12:00:00' + make_interval(0, 0, 0, id % 20)").alias("joined"))
+    got = {(str(r.period_start), r.user_id) for r in sampling.sample_per_period(members, "user_id", "joined", "2024-01-01", "2024-01-29").collect()}
+    want = set()
+    for day, signed_up in (("2024-01-08", 7), ("2024-01-15", 14), ("2024-01-22", 20), ("2024-01-29", 20)):
+        there = [i for i in range(3000) if i % 20 < signed_up]
+        there.sort(key=lambda i: (hashlib.md5(f"42:{day}:{i}".encode()).hexdigest()[:16], i))
+        want |= {(day, i) for i in there[:max(10, len(there) // 20)]}
+    assert got == want
+    assert [df.count() for df in kept] == [4]

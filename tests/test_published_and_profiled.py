@@ -44,6 +44,26 @@ def test_suggestions_leave_out_known_and_inactive(spark):
     assert suggestions.restaurant_suggestions(orders, restaurants, min_common=4).count() == 0
 
 
+def test_an_account_that_orders_everywhere_makes_no_pairs(spark, monkeypatch):
+    """Scores are those of the plain definition, in one block or many, and the pairs of the busiest accounts are not listed."""
+    seen = {(u, (u * u + 3 * i) % 40) for u in range(60) for i in range(u % 7)} | {(u, r) for u in (100, 101) for r in range(2000)}
+    users = {r: {u for u, x in seen if x == r} for r in range(40)}
+    want = {}
+    for u in range(60):
+        mine = {r for x, r in seen if x == u}
+        scores = {r: round(sum(len(users[r] & users[m]) / (len(users[r]) * len(users[m])) ** 0.5 for m in mine if len(users[r] & users[m]) >= 3), 9)
+                  for r in range(40) if r not in mine}
+        want |= {(u, k): r for k, r in enumerate(sorted((r for r in scores if scores[r] > 0), key=lambda r: (-scores[r], r))[:10], 1)}
+    orders = spark.createDataFrame([(*x, "completed") for x in seen], "user_id long, restaurant_id long, status string")
+    restaurants = spark.range(2000).select(F.col("id").alias("restaurant_id"), F.lit(True).alias("is_active"))
+    for known, similar in ((500_000, 500_000), (1500, 100)):
+        monkeypatch.setattr(suggestions, "KNOWN_ROWS", known)
+        monkeypatch.setattr(suggestions, "SIMILAR_ROWS", similar)
+        assert {(r.user_id, r["rank"]): r.restaurant_id for r in suggestions.restaurant_suggestions(orders, restaurants).collect()} == want
+    once = spark.createDataFrame(list(seen), "user_id long, restaurant_id long")
+    assert suggestions.restaurant_similarity(once).agg(F.max("restaurant_id")).first()[0] < 40
+
+
 def test_pass_profit_counts_each_side_once(spark):
     """Two passes of one plan and three orders in a month: neither side multiplies the other."""
     subs = spark.createDataFrame([(1, 5, "plus", TS(2025, 3, 2), None, "active"), (2, 6, "plus", TS(2025, 3, 1), TS(2025, 3, 20), "expired"),

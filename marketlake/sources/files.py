@@ -27,6 +27,9 @@ CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true",
                "timestampNTZFormat": CSV_TIMESTAMP_FORMAT, "dateFormat": "yyyy-MM-dd"}
 
+# A line whose fields are quoted as a whole or hold no quote, so that no record goes on after it.
+_CLOSED_LINE = r'^(?:(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+),)*+(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)$'
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -76,6 +79,17 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
        .csv(path))
 
 
+def csv_options(spark: SparkSession, path: str) -> dict[str, str]:
+    """The options to read CSV at ``path`` with.
+
+    A file in which values hold line breaks can only be read from its start, by one task.
+    If every line is a record of its own, which one pass over the text tells, many tasks
+    share a large file.
+    """
+    closed = spark.read.text(path).agg(F.bool_and(F.col("value").rlike(_CLOSED_LINE))).first()[0]
+    return CSV_OPTIONS | {"multiLine": "false" if closed else "true"}
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None,
              drop_malformed: bool = True) -> DataFrame:
     """Read CSV written with a header and double-quote quoting.
@@ -85,7 +99,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None =
     when ``drop_malformed`` is set (count the stored result, not this reader: a
     bare count skips parsing).
     """
-    reader = spark.read.options(**CSV_OPTIONS).option("mode", "DROPMALFORMED" if drop_malformed else "PERMISSIVE")
+    reader = spark.read.options(**csv_options(spark, path)).option("mode", "DROPMALFORMED" if drop_malformed else "PERMISSIVE")
     if schema is not None:
         reader = reader.schema(schema)
     else:

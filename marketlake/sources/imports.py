@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlake.session import stored
-from marketlake.sources.files import CSV_OPTIONS, list_entries
+from marketlake.sources.files import csv_options, list_entries
 from marketlake.sources.tables import union_batches
 
 #: The table of damaged rows, beside the imported ones.
@@ -66,7 +66,7 @@ def import_folder(spark: SparkSession, folder: str, out_dir: str, schemas: dict[
 
 def _parsed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The rows of a file, with the text of a damaged one in a column of its own."""
-    rows = (spark.read.options(**CSV_OPTIONS).option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", _RAW).option("columnPruning", "false")
+    rows = (spark.read.options(**csv_options(spark, path)).option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", _RAW).option("columnPruning", "false")
             .schema(T.StructType([*schema.fields, T.StructField(_RAW, T.StringType())])).csv(path))
     return rows.select(*rows.columns, F.col("_metadata.file_name").alias("file"))
 

@@ -82,3 +82,17 @@ def test_materialize_once_reuses_finished_copy_only(spark, tmp_path):
     assert files.materialize_once(spark, path, build).count() == 5
     assert files.materialize_once(spark, path, build).count() == 5
     assert len(calls) == 1
+
+
+def test_many_tasks_share_a_csv_file_unless_values_hold_line_breaks(spark, tmp_path):
+    rows = spark.range(20_000).select("id", F.concat(F.lit('say "hi", '), "id").alias("text")).coalesce(1)
+    broken = rows.withColumn("text", F.when(F.col("id") == 7, 'two\nlines "and", a comma').otherwise(F.col("text")))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")
+    try:
+        for df, shared in ((rows, True), (broken, False)):
+            files.write_csv(df, f"{tmp_path}/{shared}.csv")
+            back = files.read_csv(spark, f"{tmp_path}/{shared}.csv")
+            assert (back.select(F.spark_partition_id()).distinct().count() > 1) == shared
+            assert back.exceptAll(df).count() == 0 and back.count() == 20_000
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")

@@ -50,7 +50,7 @@ def _shared_out(drawn: DataFrame, draw: str, key: str, cuts: Callable[[Column],
                                      (F.col("_cuts")[i] < F.col("_before") + F.col("_n")).alias("ranked"))))
                for i in range(len(cuts(F.lit(0))))]
     found = stored(counts.groupBy(*group).agg(F.array(*divided).alias("_at")), "draw_cutoffs")
-    placed = (drawn.join(found, group) if group else drawn.crossJoin(found)).filter("_bucket >= 0")
+    placed = (drawn.join(found, group) if group else drawn.withColumn("_at", found.select("_at").scalar())).filter("_bucket >= 0")
     at = [F.col("_at")[i] for i in range(len(divided))]
     ranked = (F.coalesce(c["ranked"] & (c["bucket"] == F.col("_bucket")), F.lit(False)) for c in at)
     placed = placed.withColumn("_ranked", reduce(or_, ranked, F.lit(False)))

@@ -23,7 +23,7 @@ from pyspark.sql.types import StringType
 
 from marketlake.llm.ids import sent_if_few
 from marketlake.llm.words import IS_SPACE, lists, mix, released, sequence_hash, shingles, texts_of
-from marketlake.session import stored
+from marketlake.session import discard, stored
 
 WINDOW_WORDS = 5
 MIN_WORDS = 10
@@ -145,13 +145,15 @@ def _frequent(docs: DataFrame, places: DataFrame, max_documents: int) -> DataFra
     often = stored(places.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.bit_xor("version").alias("a"), F.bit_xor(F.xxhash64("version")).alias("b"))
                    .filter(F.col("n") > max_documents).select("key", F.xxhash64("n", "a", "b").alias("texts")), "frequent_lines")
     left = stored(places.join(often.groupBy("texts").agg(F.min("key").alias("key")), "key").select("texts", "version"), "frequent_line_texts")
-    counts = left.select("texts", F.lit(0).cast("long").alias("n")).limit(0)
+    counts = stored(left.select("texts", F.lit(0).cast("long").alias("n")).limit(0), "frequent_line_counts")
     while not left.isEmpty():
         place = F.row_number().over(Window.partitionBy("texts").orderBy("version"))
         few = stored(left.withColumn("place", place).filter(F.col("place") <= 2 * max_documents).drop("place"), "frequent_line_few")
-        chosen = stored(few.join(_shingle_sets(docs, few), "version").groupBy("texts")
+        few_sets = _shingle_sets(docs, few)
+        chosen = stored(few.join(few_sets, "version").groupBy("texts")
                         .applyInArrow(_different(max_documents + 1), "texts long, version long"), "frequent_line_chosen")
         new = chosen.groupBy("texts").agg(F.count(F.lit(1)).alias("n"))
+        last = left, counts
         counts = stored(counts.union(new).groupBy("texts").agg(F.sum("n").alias("n")), "frequent_line_counts")
         settled = counts.filter(F.col("n") > max_documents).select("texts")
         rest = stored(left.join(few, ["texts", "version"], "left_anti").join(settled, "texts", "left_anti"), "frequent_line_rest")
@@ -160,13 +162,19 @@ def _frequent(docs: DataFrame, places: DataFrame, max_documents: int) -> DataFra
         copies = (pairs.select("version", "other").distinct().join(sets, "version")
                   .join(sets.toDF("other", "other_shingles"), "other").mapInArrow(_copies, "version long, other long"))
         left = stored(rest.join(pairs.join(copies, ["version", "other"]).select("texts", "version").distinct(), ["texts", "version"], "left_anti"), "frequent_line_texts")
-    return often.join(counts.filter(F.col("n") > max_documents), "texts").select("key")
+        discard(few, few_sets, chosen, rest, sets, *last)
+    frequent = stored(often.join(counts.filter(F.col("n") > max_documents), "texts").select("key"), "furniture_lines")
+    discard(often, left, counts)
+    return frequent
 
 
 def _shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """The shingles of the wanted texts: version, shingles."""
-    texts = docs.select(F.xxhash64("text").alias("version"), "text").join(sent_if_few(stored(wanted.select("version").distinct(), "copy_texts")), "version", "left_semi")
-    return stored(texts.mapInArrow(_sets, "version long, shingles array<long>").dropDuplicates(["version"]), "copy_shingles")
+    wanted = stored(wanted.select("version").distinct(), "copy_texts")
+    texts = docs.select(F.xxhash64("text").alias("version"), "text").join(sent_if_few(wanted), "version", "left_semi")
+    sets = stored(texts.mapInArrow(_sets, "version long, shingles array<long>").dropDuplicates(["version"]), "copy_shingles")
+    discard(wanted)
+    return sets
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -58,8 +58,7 @@ def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
         _prefixes(words, percent, rare_last), f"doc_id long, n long, node long, group long, {', '.join(f'{b} long' for b in _BITS)}, prefix array<long>"), "shingle_prefixes")
     known = sets.filter("n > 0 AND doc_id IS NOT NULL")
     nodes = stored(known.groupBy("node", "n", "group").agg(F.min("doc_id").alias("first_id"), *(F.min(b).alias(b) for b in _BITS)), "shingle_nodes")
-    links = _links(docs, known, nodes, words, percent)
-    roots = components(links)
+    roots = _roots(docs, known, nodes, words, percent)
     ids = (nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
     ids = ids.join(ids.groupBy("root").agg(F.min("first_id").alias("component_id")), "root").select("node", "n", "component_id")
     return (sets.join(ids, ["node", "n"], "left")
@@ -136,47 +135,51 @@ def _prefixes(words: int, percent: int, frequency: np.ndarray) -> Callable:
     return prefixes
 
 
-def _links(docs: DataFrame, sets: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataFrame:
-    """Pairs of nodes (u, v) that link, enough of them to give the components of all links."""
+def _roots(docs: DataFrame, sets: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataFrame:
+    """Each node that is not the least of its component, with that least node: node, root."""
     groups = sets.groupBy("group", "n").agg(F.first("prefix").alias("prefix"))
     listed = groups.select("group", "n", F.posexplode("prefix").alias("at", "shingle"))
     shared = listed.groupBy("shingle").agg(F.count(F.lit(1)).alias("listed")).filter("listed > 1").select("shingle")
     listed = stored(listed.join(shared, "shingle"), "shared_shingles")
     members = nodes.select("group", "node", "n", "first_id")
-    leads = members.groupBy("group").agg(F.min(F.struct("node", "n", "first_id")).alias("v"))
+    leads = stored(members.groupBy("group").agg(F.min(F.struct("node", "n", "first_id")).alias("v")), "shingle_leads")
     u = members.select("group", F.struct("node", "n", "first_id").alias("u"))
 
     def compared(near: DataFrame) -> DataFrame:
         """The links between all nodes of each group and the first node of the group it is ``near`` to (group, lead)."""
         return _verified(docs, near.join(u, "group").join(leads.withColumnRenamed("group", "lead"), "lead").select("u", "v"), words, percent)
 
-    def settled(links: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """Where the links so far put each node and group, and the lists whose members are not all in one component."""
-        placed = stored(nodes.join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node")), "shingle_placed")
+    def settled(found: DataFrame, lists_: DataFrame, *last: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+        """Where the links so far put each node and group, and which of the lists have members in several components.
+
+        The links so far are those found now and the components of the ones before, which
+        come first in ``last``. Removes all the tables that it is given.
+        """
+        roots = components(found.union(last[0]) if last else found)
+        placed = stored(nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "shingle_placed")
         state = placed.groupBy("group").agg(F.min("root").alias("low"), F.max("root").alias("high"),
                                             *(F.when(F.count(F.lit(1)) == 1, F.min(b)).alias(b) for b in _BITS))
-        placed_lists = listed.join(state, "group")
+        placed_lists = lists_.select(listed.columns).join(state, "group")
         undecided = placed_lists.groupBy("shingle").agg(F.min("low").alias("a"), F.max("high").alias("b")).filter("a < b").select("shingle")
-        return placed, state, stored(placed_lists.join(undecided, "shingle"), "open_lists")
+        still_open = stored(placed_lists.join(undecided, "shingle"), "open_lists")
+        discard(found, lists_, *last)
+        return roots, placed, state, still_open
 
     # Each node with the first node of its group, and of the group that leads most of its lists.
-    links, still_open = None, listed
+    last, still_open = (), listed
     for leader in (F.min("group"), F.max("group")):
         leaders = still_open.groupBy("shingle").agg(leader.alias("lead"))
         near = (still_open.join(leaders, "shingle").filter("group != lead").groupBy("group", "lead").agg(F.count(F.lit(1)).alias("lists"))
                           .groupBy("group").agg(F.max_by("lead", F.struct("lists", "lead")).alias("lead"))
                 .union(leads.select("group", F.col("group").alias("lead"))))
-        found = compared(near)
-        links = found if links is None else links.union(found)
-        placed, state, still_open = settled(links)
+        roots, placed, state, still_open = settled(compared(near), still_open, *last)
+        last = roots, placed
 
     # Large groups of near copies that are not all like one leader: each with a few that may well be
     # like it, again and again while that settles a fifth of the pairs left.
     before, left, turn = None, _pairs_left(still_open), 0
     while left > still_open.count() and (before is None or 5 * left < 4 * before):
-        links, last = links.union(compared(_likely_partners(still_open, percent, turn))), (placed, still_open)
-        placed, state, still_open = settled(links)
-        discard(*last)
+        roots, placed, state, still_open = settled(compared(_likely_partners(still_open, percent, turn)), still_open, roots, placed)
         before, left, turn = left, _pairs_left(still_open), turn + 1
 
     # All other candidates, but for those in one component by now.
@@ -187,7 +190,10 @@ def _links(docs: DataFrame, sets: DataFrame, nodes: DataFrame, words: int, perce
     u = placed.select("group", F.struct("node", "n", "first_id").alias("u"), F.col("root").alias("u_root"))
     v = placed.select(F.col("group").alias("other"), F.struct("node", "n", "first_id").alias("v"), F.col("root").alias("v_root"))
     rest = pairs.join(u, "group").join(v, "other").filter("u_root != v_root").select("u", "v")
-    return links.union(_verified(docs, rest, words, percent))
+    found = _verified(docs, rest, words, percent)
+    all_roots = components(found.union(roots))
+    discard(found, roots, placed, still_open, leads)
+    return all_roots
 
 
 def _pairs_left(lists_: DataFrame) -> int:
